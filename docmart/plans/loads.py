@@ -167,3 +167,73 @@ def upsert_ticket_updates(spark: SparkSession, source_dir: str, loaded_at_1=None
                           loaded_at_2=None) -> DataFrame:
     """Tickets after merging the later batch: matched keys overwritten and restamped."""
     return merged_ticket_warehouse(spark, source_dir, loaded_at_1, loaded_at_2).read(TICKETS_TABLE)
+
+
+# ------------------------------------------------------------------ reference SQL (DuckDB)
+# Each collection is a view under its own name.  Timestamps are zoned; days and months are UTC.
+def winners_sql(collection: str) -> str:
+    """First arrival per key of a collection, as SQL."""
+    key = ", ".join(COLLECTIONS[collection][1])
+    return (f"SELECT * EXCLUDE (_rn) FROM (SELECT *, row_number() OVER (PARTITION BY {key} "
+            f"ORDER BY _ord) AS _rn FROM {collection}) WHERE _rn = 1")
+
+
+LOADED_AT_SQL = "TIMESTAMPTZ '2024-05-02 00:00:00+00'"
+SECOND_LOADED_AT_SQL = "TIMESTAMPTZ '2024-05-03 00:00:00+00'"
+
+USERS_TABLE_SQL = f"SELECT user_id, name, email, created_at FROM ({winners_sql('users')})"
+
+PRODUCTS_TABLE_SQL = (
+    "SELECT product_id, name, category, CAST(CAST(price AS VARCHAR) AS DECIMAL(12,2)) AS price, created_at "
+    f"FROM ({winners_sql('products')})")
+
+
+def sessions_table_sql(collection: str = "user_sessions", loaded_at: str = LOADED_AT_SQL) -> str:
+    return f"""
+SELECT session_id, user_id, start_time, end_time,
+  CAST((epoch_us(end_time) - epoch_us(start_time)) // 1000000 AS INTEGER) AS session_duration_sec,
+  CAST(coalesce(len(pages_visited), 0) AS INTEGER) AS pages_visited_count,
+  CAST(coalesce(len(actions), 0) AS INTEGER) AS actions_count,
+  coalesce(device.type, 'unknown') AS device_type,
+  coalesce(CAST(to_json(pages_visited) AS VARCHAR), '[]') AS pages_visited,
+  coalesce(CAST(to_json(actions) AS VARCHAR), '[]') AS actions,
+  strftime(timezone('UTC', start_time), '%Y-%m') AS part_month,
+  {loaded_at} AS source_loaded_at
+FROM ({winners_sql(collection)})"""
+
+
+def events_table_sql(loaded_at: str = LOADED_AT_SQL) -> str:
+    return f"""
+SELECT event_id, "timestamp" AS event_ts, coalesce(event_type, 'unknown') AS event_type,
+  details.page AS page_url, strftime(timezone('UTC', "timestamp"), '%Y-%m') AS part_month,
+  {loaded_at} AS source_loaded_at
+FROM ({winners_sql('event_logs')})"""
+
+
+def tickets_table_sql(collection: str = "support_tickets", loaded_at: str = LOADED_AT_SQL) -> str:
+    return f"""
+SELECT ticket_id, user_id, status, issue_type,
+  CAST(coalesce(len(messages), 0) AS INTEGER) AS messages_count, created_at, updated_at,
+  CAST(printf('%.2f', (epoch_us(updated_at) - epoch_us(created_at)) / 1e6 / 3600) AS DECIMAL(10,2))
+    AS resolution_hours,
+  strftime(timezone('UTC', created_at), '%Y-%m') AS part_month,
+  {loaded_at} AS source_loaded_at
+FROM ({winners_sql(collection)})"""
+
+
+SESSIONS_TABLE_SQL = sessions_table_sql()
+EVENTS_TABLE_SQL = events_table_sql()
+TICKETS_TABLE_SQL = tickets_table_sql()
+
+PRODUCTS_AFTER_UPDATE_SQL = f"""
+WITH a AS ({PRODUCTS_TABLE_SQL}),
+b AS (SELECT product_id, name, category, CAST(CAST(price AS VARCHAR) AS DECIMAL(12,2)) AS price, created_at
+      FROM ({winners_sql('product_updates')}))
+SELECT * FROM a WHERE product_id NOT IN (SELECT product_id FROM b)
+UNION ALL SELECT * FROM b"""
+
+TICKETS_AFTER_UPDATE_SQL = f"""
+WITH a AS ({TICKETS_TABLE_SQL}),
+b AS ({tickets_table_sql('ticket_updates', SECOND_LOADED_AT_SQL)})
+SELECT * FROM a WHERE NOT EXISTS (SELECT 1 FROM b WHERE b.ticket_id = a.ticket_id AND b.created_at = a.created_at)
+UNION ALL SELECT * FROM b"""

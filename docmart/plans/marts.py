@@ -11,7 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docmart.functions import columns as C
-from docmart.plans.loads import fresh_warehouse, load_collection, merged_ticket_warehouse
+from docmart.plans.loads import (
+    SESSIONS_TABLE_SQL, TICKETS_AFTER_UPDATE_SQL, TICKETS_TABLE_SQL, fresh_warehouse, load_collection,
+    merged_ticket_warehouse,
+)
 from docmart.sources.schemas import (
     SESSIONS_TABLE, SUPPORT_EFFICIENCY_TABLE, TICKETS_TABLE, USER_ACTIVITY_TABLE,
 )
@@ -108,6 +111,44 @@ def refresh_support_mart_replace(spark: SparkSession, source_dir: str) -> DataFr
     return _two_run_support_mart(spark, source_dir, "replace")
 
 
+# ------------------------------------------------------------------ reference SQL (DuckDB)
+def _rounded_mean_sql(total: str, n: str, scale: int) -> str:
+    """Integer mean in hundredths, half away from zero, as a two-place decimal."""
+    return (f"CAST(sign({total}) * ((2 * abs({total}) * {scale} + {n}) // (2 * {n})) / 100 "
+            f"AS DECIMAL(12,2))")
+
+
+def user_activity_daily_sql(sessions_sql: str) -> str:
+    return f"""
+SELECT CAST(timezone('UTC', start_time) AS DATE) AS activity_date, user_id,
+  CAST(count(*) AS INTEGER) AS sessions_cnt,
+  CAST(sum(session_duration_sec) AS INTEGER) AS total_session_duration_sec,
+  {_rounded_mean_sql('CAST(sum(session_duration_sec) AS BIGINT)', 'count(*)', 100)} AS avg_session_duration_sec,
+  CAST(sum(pages_visited_count) AS INTEGER) AS pages_visited_total,
+  CAST(sum(actions_count) AS INTEGER) AS actions_total
+FROM ({sessions_sql}) GROUP BY 1, 2"""
+
+
+def support_efficiency_daily_sql(tickets_sql: str) -> str:
+    return f"""
+SELECT CAST(timezone('UTC', created_at) AS DATE) AS report_date, issue_type, status,
+  CAST(count(*) AS INTEGER) AS tickets_cnt,
+  {_rounded_mean_sql('CAST(sum(CAST(resolution_hours * 100 AS BIGINT)) AS BIGINT)', 'count(*)', 1)}
+    AS avg_resolution_hours,
+  CAST(count(*) FILTER (WHERE status <> 'closed') AS INTEGER) AS open_tickets_cnt
+FROM ({tickets_sql}) GROUP BY 1, 2, 3"""
+
+
+USER_ACTIVITY_DAILY_SQL = user_activity_daily_sql(SESSIONS_TABLE_SQL)
+SUPPORT_EFFICIENCY_DAILY_SQL = support_efficiency_daily_sql(TICKETS_TABLE_SQL)
+SUPPORT_MART_REPLACE_SQL = support_efficiency_daily_sql(TICKETS_AFTER_UPDATE_SQL)
+SUPPORT_MART_UPSERT_SQL = f"""
+WITH m1 AS ({SUPPORT_EFFICIENCY_DAILY_SQL}), m2 AS ({SUPPORT_MART_REPLACE_SQL})
+SELECT * FROM m1 WHERE NOT EXISTS (SELECT 1 FROM m2 WHERE m2.report_date = m1.report_date
+  AND m2.issue_type = m1.issue_type AND m2.status = m1.status)
+UNION ALL SELECT * FROM m2"""
+
+
 __all__ = [
     "user_activity_daily", "support_efficiency_daily", "refresh_mart", "merged_ticket_warehouse",
     "build_user_activity_daily", "build_support_efficiency_daily",
