@@ -339,3 +339,152 @@ def hot_account_share(spark: SparkSession, source_dir: str, k: int = 10) -> Data
     return (top.join(totals, "source")
             .select("source", F.col("rank").cast("int"), "user_id", F.col("rows").cast("long"),
                     (F.col("rows") / F.col("total")).cast("double").alias("share")))
+
+
+# ------------------------------------------------------------------ reference SQL (DuckDB)
+# Brute-force forms: self-joins and per-user windows are fine here, at test scale.
+def _w(collection: str) -> str:
+    from docmart.plans.loads import winners_sql
+    return winners_sql(collection)
+
+
+def _s() -> str:
+    from docmart.plans.loads import SESSIONS_TABLE_SQL
+    return SESSIONS_TABLE_SQL
+
+
+def _t(collection: str) -> str:
+    from docmart.plans import loads
+    return {"users": loads.USERS_TABLE_SQL, "events": loads.EVENTS_TABLE_SQL,
+            "tickets": loads.TICKETS_TABLE_SQL}[collection]
+
+
+_DAY = "CAST(timezone('UTC', {c}) AS DATE)"
+_SKEY = "session_id || '|' || CAST(epoch_us(start_time) AS VARCHAR)"
+
+PAGE_POPULARITY_DAILY_SQL = f"""
+WITH v AS (SELECT {_SKEY} AS skey, {_DAY.format(c='start_time')} AS d, unnest(pages_visited) AS page
+           FROM ({_w('user_sessions')}))
+SELECT d AS activity_date, page, count(*) AS visits, count(DISTINCT skey) AS sessions FROM v GROUP BY 1, 2"""
+
+TOP_PAGES_SQL = f"""
+WITH v AS (SELECT DISTINCT {_SKEY} AS skey, unnest(pages_visited) AS page FROM ({_w('user_sessions')})),
+c AS (SELECT page, count(*) AS sessions FROM v GROUP BY 1)
+SELECT CAST(row_number() OVER (ORDER BY sessions DESC, page) AS INTEGER) AS rank, page, sessions
+FROM c ORDER BY sessions DESC, page LIMIT 10"""
+
+PAGE_TRANSITION_COUNTS_SQL = f"""
+WITH p AS (SELECT {_SKEY} AS skey, pages_visited AS p, unnest(range(1, len(pages_visited))) AS i
+           FROM ({_w('user_sessions')}) WHERE len(pages_visited) >= 2)
+SELECT p[i] AS from_page, p[i + 1] AS to_page, count(*) AS transitions, count(DISTINCT skey) AS sessions
+FROM p GROUP BY 1, 2"""
+
+ACTION_FUNNEL_DAILY_SQL = f"""
+WITH f AS (SELECT {_DAY.format(c='start_time')} AS d,
+  coalesce(list_contains(actions, 'view_product'), false) AS v,
+  coalesce(list_contains(actions, 'add_to_cart'), false) AS c,
+  coalesce(list_contains(actions, 'checkout_start'), false) AS k,
+  coalesce(list_contains(actions, 'purchase'), false) AS p FROM ({_w('user_sessions')}))
+SELECT d AS activity_date, count(*) AS sessions, count(*) FILTER (WHERE v) AS viewed,
+  count(*) FILTER (WHERE v AND c) AS carted, count(*) FILTER (WHERE v AND c AND k) AS checkout,
+  count(*) FILTER (WHERE v AND c AND k AND p) AS purchased FROM f GROUP BY 1"""
+
+DEVICE_MIX_DAILY_SQL = f"""
+SELECT {_DAY.format(c='start_time')} AS activity_date, device_type, count(*) AS sessions,
+  count(DISTINCT user_id) AS users, CAST(sum(session_duration_sec) AS BIGINT) AS duration_sec
+FROM ({_s()}) GROUP BY 1, 2"""
+
+SESSION_START_HEATMAP_SQL = f"""
+SELECT CAST(isodow(timezone('UTC', start_time)) AS INTEGER) AS weekday,
+  CAST(hour(timezone('UTC', start_time)) AS INTEGER) AS hour, count(*) AS sessions,
+  avg(session_duration_sec) AS avg_duration_sec FROM ({_s()}) GROUP BY 1, 2"""
+
+SESSIONS_OF_USER_SQL = f"""
+SELECT session_id, start_time, end_time, session_duration_sec, device_type, part_month
+FROM ({_s()}) WHERE user_id = 'user_007'"""
+
+ROLLING_ACTIVE_USERS_SQL = f"""
+WITH ud AS (SELECT DISTINCT user_id, {_DAY.format(c='start_time')} AS d FROM ({_s()})),
+g AS (SELECT CAST(unnest(generate_series(min(d), max(d), INTERVAL 1 DAY)) AS DATE) AS d FROM ud)
+SELECT g.d AS activity_date,
+  count(DISTINCT ud.user_id) FILTER (WHERE ud.d = g.d) AS dau,
+  count(DISTINCT ud.user_id) FILTER (WHERE ud.d > g.d - 7) AS wau,
+  count(DISTINCT ud.user_id) AS mau
+FROM g LEFT JOIN ud ON ud.d <= g.d AND ud.d > g.d - 30 GROUP BY 1"""
+
+WEEKLY_RETENTION_COHORTS_SQL = f"""
+WITH u AS (SELECT user_id, CAST(date_trunc('week', timezone('UTC', created_at)) AS DATE) AS cw FROM ({_t('users')})),
+sz AS (SELECT cw, count(*) AS n FROM u GROUP BY 1),
+a AS (SELECT DISTINCT user_id, CAST(date_trunc('week', timezone('UTC', start_time)) AS DATE) AS wk FROM ({_s()}))
+SELECT u.cw AS cohort_week, CAST((a.wk - u.cw) // 7 AS INTEGER) AS week_offset, sz.n AS cohort_size,
+  count(DISTINCT u.user_id) AS active_users
+FROM u JOIN a ON a.user_id = u.user_id JOIN sz ON sz.cw = u.cw WHERE a.wk >= u.cw GROUP BY 1, 2, 3"""
+
+USER_LIFETIME_SUMMARY_SQL = f"""
+WITH s AS ({_s()}), t AS ({_t('tickets')})
+SELECT u.user_id,
+  (SELECT min(start_time) FROM s WHERE s.user_id = u.user_id) AS first_start,
+  (SELECT max(start_time) FROM s WHERE s.user_id = u.user_id) AS last_start,
+  (SELECT count(*) FROM s WHERE s.user_id = u.user_id) AS sessions,
+  CAST(coalesce((SELECT sum(session_duration_sec) FROM s WHERE s.user_id = u.user_id), 0) AS BIGINT) AS duration_sec,
+  (SELECT count(DISTINCT {_DAY.format(c='start_time')}) FROM s WHERE s.user_id = u.user_id) AS active_days,
+  (SELECT count(*) FROM t WHERE t.user_id = u.user_id) AS tickets
+FROM ({_t('users')}) u"""
+
+ORPHAN_SESSIONS_SQL = f"""
+SELECT session_id, start_time, user_id FROM ({_s()}) s
+WHERE NOT EXISTS (SELECT 1 FROM ({_t('users')}) u WHERE u.user_id = s.user_id)"""
+
+SESSIONS_BEFORE_SIGNUP_SQL = f"""
+SELECT s.session_id, s.start_time, s.user_id, u.created_at,
+  (epoch_us(u.created_at) - epoch_us(s.start_time)) // 1000000 AS lead_sec
+FROM ({_s()}) s JOIN ({_t('users')}) u ON u.user_id = s.user_id WHERE s.start_time < u.created_at"""
+
+EVENTS_BY_TYPE_DAILY_SQL = f"""
+SELECT {_DAY.format(c='event_ts')} AS event_date, event_type, count(*) AS events, count(page_url) AS with_page
+FROM ({_t('events')}) GROUP BY 1, 2"""
+
+EVENT_VOLUME_ANOMALIES_SQL = f"""
+WITH d AS (SELECT {_DAY.format(c='event_ts')} AS d, count(*) AS n FROM ({_t('events')}) GROUP BY 1),
+g AS (SELECT CAST(unnest(generate_series(min(d), max(d), INTERVAL 1 DAY)) AS DATE) AS d FROM d),
+x AS (SELECT g.d AS event_date, CAST(coalesce(d.n, 0) AS BIGINT) AS events FROM g LEFT JOIN d ON d.d = g.d),
+y AS (SELECT event_date, events,
+  CASE WHEN count(*) OVER w = 7 THEN avg(events) OVER w END AS baseline_mean,
+  CASE WHEN count(*) OVER w = 7 THEN stddev_pop(events) OVER w END AS baseline_sd
+  FROM x WINDOW w AS (ORDER BY event_date ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING))
+SELECT *, CASE WHEN baseline_sd > 0 THEN (events - baseline_mean) / baseline_sd END AS z,
+  coalesce(abs(CASE WHEN baseline_sd > 0 THEN (events - baseline_mean) / baseline_sd END) > 3, false) AS is_anomaly
+FROM y"""
+
+SESSIONIZE_EVENT_LOGS_SQL = f"""
+WITH e AS (SELECT details.user_id AS user_id, "timestamp" AS ts, event_id, _ord, details.page AS page
+           FROM ({_w('event_logs')}) WHERE details.user_id IS NOT NULL),
+f AS (SELECT *, CASE WHEN lag(ts) OVER (PARTITION BY user_id ORDER BY ts, event_id, _ord) IS NULL
+      OR epoch_us(ts) - epoch_us(lag(ts) OVER (PARTITION BY user_id ORDER BY ts, event_id, _ord)) > 1800000000
+      THEN 1 ELSE 0 END AS new_visit FROM e),
+v AS (SELECT *, sum(new_visit) OVER (PARTITION BY user_id ORDER BY ts, event_id, _ord ROWS UNBOUNDED PRECEDING) AS vid FROM f)
+SELECT user_id, min(ts) AS visit_start, max(ts) AS visit_end, count(*) AS events, count(DISTINCT page) AS pages
+FROM v GROUP BY user_id, vid"""
+
+EVENTS_OUTSIDE_SESSIONS_SQL = f"""
+WITH s AS (SELECT user_id, start_time,
+  CASE WHEN end_time IS NULL OR end_time < start_time THEN start_time ELSE end_time END AS cover_end
+  FROM ({_w('user_sessions')}) WHERE user_id IS NOT NULL),
+e AS (SELECT event_id, "timestamp" AS ts, details.user_id AS user_id FROM ({_w('event_logs')})
+      WHERE details.user_id IS NOT NULL)
+SELECT e.event_id, e.ts AS "timestamp", e.user_id,
+  (epoch_us(e.ts) - epoch_us((SELECT max(s.start_time) FROM s WHERE s.user_id = e.user_id AND s.start_time <= e.ts)))
+    // 60000000 AS minutes_after_last_start
+FROM e WHERE NOT EXISTS (SELECT 1 FROM s WHERE s.user_id = e.user_id AND s.start_time <= e.ts AND e.ts <= s.cover_end)"""
+
+HOT_ACCOUNT_SHARE_SQL = f"""
+WITH src AS (
+  SELECT 'sessions' AS source, user_id FROM ({_s()})
+  UNION ALL SELECT 'events', details.user_id FROM ({_w('event_logs')})
+  UNION ALL SELECT 'tickets', user_id FROM ({_t('tickets')})),
+c AS (SELECT source, user_id, count(*) AS rows FROM src GROUP BY 1, 2),
+tot AS (SELECT source, sum(rows) AS total FROM c GROUP BY 1),
+r AS (SELECT *, row_number() OVER (PARTITION BY source ORDER BY rows DESC, user_id) AS rank FROM c
+      WHERE user_id IS NOT NULL)
+SELECT r.source, CAST(r.rank AS INTEGER) AS rank, r.user_id, r.rows, r.rows / tot.total AS share
+FROM r JOIN tot USING (source) WHERE r.rank <= 10"""

@@ -92,3 +92,51 @@ def product_price_changes(spark: SparkSession, source_dir: str) -> DataFrame:
                     F.when(known, F.col("name") != F.col("old_name")).alias("name_changed"),
                     F.when(known, F.col("category") != F.col("old_category")).alias("category_changed"),
                     (~known).alias("is_new"))
+
+
+# ------------------------------------------------------------------ reference SQL (DuckDB)
+def _sql(name: str) -> str:
+    from docmart.plans import loads
+    return {"users": loads.USERS_TABLE_SQL, "products": loads.PRODUCTS_TABLE_SQL,
+            "events": loads.winners_sql("event_logs"), "updates": loads.winners_sql("product_updates")}[name]
+
+
+USER_BY_EMAIL_SQL = f"""
+WITH r(requested_email) AS (VALUES ('user_007@example.com'), ('USER_001@EXAMPLE.COM'))
+SELECT r.requested_email, u.user_id, u.name, u.email, u.created_at
+FROM r JOIN ({_sql('users')}) u
+  ON lower(regexp_replace(u.email, '^\\s+|\\s+$', '', 'g')) = lower(regexp_replace(r.requested_email, '^\\s+|\\s+$', '', 'g'))"""
+
+PRODUCTS_BY_CATEGORY_SQL = f"""
+SELECT category, count(*) AS products, min(price) AS min_price, max(price) AS max_price,
+  CAST(sign(sum(CAST(price * 100 AS BIGINT))) * ((2 * abs(sum(CAST(price * 100 AS BIGINT))) + count(*))
+       // (2 * count(*))) / 100 AS DECIMAL(12,2)) AS avg_price
+FROM ({_sql('products')}) GROUP BY 1"""
+
+PURCHASE_REVENUE_DAILY_SQL = f"""
+SELECT CAST(timezone('UTC', e."timestamp") AS DATE) AS purchase_date, p.category, count(*) AS purchases,
+  count(DISTINCT e.details.user_id) AS buyers, CAST(sum(p.price) AS DECIMAL(22,2)) AS revenue
+FROM ({_sql('events')}) e JOIN ({_sql('products')}) p ON p.product_id = e.details.product_id
+WHERE e.event_type = 'purchase' GROUP BY 1, 2"""
+
+PRODUCT_VIEWS_BY_CATEGORY_SQL = f"""
+WITH v AS (SELECT CAST(timezone('UTC', e."timestamp") AS DATE) AS d, p.category, p.product_id
+           FROM ({_sql('events')}) e JOIN ({_sql('products')}) p ON p.product_id = e.details.product_id
+           WHERE e.event_type = 'view'),
+c AS (SELECT d, category, product_id, count(*) AS n FROM v GROUP BY 1, 2, 3),
+r AS (SELECT *, row_number() OVER (PARTITION BY d, category ORDER BY n DESC, product_id) AS rk,
+      sum(n) OVER (PARTITION BY d, category) AS views, count(*) OVER (PARTITION BY d, category) AS products FROM c)
+SELECT d AS view_date, category, CAST(views AS BIGINT) AS views, products, product_id AS top_product,
+  n / views AS top_share FROM r WHERE rk = 1"""
+
+PRODUCT_PRICE_CHANGES_SQL = f"""
+WITH o AS ({_sql('products')}),
+n AS (SELECT product_id, name, category, CAST(CAST(price AS VARCHAR) AS DECIMAL(12,2)) AS price
+      FROM ({_sql('updates')}))
+SELECT n.product_id, o.price AS old_price, n.price AS new_price,
+  CASE WHEN o.price IS NOT NULL AND o.price <> 0 THEN CAST((n.price - o.price) AS DOUBLE) / CAST(o.price AS DOUBLE) * 100 END
+    AS change_pct,
+  CASE WHEN o.product_id IS NOT NULL THEN n.name <> o.name END AS name_changed,
+  CASE WHEN o.product_id IS NOT NULL THEN n.category <> o.category END AS category_changed,
+  o.product_id IS NULL AS is_new
+FROM n LEFT JOIN o ON o.product_id = n.product_id"""

@@ -284,3 +284,67 @@ __all__ = [
     "load_events_incrementally", "inject_duplicates", "inject_duplicate_documents", "mart_reconciliation",
     "out_of_range", "without_order", "TABLES", "TableSpec",
 ]
+
+
+# ------------------------------------------------------------------ reference SQL (DuckDB)
+def _sql(name: str) -> str:
+    from docmart.plans import loads, marts
+    return {"sessions": loads.SESSIONS_TABLE_SQL, "tickets": loads.TICKETS_TABLE_SQL,
+            "session_winners": loads.winners_sql("user_sessions"),
+            "users": loads.USERS_TABLE_SQL, "products": loads.PRODUCTS_TABLE_SQL,
+            "events": loads.EVENTS_TABLE_SQL,
+            "activity": marts.USER_ACTIVITY_DAILY_SQL, "support": marts.SUPPORT_EFFICIENCY_DAILY_SQL,
+            "backfill": loads.sessions_table_sql(loaded_at=loads.SECOND_LOADED_AT_SQL)}[name]
+
+
+READ_SESSIONS_MONTHS_SQL = f"SELECT * FROM ({_sql('sessions')}) WHERE part_month IN ('2024-02', '2024-03')"
+
+BACKFILL_SESSION_MONTH_SQL = f"""
+SELECT * FROM ({_sql('sessions')}) WHERE part_month <> '2024-03'
+UNION ALL SELECT * FROM ({_sql('backfill')}) WHERE part_month = '2024-03'"""
+
+LOAD_WITH_QUARANTINE_SQL = f"""
+SELECT session_id, start_time, _ord,
+  CASE WHEN start_time < TIMESTAMPTZ '2024-01-01 00:00:00+00' OR start_time >= TIMESTAMPTZ '2024-05-01 00:00:00+00'
+       THEN 'out_of_range' ELSE 'missing_required' END AS reason
+FROM ({_sql('session_winners')})
+WHERE start_time < TIMESTAMPTZ '2024-01-01 00:00:00+00' OR start_time >= TIMESTAMPTZ '2024-05-01 00:00:00+00'
+   OR user_id IS NULL OR end_time IS NULL"""
+
+EXPORT_MARTS_TO_FOLDER_SQL = f"""
+SELECT 'user_activity_daily' AS mart, count(*) AS rows, count(DISTINCT activity_date) AS partitions
+FROM ({_sql('activity')})
+UNION ALL SELECT 'support_efficiency_daily', count(*), count(DISTINCT report_date) FROM ({_sql('support')})"""
+
+RUN_DAILY_REFRESH_SQL = " UNION ALL ".join(
+    f"SELECT '{n}' AS table_name, count(*) AS row_count FROM ({_sql(k)})"
+    for n, k in (("users", "users"), ("products", "products"), ("user_sessions", "sessions"),
+                 ("event_logs", "events"), ("support_tickets", "tickets"),
+                 ("user_activity_daily", "activity"), ("support_efficiency_daily", "support")))
+
+MART_RECONCILIATION_SQL = f"""
+SELECT *, expected = actual AS ok FROM (
+WITH s AS ({_sql('sessions')}), t AS ({_sql('tickets')}), a AS ({_sql('activity')}), b AS ({_sql('support')})
+SELECT 'sessions' AS "check", (SELECT count(*) FROM s) AS expected, (SELECT CAST(sum(sessions_cnt) AS BIGINT) FROM a) AS actual
+UNION ALL SELECT 'duration', (SELECT CAST(sum(session_duration_sec) AS BIGINT) FROM s),
+  (SELECT CAST(sum(total_session_duration_sec) AS BIGINT) FROM a)
+UNION ALL SELECT 'pages', (SELECT CAST(sum(pages_visited_count) AS BIGINT) FROM s),
+  (SELECT CAST(sum(pages_visited_total) AS BIGINT) FROM a)
+UNION ALL SELECT 'actions', (SELECT CAST(sum(actions_count) AS BIGINT) FROM s),
+  (SELECT CAST(sum(actions_total) AS BIGINT) FROM a)
+UNION ALL SELECT 'tickets', (SELECT count(*) FROM t), (SELECT CAST(sum(tickets_cnt) AS BIGINT) FROM b)
+UNION ALL SELECT 'open', (SELECT count(*) FROM t WHERE status <> 'closed'), (SELECT CAST(sum(open_tickets_cnt) AS BIGINT) FROM b))"""
+
+INJECT_DUPLICATE_DOCUMENTS_SQL = """
+SELECT * FROM user_sessions
+UNION ALL SELECT * EXCLUDE (_ord), (SELECT max(_ord) FROM user_sessions) + 1 AS _ord FROM (
+  SELECT * FROM user_sessions WHERE _ord = (SELECT min(_ord) FROM user_sessions) LIMIT 1)"""
+
+INCREMENTAL_EVENT_LOAD_SQL = """
+WITH o AS (SELECT _ord, dense_rank() OVER (ORDER BY _ord) AS r, count(*) OVER () AS n
+           FROM (SELECT DISTINCT _ord FROM event_logs)),
+i AS (SELECT _ord, CASE WHEN n // 4 = 0 THEN 4 ELSE least(4, (r - 1) // (n // 4) + 1) END AS inc FROM o),
+e AS (SELECT e.*, i.inc FROM event_logs e JOIN i USING (_ord)),
+k AS (SELECT *, row_number() OVER (PARTITION BY event_id, "timestamp" ORDER BY inc DESC, _ord) AS rn FROM e)
+SELECT event_id, "timestamp" AS event_ts, coalesce(event_type, 'unknown') AS event_type, details.page AS page_url,
+  CAST(inc AS INTEGER) AS last_increment FROM k WHERE rn = 1"""

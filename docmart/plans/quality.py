@@ -161,3 +161,81 @@ def scan_user_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
     """The raw session documents with their declared schema and arrival order."""
     return scan_collection(prepare(spark), source_dir, "user_sessions")
 
+
+
+# ------------------------------------------------------------------ reference SQL (DuckDB)
+def _winners(collection: str) -> str:
+    from docmart.plans.loads import winners_sql
+    return winners_sql(collection)
+
+
+def _check_sql(name: str, required: tuple[str, ...]) -> str:
+    key = ", ".join(COLLECTIONS[name][1])
+    parts = [f"SELECT '{name}' AS collection, 'null:{c}' AS \"check\", "
+             f"CAST(count(*) FILTER (WHERE {c} IS NULL) AS BIGINT) AS violations FROM ({_winners(name)})"
+             for c in required]
+    parts.append(f"SELECT '{name}', 'duplicate_key', CAST(count(*) - (SELECT count(*) FROM "
+                 f"(SELECT DISTINCT {key} FROM ({_winners(name)}))) AS BIGINT) FROM ({_winners(name)})")
+    return " UNION ALL ".join(parts)
+
+
+CHECK_TABLE_CONSTRAINTS_SQL = " UNION ALL ".join(_check_sql(n, r) for n, r in REQUIRED.items())
+
+FIND_OUT_OF_RANGE_FACTS_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS collection, {FACT_ID[name]} AS id, \"{ts}\" AS ts, "
+    f"CASE WHEN \"{ts}\" < TIMESTAMPTZ '2024-01-01 00:00:00+00' THEN 'before' ELSE 'after' END AS side "
+    f"FROM ({_winners(name)}) WHERE \"{ts}\" < TIMESTAMPTZ '2024-01-01 00:00:00+00' "
+    f"OR \"{ts}\" >= TIMESTAMPTZ '2024-05-01 00:00:00+00'"
+    for name, ts in FACT_TIME.items())
+
+ROUTE_FACTS_TO_MONTHS_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS collection, strftime(timezone('UTC', \"{ts}\"), '%Y-%m') AS part_month, "
+    f"count(*) AS rows FROM ({_winners(name)}) GROUP BY 2"
+    for name, ts in FACT_TIME.items())
+
+
+def _report_sql(name: str) -> str:
+    keys = COLLECTIONS[name][1]
+    key = ", ".join(keys)
+    reused = (f"(SELECT count(*) FROM (SELECT {keys[0]} FROM (SELECT DISTINCT {key} FROM {name}) "
+              f"GROUP BY 1 HAVING count(*) >= 2))" if name in FACT_ID else "0")
+    return (f"SELECT '{name}' AS collection, count(*) AS stored_rows, "
+            f"(SELECT count(*) FROM (SELECT DISTINCT {key} FROM {name})) AS winners, "
+            f"count(*) - count(DISTINCT _ord) AS redelivered_rows, "
+            f"count(DISTINCT _ord) - (SELECT count(*) FROM (SELECT DISTINCT {key} FROM {name})) AS later_versions, "
+            f"CAST({reused} AS BIGINT) AS ids_with_several_times FROM {name}")
+
+
+DUPLICATE_DOCUMENT_REPORT_SQL = " UNION ALL ".join(_report_sql(n) for n in REQUIRED)
+
+COUNT_SOURCE_DOCUMENTS_SQL = " UNION ALL ".join(
+    f"SELECT '{n}' AS collection, count(*) AS documents, count(*) = 0 AS is_empty FROM {n}"
+    for n in COLLECTIONS)
+
+DEDUP_USERS_FIRST_SQL = _winners("users")
+DEDUP_SESSIONS_COMPOSITE_SQL = _winners("user_sessions")
+
+SESSION_DURATION_SECONDS_SQL = (
+    "SELECT session_id, start_time, CAST((epoch_us(end_time) - epoch_us(start_time)) // 1000000 AS INTEGER) "
+    f"AS duration_sec FROM ({_winners('user_sessions')})")
+
+TICKET_RESOLUTION_HOURS_SQL = (
+    "SELECT ticket_id, created_at, (epoch_us(updated_at) - epoch_us(created_at)) / 1e6 AS seconds, "
+    "CAST(printf('%.2f', (epoch_us(updated_at) - epoch_us(created_at)) / 1e6 / 3600) AS DECIMAL(10,2)) "
+    f"AS resolution_hours FROM ({_winners('support_tickets')})")
+
+FLATTEN_EVENT_DOCUMENTS_SQL = (
+    "SELECT event_id, \"timestamp\" AS event_ts, coalesce(event_type, 'unknown') AS event_type, "
+    "details.page AS page_url, _ord FROM event_logs")
+
+FLATTEN_SESSION_DOCUMENTS_SQL = (
+    "SELECT session_id, start_time, _ord, coalesce(device.type, 'unknown') AS device_type, "
+    "CAST(coalesce(len(pages_visited), 0) AS INTEGER) AS pages_visited_count, "
+    "CAST(coalesce(len(actions), 0) AS INTEGER) AS actions_count, "
+    "coalesce(CAST(to_json(pages_visited) AS VARCHAR), '[]') AS pages_json, "
+    "coalesce(CAST(to_json(actions) AS VARCHAR), '[]') AS actions_json FROM user_sessions")
+
+CONFORM_PRODUCT_PRICES_SQL = (
+    "SELECT product_id, _ord, price, CAST(CAST(price AS VARCHAR) AS DECIMAL(12,2)) AS price_decimal FROM products")
+
+SCAN_USER_SESSIONS_SQL = "SELECT * FROM user_sessions"

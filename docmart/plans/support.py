@@ -120,3 +120,65 @@ def ticket_status_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     j = b.join(a, ["ticket_id", "created_at"])
     return j.groupBy("from_status", "to_status").agg(
         F.count(F.lit(1)).alias("tickets"), F.count_if(F.col("u1") < F.col("u0")).alias("older_update"))
+
+
+# ------------------------------------------------------------------ reference SQL (DuckDB)
+def _sql(name: str) -> str:
+    from docmart.plans import loads
+    return {"tickets": loads.TICKETS_TABLE_SQL, "after": loads.TICKETS_AFTER_UPDATE_SQL,
+            "winners": loads.winners_sql("support_tickets"), "sessions": loads.SESSIONS_TABLE_SQL}[name]
+
+
+TICKETS_BY_STATUS_SQL = f"""
+SELECT ticket_id, created_at, user_id, issue_type, updated_at, resolution_hours FROM ({_sql('tickets')})
+WHERE status = 'open'"""
+
+TICKET_BACKLOG_DAILY_SQL = f"""
+WITH t AS ({_sql('tickets')}),
+g AS (SELECT CAST(unnest(generate_series(DATE '2024-01-01', DATE '2024-04-30', INTERVAL 1 DAY)) AS DATE) AS d),
+ty AS (SELECT DISTINCT issue_type FROM t)
+SELECT g.d AS report_date, ty.issue_type,
+  (SELECT count(*) FROM t WHERE t.issue_type = ty.issue_type
+     AND CAST(timezone('UTC', t.created_at) AS DATE) = g.d) AS created,
+  (SELECT count(*) FROM t WHERE t.issue_type = ty.issue_type
+     AND timezone('UTC', t.created_at) < g.d + 1
+     AND NOT (t.status = 'closed' AND timezone('UTC', t.updated_at) < g.d + 1)) AS backlog
+FROM g, ty"""
+
+TICKET_FIRST_RESPONSE_SQL = f"""
+WITH w AS (SELECT ticket_id, created_at,
+  list_filter(coalesce(messages, []), lambda m: m."timestamp" IS NOT NULL) AS ms FROM ({_sql('winners')})),
+x AS (SELECT ticket_id, created_at,
+  list_min(list_transform(list_filter(ms, lambda m: m.sender = 'support'), lambda m: m."timestamp")) AS first_reply_at,
+  CAST(len(list_filter(ms, lambda m: m.sender = 'user')) AS BIGINT) AS user_messages,
+  CAST(len(list_filter(ms, lambda m: m.sender = 'support')) AS BIGINT) AS support_messages FROM w)
+SELECT ticket_id, created_at, first_reply_at,
+  (epoch_us(first_reply_at) - epoch_us(created_at)) // 60000000 AS response_minutes,
+  user_messages, support_messages FROM x"""
+
+TICKET_MESSAGE_STATS_SQL = f"""
+WITH m AS (SELECT issue_type, unnest(messages) AS m FROM ({_sql('winners')}))
+SELECT issue_type, m.sender AS sender, count(*) AS messages,
+  count(*) FILTER (WHERE m.message IS NULL) AS empty_texts, avg(length(m.message)) AS avg_chars
+FROM m GROUP BY 1, 2"""
+
+SUPPORT_CONTACT_RATE_SQL = f"""
+WITH a AS (SELECT DISTINCT CAST(date_trunc('week', timezone('UTC', start_time)) AS DATE) AS wk, user_id
+           FROM ({_sql('sessions')})),
+t AS (SELECT DISTINCT CAST(date_trunc('week', timezone('UTC', created_at)) AS DATE) AS wk, user_id
+      FROM ({_sql('tickets')})),
+w AS (SELECT wk FROM a UNION SELECT wk FROM t)
+SELECT w.wk AS week_start,
+  (SELECT count(*) FROM a WHERE a.wk = w.wk) AS active_users,
+  (SELECT count(*) FROM t WHERE t.wk = w.wk) AS ticket_users,
+  (SELECT count(*) FROM a JOIN t ON a.user_id = t.user_id AND a.wk = t.wk WHERE a.wk = w.wk) AS both_users,
+  CASE WHEN (SELECT count(*) FROM a WHERE a.wk = w.wk) > 0 THEN
+    (SELECT count(*) FROM a JOIN t ON a.user_id = t.user_id AND a.wk = t.wk WHERE a.wk = w.wk)
+      / (SELECT count(*) FROM a WHERE a.wk = w.wk) END AS contact_rate
+FROM w"""
+
+TICKET_STATUS_CHANGES_SQL = f"""
+SELECT b.status AS from_status, a.status AS to_status, count(*) AS tickets,
+  count(*) FILTER (WHERE a.updated_at < b.updated_at) AS older_update
+FROM ({_sql('tickets')}) b JOIN ({_sql('after')}) a ON a.ticket_id = b.ticket_id AND a.created_at = b.created_at
+GROUP BY 1, 2"""
