@@ -78,3 +78,15 @@ class FileSystem:
             return "\n".join(lines)
         finally:
             stream.close()
+
+    def list_files(self, path: str) -> list[str]:
+        """Names of the visible data files directly in a folder."""
+        fs, p = self._resolve(path)
+        if not fs.exists(p):
+            return []
+        return sorted(s.getPath().getName() for s in fs.listStatus(p)
+                      if s.isFile() and not s.getPath().getName().startswith((".", "_")))
+
+    def set_mtime(self, path: str, millis: int) -> None:
+        fs, p = self._resolve(path)
+        fs.setTimes(p, millis, -1)

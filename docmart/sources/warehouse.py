@@ -25,6 +25,7 @@ Folders an interrupted run left behind are kept for an operator to inspect.
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Callable
 
@@ -163,35 +164,79 @@ class Warehouse:
             else:
                 source = batch_dir
             units = [WHOLE]
-        self.fs.write_text(f"{stage}/_PUBLISHING", source + "\n" + "\n".join(units))
+        self._publish(spec, run, source, units)
+        return {"units": [u.split("=", 1)[-1] for u in units]}
+
+    def replace_months(self, spec: TableSpec, months: list[str], rows: DataFrame) -> dict:
+        """Publish ``rows`` as the complete content of the given month partitions.
+
+        Months in the list that receive no row become empty; other months are not touched.
+        """
+        self.recover(spec)
+        run = uuid.uuid4().hex[:16]
+        stage = self._stage_dir(spec, run)
+        source = f"{stage}/batch"
+        try:
+            self._write(rows, spec, source)
+        except Exception:
+            self.fs.delete(stage)
+            raise
+        staged = self._read_staged(spec, source)
+        counts = {r["check"]: int(r["violations"])
+                  for r in constraint_violations(staged, spec.required, spec.key).collect()}
+        if any(counts.values()):
+            self.fs.delete(stage)
+            raise ConstraintViolation(spec.qualified, counts)
+        units = [f"{PARTITION_COL}={m}" for m in months]
+        self._publish(spec, run, source, units, remove_missing=True)
+        return {"units": list(months)}
+
+    def _publish(self, spec: TableSpec, run: str, source: str, units: list[str],
+                 remove_missing: bool = False) -> None:
+        stage = self._stage_dir(spec, run)
+        marker = {"source": source, "units": units, "remove_missing": remove_missing}
+        self.fs.write_text(f"{stage}/_PUBLISHING", json.dumps(marker))
         self._step(spec, "marked")
-        self._swap(spec, run, source, units)
+        self._swap(spec, run, source, units, remove_missing)
+        self._drop_backups(spec, run)
         self.fs.delete(stage)
-        return {"batch_rows": None, "units": [u.split("=", 1)[-1] for u in units]}
 
-    def _swap(self, spec: TableSpec, run: str, source: str, units: list[str]) -> None:
+    def _swap(self, spec: TableSpec, run: str, source: str, units: list[str],
+              remove_missing: bool = False, step_hook: bool = True) -> None:
+        """Move each live folder aside and its staged folder into place, then drop the old ones."""
         table = self.table_dir(spec)
         backup_root = f"{table}/.backup-{run}" if spec.partitioned else f"{table}.backup-{run}"
         for i, unit in enumerate(units):
             live = table if unit == WHOLE else f"{table}/{unit}"
             staged = source if unit == WHOLE else f"{source}/{unit}"
             backup = backup_root if unit == WHOLE else f"{backup_root}/{unit}"
-            if not self.fs.exists(staged):
+            has_staged = self.fs.exists(staged)
+            if not has_staged and not remove_missing:
                 continue
-            if self.fs.exists(live) and unit != WHOLE:
-                self.fs.rename(live, backup)
-            elif unit == WHOLE and self.fs.exists(live):
+            if self.fs.exists(live) and not self.fs.exists(backup):
                 self.fs.rename(live, backup)
-            self._step(spec, f"swapping:{i}")
-            self.fs.rename(staged, live)
-            if unit == WHOLE and self.fs.exists(f"{backup}/_schema.json"):
+            if step_hook:
+                self._step(spec, f"swapping:{i}")
+            if has_staged:
+                self.fs.rename(staged, live)
+            if unit == WHOLE:
+                self.fs.mkdirs(live)
                 self.fs.write_text(f"{live}/_schema.json", spec.schema.json())
         self.fs.write_text(f"{self._stage_dir(spec, run)}/_PUBLISHED", "")
+
+    def _drop_backups(self, spec: TableSpec, run: str) -> None:
+        table = self.table_dir(spec)
+        backup_root = f"{table}/.backup-{run}" if spec.partitioned else f"{table}.backup-{run}"
         if self.fs.exists(backup_root):
             self.fs.delete(backup_root)
 
     def recover(self, spec: TableSpec | None = None) -> list[str]:
-        """Finish publications a stopped run had marked; returns the runs it completed."""
+        """Finish publications a stopped run had marked; returns the runs it completed.
+
+        Staged folders named in a marker are swapped in (live folders moved aside first), so
+        the table reaches the state the stopped run was publishing.  The stopped run's leftover
+        staging and backup folders are kept for an operator to inspect.
+        """
         specs = [spec] if spec is not None else list(TABLES.values())
         done = []
         for s in specs:
@@ -200,21 +245,7 @@ class Warehouse:
                 stage = f"{base}/{run}"
                 if not self.fs.exists(f"{stage}/_PUBLISHING") or self.fs.exists(f"{stage}/_PUBLISHED"):
                     continue
-                lines = self.fs.read_text(f"{stage}/_PUBLISHING").splitlines()
-                source, units = lines[0], [u for u in lines[1:] if u]
-                table = self.table_dir(s)
-                backup_root = f"{table}/.backup-{run}" if s.partitioned else f"{table}.backup-{run}"
-                for unit in units:
-                    live = table if unit == WHOLE else f"{table}/{unit}"
-                    staged = source if unit == WHOLE else f"{source}/{unit}"
-                    backup = backup_root if unit == WHOLE else f"{backup_root}/{unit}"
-                    if not self.fs.exists(staged):
-                        continue
-                    if self.fs.exists(live):
-                        self.fs.rename(live, backup)
-                    self.fs.rename(staged, live)
-                    if unit == WHOLE:
-                        self.fs.write_text(f"{live}/_schema.json", s.schema.json())
-                self.fs.write_text(f"{stage}/_PUBLISHED", "")
+                marker = json.loads(self.fs.read_text(f"{stage}/_PUBLISHING"))
+                self._swap(s, run, marker["source"], marker["units"], marker["remove_missing"], step_hook=False)
                 done.append(f"{s.name}/{run}")
         return done
