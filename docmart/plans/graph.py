@@ -3,7 +3,8 @@
 Nodes are every page seen in a winning session; an edge a -> b weighs the consecutive pairs
 a, b (self-moves left out).  Each iteration is a join of the scores with the normalised edges
 and an aggregate by target, with the mass of pages without out-edges spread evenly.  Scores are
-checkpointed every iteration to cut lineage; only two sums per iteration reach the driver.
+cached each iteration and checkpointed every few iterations to cut lineage; only two sums per
+iteration reach the driver.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ def page_graph(winners: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
-             max_iter: int = 300) -> DataFrame:
+             max_iter: int = 300, checkpoint_every: int = 10) -> DataFrame:
     """Fixed point of PageRank with uniform teleport and dangling mass spread over all nodes."""
     spark = nodes.sparkSession
     checkpoint_root(spark)
@@ -39,21 +40,22 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
     flagged = (nodes.join(out_w.select(F.col("src").alias("page"), F.lit(False).alias("dangling")), "page", "left")
                .select("page", F.coalesce("dangling", F.lit(True)).alias("dangling"))
                .checkpoint())
-    ranks = flagged.withColumn("score", F.lit(1.0 / n))
+    ranks = flagged.withColumn("score", F.lit(1.0 / n)).cache()
     dangling_mass = flagged.agg(F.count_if("dangling")).first()[0] / n
     base = (1.0 - damping) / n
-    for _ in range(max_iter):
+    for step in range(1, max_iter + 1):
         contrib = (ranks.join(probs, ranks.page == probs.src)
                    .groupBy(F.col("dst").alias("page")).agg(F.sum(F.col("score") * F.col("p")).alias("c")))
         new = (flagged.join(contrib, "page", "left")
                .select("page", "dangling",
                        (F.lit(base) + F.lit(damping) * (F.coalesce("c", F.lit(0.0)) + F.lit(dangling_mass / n)))
-                       .alias("score"))
-               .checkpoint())
+                       .alias("score")))
+        new = new.checkpoint() if step % checkpoint_every == 0 else new.cache()
         stats = (new.join(ranks.select("page", F.col("score").alias("old")), "page")
                  .agg(F.sum(F.abs(F.col("score") - F.col("old"))).alias("diff"),
                       F.sum(F.when(F.col("dangling"), F.col("score")).otherwise(0.0)).alias("dm"))
                  .first())
+        ranks.unpersist()
         ranks, dangling_mass = new, stats["dm"] or 0.0
         if stats["diff"] < tol:
             break

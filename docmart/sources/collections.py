@@ -52,3 +52,21 @@ def append_documents(existing: DataFrame, batch: DataFrame) -> DataFrame:
     shift = (top if top is not None else 0) - low + 1
     shifted = batch.withColumn(ORDER_COL, F.col(ORDER_COL) + F.lit(shift))
     return existing.unionByName(shifted.select(*existing.columns))
+
+
+def append_to_collection(spark: SparkSession, source_dir: str, name: str, batch: DataFrame,
+                         fmt: str = "parquet") -> int:
+    """Append documents to a stored collection, adding files and never rewriting existing ones.
+
+    The batch is renumbered above the collection's arrival numbers (see ``append_documents``).
+    Returns the shift applied to the batch's ``_ord``.
+    """
+    existing = scan_collection(spark, source_dir, name, fmt)
+    low = batch.agg(F.min(ORDER_COL)).first()[0]
+    if low is None:
+        return 0
+    top = existing.agg(F.max(ORDER_COL)).first()[0]
+    shift = (top if top is not None else 0) - low + 1
+    out = batch.withColumn(ORDER_COL, F.col(ORDER_COL) + F.lit(shift)).select(*existing.columns)
+    out.write.mode("append").format(fmt).save(collection_path(source_dir, name, fmt))
+    return shift
