@@ -56,12 +56,12 @@ def elapsed_seconds(start, end) -> Column:
     return (micros(end) - micros(start)).cast("double") / F.lit(float(MICROS_PER_SECOND))
 
 
-def elapsed_hours(start, end) -> Column:
-    """Elapsed hours rounded to two places exactly as binary floating point rounds them.
+def elapsed_hundredths(start, end) -> Column:
+    """Elapsed hours in whole hundredths, rounded exactly as binary floating point rounds them.
 
     The hour count is the double ``(micros / 1e6) / 3600``; the result is that double's exact
     binary value rounded to the nearest hundredth, an exact tie going to the even hundredth
-    (9,630 s is 2.67, 450 s is 0.12).  It is computed without a UDF:
+    (9,630 s is 267, 450 s is 12).  It is computed without a UDF and cannot fail:
 
     * the exact rational ``a / 36e6`` hundredths (``a`` = |micros|) decides every case except a
       rational tie, because the double lies far closer to it than the distance to any tie;
@@ -79,9 +79,28 @@ def elapsed_hours(start, end) -> Column:
     err = (head * F.lit(200.0) - (q * 2 + 1).cast("double")) + (x - head) * F.lit(200.0)
     tie_up = F.when(err > 0, 1).when(err < 0, 0).otherwise(q % 2)
     up = F.when(r > half, 1).when(r < half, 0).otherwise(tie_up)
-    hundredths = (q + up) * F.signum(d).cast("long")
-    return F.when(d.isNull(), F.lit(None)).otherwise(
-        (hundredths.cast("decimal(18,0)") * F.lit(Decimal("0.01"))).cast("decimal(10,2)"))
+    return (q + up) * F.signum(d).cast("long")
+
+
+def hundredths_to_decimal(h, precision: int = 10) -> Column:
+    """Whole hundredths as a two-place decimal; a value that does not fit fails the job."""
+    h = _c(h)
+    limit = 10 ** precision
+    return (F.when(h.isNull(), F.lit(None).cast(f"decimal({precision},2)"))
+            .when(F.abs(h) < F.lit(limit), (h.cast("decimal(38,0)") * F.lit(Decimal("0.01")))
+                  .cast(f"decimal({precision},2)"))
+            .otherwise(F.raise_error(F.concat(F.lit("hundredths do not fit: "), h.cast("string")))
+                       .cast(f"decimal({precision},2)")))
+
+
+def elapsed_hours(start, end) -> Column:
+    """Elapsed hours as decimal(10,2), rounded as binary floating point rounds (see above)."""
+    return hundredths_to_decimal(elapsed_hundredths(start, end))
+
+
+def checked_seconds(elapsed_micros) -> Column:
+    """Whole seconds, truncated toward zero, of a microsecond difference, as a checked int."""
+    return checked_int(int_div(elapsed_micros, F.lit(MICROS_PER_SECOND)), "duration")
 
 
 def array_count(arr) -> Column:

@@ -17,7 +17,7 @@ from docmart.operators.dedup import dedup_first
 from docmart.session import prepare, scratch_dir
 from docmart.sources.collections import scan_collection
 from docmart.sources.schemas import (
-    COLLECTIONS, EVENTS_TABLE, PARTITION_COL, PRODUCTS_TABLE, SESSIONS_TABLE, TICKETS_TABLE,
+    COLLECTIONS, EVENTS_TABLE, ORDER_COL, PARTITION_COL, PRODUCTS_TABLE, SESSIONS_TABLE, TICKETS_TABLE,
     USERS_TABLE,
 )
 from docmart.sources.warehouse import Warehouse
@@ -32,6 +32,10 @@ def winners_of(spark: SparkSession, source_dir: str, collection: str) -> DataFra
 
 
 # ------------------------------------------------------------------ row derivations
+# Each fact derivation has two halves.  The per-document half only computes values that cannot
+# fail (list sizes, JSON text, raw differences), so it can run before the dedup shuffle and keep
+# message texts and page lists out of it; the checked half (casts that fail on overflow) runs on
+# winners only, so a broken later duplicate can never fail a load.
 def user_rows(winners: DataFrame) -> DataFrame:
     """Users copied unchanged: no trimming, case folding or normalisation."""
     return winners.select("user_id", "name", "email", "created_at")
@@ -42,48 +46,87 @@ def product_rows(winners: DataFrame) -> DataFrame:
                           "created_at")
 
 
-def session_rows(winners: DataFrame, loaded_at=None) -> DataFrame:
-    return winners.select(
+def _session_docs(docs: DataFrame) -> DataFrame:
+    return docs.select(
         "session_id", "user_id", "start_time", "end_time",
-        C.duration_seconds("start_time", "end_time").alias("session_duration_sec"),
+        (C.micros("end_time") - C.micros("start_time")).alias("_elapsed_us"),
         C.array_count("pages_visited").alias("pages_visited_count"),
         C.array_count("actions").alias("actions_count"),
         F.coalesce(F.col("device.type"), F.lit("unknown")).alias("device_type"),
         C.array_to_json("pages_visited").alias("pages_visited"),
         C.array_to_json("actions").alias("actions"),
+        ORDER_COL)
+
+
+def _session_checked(rows: DataFrame, loaded_at=None) -> DataFrame:
+    return rows.select(
+        "session_id", "user_id", "start_time", "end_time",
+        C.checked_seconds("_elapsed_us").alias("session_duration_sec"),
+        "pages_visited_count", "actions_count", "device_type", "pages_visited", "actions",
         C.month_of("start_time").alias(PARTITION_COL),
         C.load_timestamp(loaded_at or DEFAULT_LOADED_AT).alias("source_loaded_at"),
     )
 
 
-def event_rows(winners: DataFrame, loaded_at=None) -> DataFrame:
-    return winners.select(
-        "event_id",
-        F.col("timestamp").alias("event_ts"),
+def session_rows(winners: DataFrame, loaded_at=None) -> DataFrame:
+    """Sessions table rows from winning session documents."""
+    return _session_checked(_session_docs(winners), loaded_at)
+
+
+def _event_docs(docs: DataFrame) -> DataFrame:
+    return docs.select(
+        "event_id", "timestamp",
         F.coalesce(F.col("event_type"), F.lit("unknown")).alias("event_type"),
-        F.col("details.page").alias("page_url"),
+        F.col("details.page").alias("page_url"), ORDER_COL)
+
+
+def _event_checked(rows: DataFrame, loaded_at=None) -> DataFrame:
+    return rows.select(
+        "event_id", F.col("timestamp").alias("event_ts"), "event_type", "page_url",
         C.month_of("timestamp").alias(PARTITION_COL),
         C.load_timestamp(loaded_at or DEFAULT_LOADED_AT).alias("source_loaded_at"),
     )
 
 
-def ticket_rows(winners: DataFrame, loaded_at=None) -> DataFrame:
-    return winners.select(
+def event_rows(winners: DataFrame, loaded_at=None) -> DataFrame:
+    """Event table rows from winning event documents."""
+    return _event_checked(_event_docs(winners), loaded_at)
+
+
+def _ticket_docs(docs: DataFrame) -> DataFrame:
+    return docs.select(
         "ticket_id", "user_id", "status", "issue_type",
         C.array_count("messages").alias("messages_count"),
         "created_at", "updated_at",
-        C.elapsed_hours("created_at", "updated_at").alias("resolution_hours"),
+        C.elapsed_hundredths("created_at", "updated_at").alias("_hundredths"),
+        ORDER_COL)
+
+
+def _ticket_checked(rows: DataFrame, loaded_at=None) -> DataFrame:
+    return rows.select(
+        "ticket_id", "user_id", "status", "issue_type", "messages_count", "created_at", "updated_at",
+        C.hundredths_to_decimal("_hundredths").alias("resolution_hours"),
         C.month_of("created_at").alias(PARTITION_COL),
         C.load_timestamp(loaded_at or DEFAULT_LOADED_AT).alias("source_loaded_at"),
     )
 
 
+def ticket_rows(winners: DataFrame, loaded_at=None) -> DataFrame:
+    """Ticket table rows from winning ticket documents."""
+    return _ticket_checked(_ticket_docs(winners), loaded_at)
+
+
+def _identity(df: DataFrame) -> DataFrame:
+    return df
+
+
+# collection -> (table, per-document half, checked half)
 ROWS = {
-    "users": (USERS_TABLE, lambda w, at: user_rows(w)),
-    "products": (PRODUCTS_TABLE, lambda w, at: product_rows(w)),
-    "user_sessions": (SESSIONS_TABLE, session_rows),
-    "event_logs": (EVENTS_TABLE, event_rows),
-    "support_tickets": (TICKETS_TABLE, ticket_rows),
+    "users": (USERS_TABLE, _identity, lambda w, at: user_rows(w)),
+    "products": (PRODUCTS_TABLE, _identity, lambda w, at: product_rows(w)),
+    "user_sessions": (SESSIONS_TABLE, _session_docs, _session_checked),
+    "event_logs": (EVENTS_TABLE, _event_docs, _event_checked),
+    "support_tickets": (TICKETS_TABLE, _ticket_docs, _ticket_checked),
 }
 
 
@@ -94,14 +137,15 @@ def table_rows(spark: SparkSession, source_dir: str, collection: str, loaded_at=
     ``table_collection`` names the table when a later batch (``product_updates``,
     ``ticket_updates``) is loaded into its base collection's table.
     """
-    spec, derive = ROWS[table_collection or collection]
-    return derive(winners_of(spark, source_dir, collection), loaded_at)
+    spec, per_document, checked = ROWS[table_collection or collection]
+    docs = per_document(scan_collection(spark, source_dir, collection))
+    return checked(dedup_first(docs, COLLECTIONS[collection][1]), loaded_at)
 
 
 def load_collection(wh: Warehouse, source_dir: str, collection: str, loaded_at=None,
                     table_collection: str | None = None) -> dict:
     """Load one collection (or a later batch of it) into its warehouse table by upsert."""
-    spec, _ = ROWS[table_collection or collection]
+    spec = ROWS[table_collection or collection][0]
     rows = table_rows(wh.spark, source_dir, collection, loaded_at, table_collection)
     return wh.load(spec, rows)
 
