@@ -6,11 +6,14 @@ distributed ones, so training and scoring partition like any other job.
 
 from __future__ import annotations
 
+import math
+
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, NaiveBayes
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import HashingTF, IDF, RegexTokenizer, StandardScaler, StringIndexer, VectorAssembler
+from pyspark.ml.feature import HashingTF, RegexTokenizer, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -103,10 +106,8 @@ def ticket_texts(winners: DataFrame) -> DataFrame:
 def _text_pipeline() -> Pipeline:
     return Pipeline(stages=[
         RegexTokenizer(inputCol="text", outputCol="tokens", pattern=r"[^\p{L}\p{N}]+", toLowercase=True),
-        HashingTF(inputCol="tokens", outputCol="tf", numFeatures=1 << 16),
-        IDF(inputCol="tf", outputCol="features"),
-        LogisticRegression(labelCol="label", featuresCol="features", maxIter=60, regParam=1.0,
-                           family="multinomial"),
+        HashingTF(inputCol="tokens", outputCol="features", numFeatures=1 << 16),
+        NaiveBayes(labelCol="label", featuresCol="features", modelType="multinomial", smoothing=1.0),
     ])
 
 
@@ -117,13 +118,15 @@ def _accuracy(df: DataFrame, predicted: str) -> float:
 def predict_ticket_issue_type(spark: SparkSession, source_dir: str) -> DataFrame:
     """Classify a ticket's issue type from its message texts, or fall back to the prior.
 
-    A TF-IDF logistic regression is fitted on four fifths of the training tickets and compared on
-    the rest with always answering the most frequent training label.  The better of the two is
-    refitted on all training tickets and scores the held-out days, so texts that carry no signal
-    about the issue never make predictions worse than the prior.
+    A multinomial naive Bayes model over hashed word counts (one aggregate pass) is fitted on four
+    fifths of the training tickets and compared on the rest with always answering the most
+    frequent training label.  The better of the two is
+    refitted on all training tickets and scores the held-out days.  The text model must win by
+    two standard errors of the validation accuracy, so texts that carry no signal about the
+    issue do not replace the prior by chance.
     """
     prepare(spark)
-    t = ticket_texts(winners_of(spark, source_dir, "support_tickets"))
+    t = ticket_texts(winners_of(spark, source_dir, "support_tickets")).persist(StorageLevel.MEMORY_AND_DISK)
     train, test = t.where(~held_out("created_at")), t.where(held_out("created_at"))
     in_fit = (F.abs(F.xxhash64("ticket_id")) % 5) != 0
     fit, val = train.where(in_fit), train.where(~in_fit)
@@ -145,7 +148,9 @@ def predict_ticket_issue_type(spark: SparkSession, source_dir: str) -> DataFrame
 
     text_acc = _accuracy(fit_text(fit)(val), "predicted")
     prior_acc = _accuracy(val.withColumn("predicted", F.lit(majority(fit))), "predicted")
-    if text_acc > prior_acc:
+    n_val = max(val.count(), 1)
+    margin = 2.0 * math.sqrt(max(prior_acc * (1.0 - prior_acc), 1e-12) / n_val)
+    if text_acc > prior_acc + margin:
         scored = fit_text(train)(test)
     else:
         scored = test.withColumn("predicted", F.lit(majority(train)))
