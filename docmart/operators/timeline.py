@@ -17,16 +17,19 @@ BUCKET = "hour"
 
 
 def prefix_max(df: DataFrame, key: Sequence[str], ts: str, tie: Sequence[str],
-               values: dict[str, object], inclusive: bool = True, bucket: str = BUCKET) -> DataFrame:
+               values: dict[str, object], inclusive: bool = True, bucket: str = BUCKET,
+               bucket_col=None) -> DataFrame:
     """Add, for each row, the max of each value over earlier rows of the same key.
 
     Rows are ordered by ``ts`` then ``tie``; ``inclusive`` also counts the row itself.  Each
-    value is a column expression (NULL to contribute nothing).  The result equals a window over
-    the whole key's history, computed in two balanced steps.
+    value is a column expression (NULL to contribute nothing).  Rows are grouped into buckets of
+    the order (``ts`` truncated to ``bucket``, or ``bucket_col`` when the order is not a time);
+    buckets must be non-decreasing along the order.  The result equals a window over the whole
+    key's history, computed in two balanced steps.
     """
     key = list(key)
     b = "_bucket"
-    base = df.withColumn(b, F.date_trunc(bucket, F.col(ts)))
+    base = df.withColumn(b, bucket_col if bucket_col is not None else F.date_trunc(bucket, F.col(ts)))
     for name, expr in values.items():
         base = base.withColumn(f"_v_{name}", expr)
     upper = Window.currentRow if inclusive else -1

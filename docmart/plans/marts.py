@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from docmart.functions import columns as C
 from docmart.plans.loads import (
-    SESSIONS_TABLE_SQL, TICKETS_AFTER_UPDATE_SQL, TICKETS_TABLE_SQL, fresh_warehouse, load_collection,
-    merged_ticket_warehouse,
+    SECOND_LOADED_AT, SESSIONS_TABLE_SQL, TICKETS_AFTER_UPDATE_SQL, TICKETS_TABLE_SQL, fresh_warehouse,
+    load_collection,
 )
 from docmart.sources.schemas import (
     SESSIONS_TABLE, SUPPORT_EFFICIENCY_TABLE, TICKETS_TABLE, USER_ACTIVITY_TABLE,
@@ -95,7 +95,6 @@ def _two_run_support_mart(spark: SparkSession, source_dir: str, mode: str) -> Da
     wh = fresh_warehouse(spark)
     load_collection(wh, source_dir, "support_tickets")
     refresh_mart(wh, SUPPORT_EFFICIENCY_TABLE.name)
-    from docmart.plans.loads import SECOND_LOADED_AT
     load_collection(wh, source_dir, "ticket_updates", SECOND_LOADED_AT, table_collection="support_tickets")
     refresh_mart(wh, SUPPORT_EFFICIENCY_TABLE.name, mode=mode)
     return wh.read(SUPPORT_EFFICIENCY_TABLE)
@@ -147,10 +146,3 @@ WITH m1 AS ({SUPPORT_EFFICIENCY_DAILY_SQL}), m2 AS ({SUPPORT_MART_REPLACE_SQL})
 SELECT * FROM m1 WHERE NOT EXISTS (SELECT 1 FROM m2 WHERE m2.report_date = m1.report_date
   AND m2.issue_type = m1.issue_type AND m2.status = m1.status)
 UNION ALL SELECT * FROM m2"""
-
-
-__all__ = [
-    "user_activity_daily", "support_efficiency_daily", "refresh_mart", "merged_ticket_warehouse",
-    "build_user_activity_daily", "build_support_efficiency_daily",
-    "refresh_support_mart_upsert", "refresh_support_mart_replace",
-]

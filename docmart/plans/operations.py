@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from docmart.operators.dedup import dedup_first
-from docmart.operators.validate import out_of_range
 from docmart.plans.loads import (
     DEFAULT_LOADED_AT, SECOND_LOADED_AT, event_rows, fresh_warehouse, load_collection,
     session_rows, table_rows, winners_of,
@@ -20,10 +19,7 @@ from docmart.plans.loads import (
 from docmart.plans.marts import support_efficiency_daily, user_activity_daily
 from docmart.session import prepare, scratch_dir
 from docmart.sources.collections import collection_path, scan_collection
-from docmart.sources.schemas import (
-    COLLECTIONS, EVENTS_TABLE, ORDER_COL, PARTITION_COL, SESSIONS_TABLE, TABLES, TableSpec,
-    without_order,
-)
+from docmart.sources.schemas import COLLECTIONS, EVENTS_TABLE, ORDER_COL, PARTITION_COL, SESSIONS_TABLE
 from docmart.sources.warehouse import Interrupted, Warehouse
 
 WAREHOUSE_BOUNDS = ("2024-01-01", "2024-05-01")
@@ -278,12 +274,6 @@ def mart_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     return wide.withColumn("ok", F.col("expected") == F.col("actual"))
 
 
-__all__ = [
-    "init_warehouse_catalog", "read_sessions_months", "backfill_session_month", "load_with_quarantine",
-    "load_sessions_with_quarantine", "export_marts", "export_marts_to_folder", "incremental_event_load",
-    "load_events_incrementally", "inject_duplicates", "inject_duplicate_documents", "mart_reconciliation",
-    "out_of_range", "without_order", "TABLES", "TableSpec",
-]
 
 
 # ------------------------------------------------------------------ reference SQL (DuckDB)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docmart.functions import columns as C
+from docmart.operators.timeline import prefix_max
 from docmart.operators.validate import constraint_violations, out_of_range
 from docmart.plans.loads import winners_of
 from docmart.session import prepare
@@ -163,6 +164,41 @@ def scan_user_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 
+def late_arrivals(winners: DataFrame, ts: str, rows_per_bucket: int = 1_000_000) -> DataFrame:
+    """Each winning document's delay: how far its time lies behind the latest time seen earlier.
+
+    "Earlier" is arrival order (``_ord``); the running maximum over it is computed per range of
+    ``rows_per_bucket`` arrival numbers plus a carry from earlier ranges, so the whole arrival
+    order never sits in one task.  Delay is 0 for a document that is not behind.
+    """
+    marked = prefix_max(winners.withColumn("_one", F.lit(1)), ["_one"], ORDER_COL, [],
+                        {"_seen": F.col(ts)}, inclusive=False,
+                        bucket_col=F.floor(F.col(ORDER_COL) / F.lit(rows_per_bucket)))
+    behind = C.micros("_seen") - C.micros(ts)
+    return marked.withColumn("delay_us", F.greatest(F.coalesce(behind, F.lit(0)), F.lit(0))).drop("_one", "_seen")
+
+
+def late_arrival_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per fact collection and UTC day of the document time: how many winners arrived late, how late.
+
+    A document is late when a document with a later time arrived before it.  Useful to choose
+    how long streaming jobs must keep state and how far back a daily backfill must reach.
+    """
+    prepare(spark)
+    parts = []
+    for name, ts in FACT_TIME.items():
+        d = late_arrivals(winners_of(spark, source_dir, name).select(ts, ORDER_COL), ts)
+        hours = F.col("delay_us") / F.lit(3_600_000_000.0)
+        parts.append(d.groupBy(C.day_of(ts).alias("day")).agg(
+            F.count(F.lit(1)).alias("documents"),
+            F.count_if(F.col("delay_us") > 0).alias("late_documents"),
+            F.max(hours).alias("max_delay_hours"),
+            F.percentile_approx(hours, 0.99, 10_000).alias("p99_delay_hours"))
+            .select(F.lit(name).alias("collection"), "day", "documents", "late_documents",
+                    "max_delay_hours", "p99_delay_hours"))
+    return _union(parts)
+
+
 # ------------------------------------------------------------------ reference SQL (DuckDB)
 def _winners(collection: str) -> str:
     from docmart.plans.loads import winners_sql
@@ -239,3 +275,11 @@ CONFORM_PRODUCT_PRICES_SQL = (
     "SELECT product_id, _ord, price, CAST(CAST(price AS VARCHAR) AS DECIMAL(12,2)) AS price_decimal FROM products")
 
 SCAN_USER_SESSIONS_SQL = "SELECT * FROM user_sessions"
+
+LATE_ARRIVAL_REPORT_SQL = " UNION ALL ".join(
+    f"""SELECT '{name}' AS collection, CAST(timezone('UTC', t) AS DATE) AS day, count(*) AS documents,
+      count(*) FILTER (WHERE delay_us > 0) AS late_documents, max(delay_us / 3600000000.0) AS max_delay_hours
+    FROM (SELECT "{ts}" AS t, greatest(coalesce(epoch_us(max("{ts}") OVER (ORDER BY _ord ROWS BETWEEN UNBOUNDED
+          PRECEDING AND 1 PRECEDING)) - epoch_us("{ts}"), 0), 0) AS delay_us FROM ({_winners(name)}))
+    GROUP BY 2"""
+    for name, ts in FACT_TIME.items())

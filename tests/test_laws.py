@@ -125,3 +125,14 @@ def test_behaviour_segments_cover_every_registered_user_once(spark, sf001):
     users = _sql_pdf(sf001, loads.USERS_TABLE_SQL)
     assert sorted(got.user_id) == sorted(users.user_id)
     assert got.segment.between(0, 4).all()
+
+
+def test_late_arrival_report_matches_a_plain_window_over_arrival_order(spark, sf01):
+    from docmart.plans import quality
+    got = _pdf(quality.late_arrival_report(spark, sf01))
+    want = _sql_pdf(sf01, quality.LATE_ARRIVAL_REPORT_SQL)
+    m = got.merge(want, on=["collection", "day"], suffixes=("", "_w"), validate="one_to_one")
+    assert len(m) == len(got) == len(want)
+    assert (m.documents == m.documents_w).all() and (m.late_documents == m.late_documents_w).all()
+    assert np.allclose(m.max_delay_hours, m.max_delay_hours_w.astype(float))
+    assert (m.p99_delay_hours <= m.max_delay_hours + 1e-12).all()
