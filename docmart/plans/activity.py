@@ -74,10 +74,8 @@ def page_transition_counts(spark: SparkSession, source_dir: str) -> DataFrame:
         F.sum("n").cast("long").alias("transitions"), F.count(F.lit(1)).alias("sessions"))
 
 
-def action_funnel_daily(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Daily purchase funnel: viewed, carted, checkout, purchased, each implying the previous."""
-    w = _session_winners(spark, source_dir)
-
+def action_funnel(winners: DataFrame, *by) -> DataFrame:
+    """Sessions per group that viewed a product, then also carted, checked out and purchased."""
     def has(action: str):
         return F.coalesce(F.array_contains("actions", action), F.lit(False))
 
@@ -85,12 +83,23 @@ def action_funnel_daily(spark: SparkSession, source_dir: str) -> DataFrame:
     carted = viewed & has("add_to_cart")
     checkout = carted & has("checkout_start")
     purchased = checkout & has("purchase")
-    return (w.groupBy(C.day_of("start_time").alias("activity_date"))
+    return (winners.groupBy(*by)
             .agg(F.count(F.lit(1)).alias("sessions"),
                  F.count_if(viewed).alias("viewed"), F.count_if(carted).alias("carted"),
                  F.count_if(checkout).alias("checkout"), F.count_if(purchased).alias("purchased")))
 
 
+def action_funnel_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily purchase funnel: viewed, carted, checkout, purchased, each implying the previous."""
+    return action_funnel(_session_winners(spark, source_dir), C.day_of("start_time").alias("activity_date"))
+
+
+def session_funnel_by_device(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The daily purchase funnel per device type, to compare conversion across devices."""
+    return action_funnel(_session_winners(spark, source_dir), C.day_of("start_time").alias("activity_date"),
+                         F.coalesce(F.col("device.type"), F.lit("unknown")).alias("device_type"))
+
+
 # ---------------------------------------------------------------- sessions table
 def device_mix_daily(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily sessions, distinct users and total duration per device type."""
@@ -488,3 +497,13 @@ r AS (SELECT *, row_number() OVER (PARTITION BY source ORDER BY rows DESC, user_
       WHERE user_id IS NOT NULL)
 SELECT r.source, CAST(r.rank AS INTEGER) AS rank, r.user_id, r.rows, r.rows / tot.total AS share
 FROM r JOIN tot USING (source) WHERE r.rank <= 10"""
+
+SESSION_FUNNEL_BY_DEVICE_SQL = f"""
+WITH f AS (SELECT {_DAY.format(c='start_time')} AS d, coalesce(device.type, 'unknown') AS device_type,
+  coalesce(list_contains(actions, 'view_product'), false) AS v,
+  coalesce(list_contains(actions, 'add_to_cart'), false) AS c,
+  coalesce(list_contains(actions, 'checkout_start'), false) AS k,
+  coalesce(list_contains(actions, 'purchase'), false) AS p FROM ({_w('user_sessions')}))
+SELECT d AS activity_date, device_type, count(*) AS sessions, count(*) FILTER (WHERE v) AS viewed,
+  count(*) FILTER (WHERE v AND c) AS carted, count(*) FILTER (WHERE v AND c AND k) AS checkout,
+  count(*) FILTER (WHERE v AND c AND k AND p) AS purchased FROM f GROUP BY 1, 2"""

@@ -23,6 +23,7 @@ CASES = [
     (activity.top_pages, activity.TOP_PAGES_SQL),
     (activity.page_transition_counts, activity.PAGE_TRANSITION_COUNTS_SQL),
     (activity.action_funnel_daily, activity.ACTION_FUNNEL_DAILY_SQL),
+    (activity.session_funnel_by_device, activity.SESSION_FUNNEL_BY_DEVICE_SQL),
     (activity.device_mix_daily, activity.DEVICE_MIX_DAILY_SQL),
     (activity.session_start_heatmap, activity.SESSION_START_HEATMAP_SQL),
     (activity.sessions_of_user, activity.SESSIONS_OF_USER_SQL),

@@ -53,3 +53,29 @@ def test_stream_ticket_upserts_equal_applying_each_range_in_order(spark, sf001):
     got_map = {(r.ticket_id, pd.Timestamp(r.created_at, tz="UTC")): (r.status, r.user_id) for r in got.itertuples()}
     want = {(k[0], pd.Timestamp(k[1]).tz_convert("UTC")): v for k, v in table.items()}
     assert got_map == want
+
+
+def test_a_batch_replayed_after_a_crash_adds_nothing_twice(spark, sf001, tmp_path):
+    from docmart.sources.schemas import EVENT_LOGS
+    from docmart.streaming.replay import Replay
+
+    root = str(tmp_path)
+    replay = Replay(spark, scan_collection(spark, sf001, "event_logs"), f"{root}/incoming", 4)
+    first = jobs.FirstArrivals(spark, f"{root}/state", ["event_id", "timestamp"], "timestamp")
+    crashed = []
+
+    def crash_after_writing(batch, batch_id):
+        first(batch, batch_id)
+        if batch_id == 1 and not crashed:
+            crashed.append(batch_id)
+            raise RuntimeError("made-up crash after the batch was written, before it was committed")
+
+    replay.write_all()
+    query = replay.read_stream(EVENT_LOGS).writeStream.foreachBatch(crash_after_writing)
+    try:
+        jobs.run_available(query, f"{root}/checkpoint")
+    except Exception:
+        pass
+    assert crashed == [1]
+    jobs.run_available(replay.read_stream(EVENT_LOGS).writeStream.foreachBatch(first), f"{root}/checkpoint")
+    assert_same(first.accepted(EVENT_LOGS), sf001, loads.winners_sql("event_logs"))
