@@ -12,15 +12,14 @@ from pyspark.sql import functions as F
 
 from docmart.functions import columns as C
 from docmart.operators.timeline import prefix_max, sessionize
-from docmart.plans.loads import table_rows, winners_of
+from docmart.plans.loads import loaded_table, winners_of
 from docmart.session import prepare
 
 VISIT_GAP_SECONDS = 30 * 60
 
 
 def _sessions(spark, source_dir):
-    prepare(spark)
-    return table_rows(spark, source_dir, "user_sessions")
+    return loaded_table(spark, source_dir, "user_sessions")
 
 
 def _session_winners(spark, source_dir):
@@ -198,7 +197,7 @@ def rolling_active_users(spark: SparkSession, source_dir: str) -> DataFrame:
 def weekly_retention_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Of users created in a week (Monday-based, UTC), how many start a session k weeks later."""
     prepare(spark)
-    users = table_rows(spark, source_dir, "users").select(
+    users = loaded_table(spark, source_dir, "users").select(
         "user_id", F.to_date(F.date_trunc("week", "created_at")).alias("cohort_week"))
     sizes = users.groupBy("cohort_week").agg(F.count(F.lit(1)).alias("cohort_size"))
     active = (_sessions(spark, source_dir)
@@ -214,13 +213,13 @@ def weekly_retention_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
 def user_lifetime_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """One profile row per registered user: visits, time spent, active days and tickets."""
     prepare(spark)
-    users = table_rows(spark, source_dir, "users").select("user_id")
+    users = loaded_table(spark, source_dir, "users").select("user_id")
     s = (_sessions(spark, source_dir).groupBy("user_id")
          .agg(F.min("start_time").alias("first_start"), F.max("start_time").alias("last_start"),
               F.count(F.lit(1)).alias("sessions"),
               F.sum(F.col("session_duration_sec").cast("long")).alias("duration_sec"),
               F.count_distinct(C.day_of("start_time")).alias("active_days")))
-    t = (table_rows(spark, source_dir, "support_tickets").groupBy("user_id")
+    t = (loaded_table(spark, source_dir, "support_tickets").groupBy("user_id")
          .agg(F.count(F.lit(1)).alias("tickets")))
     out = users.join(s, "user_id", "left").join(t, "user_id", "left")
     return out.select("user_id", "first_start", "last_start",
@@ -233,7 +232,7 @@ def user_lifetime_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 def orphan_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Loaded sessions whose user_id matches no loaded user exactly."""
     prepare(spark)
-    users = table_rows(spark, source_dir, "users").select("user_id")
+    users = loaded_table(spark, source_dir, "users").select("user_id")
     s = _sessions(spark, source_dir).select("session_id", "start_time", "user_id")
     return s.join(users, "user_id", "left_anti").select("session_id", "start_time", "user_id")
 
@@ -241,7 +240,7 @@ def orphan_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
 def sessions_before_signup(spark: SparkSession, source_dir: str) -> DataFrame:
     """Loaded sessions starting strictly before their user's recorded creation time."""
     prepare(spark)
-    users = table_rows(spark, source_dir, "users").select("user_id", "created_at")
+    users = loaded_table(spark, source_dir, "users").select("user_id", "created_at")
     s = _sessions(spark, source_dir).select("session_id", "start_time", "user_id")
     j = s.join(users, "user_id").where(F.col("start_time") < F.col("created_at"))
     lead = C.int_div(C.micros("created_at") - C.micros("start_time"), F.lit(1_000_000))
@@ -256,14 +255,14 @@ def _event_winners(spark, source_dir):
 
 def events_by_type_daily(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily event counts per loaded event type, and how many carry a page."""
-    e = table_rows(prepare(spark), source_dir, "event_logs")
+    e = loaded_table(spark, source_dir, "event_logs")
     return (e.groupBy(C.day_of("event_ts").alias("event_date"), "event_type")
             .agg(F.count(F.lit(1)).alias("events"), F.count("page_url").alias("with_page")))
 
 
 def event_volume_anomalies(spark: SparkSession, source_dir: str, z_limit: float = 3.0) -> DataFrame:
     """Days whose event count departs more than ``z_limit`` deviations from the week before."""
-    e = table_rows(prepare(spark), source_dir, "event_logs")
+    e = loaded_table(spark, source_dir, "event_logs")
     daily = e.groupBy(C.day_of("event_ts").alias("d")).agg(F.count(F.lit(1)).alias("n"))
     bounds = daily.agg(F.min("d").alias("lo"), F.max("d").alias("hi"))
     days = bounds.select(F.explode(F.sequence("lo", "hi")).alias("event_date"))
@@ -333,9 +332,9 @@ def hot_account_share(spark: SparkSession, source_dir: str, k: int = 10) -> Data
     """
     prepare(spark)
     sources = {
-        "sessions": table_rows(spark, source_dir, "user_sessions").select("user_id"),
+        "sessions": loaded_table(spark, source_dir, "user_sessions").select("user_id"),
         "events": _event_winners(spark, source_dir).select(F.col("details.user_id").alias("user_id")),
-        "tickets": table_rows(spark, source_dir, "support_tickets").select("user_id"),
+        "tickets": loaded_table(spark, source_dir, "support_tickets").select("user_id"),
     }
     per_user = None
     for name, df in sources.items():

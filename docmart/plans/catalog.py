@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docmart.functions import columns as C
-from docmart.plans.loads import table_rows, winners_of
+from docmart.plans.loads import loaded_table, table_rows, winners_of
 from docmart.session import prepare
 
 DEFAULT_EMAILS = ("user_007@example.com", "USER_001@EXAMPLE.COM")
@@ -23,7 +23,7 @@ def user_by_email(spark: SparkSession, source_dir: str, emails=DEFAULT_EMAILS) -
     The requested list is a parameter of a handful of addresses, so it is broadcast.
     """
     prepare(spark)
-    users = table_rows(spark, source_dir, "users")
+    users = loaded_table(spark, source_dir, "users")
     req = spark.createDataFrame([(e,) for e in emails], "requested_email string")
     req = req.withColumn("_k", _normal_email(F.col("requested_email")))
     j = users.withColumn("_k", _normal_email(F.col("email"))).join(F.broadcast(req), "_k")
@@ -32,7 +32,7 @@ def user_by_email(spark: SparkSession, source_dir: str, emails=DEFAULT_EMAILS) -
 
 def products_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
     """Product count and decimal price range per category as stored; mean rounded once."""
-    p = table_rows(prepare(spark), source_dir, "products")
+    p = loaded_table(spark, source_dir, "products")
     agg = p.groupBy("category").agg(
         F.count(F.lit(1)).alias("products"), F.min("price").alias("min_price"),
         F.max("price").alias("max_price"),
@@ -42,7 +42,7 @@ def products_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _products(spark, source_dir):
-    return table_rows(spark, source_dir, "products").select("product_id", "category", "price")
+    return loaded_table(spark, source_dir, "products").select("product_id", "category", "price")
 
 
 def purchase_revenue_daily(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -157,6 +157,35 @@ def fresh_warehouse(spark: SparkSession, name: str = "warehouse") -> Warehouse:
     return wh
 
 
+_PUBLISHED: dict[tuple, str] = {}
+
+
+def loaded_table(spark: SparkSession, source_dir: str, collection: str, loaded_at=None) -> DataFrame:
+    """The table a load of ``collection`` publishes, loaded once per application and source state.
+
+    Analytics defined over a loaded table read it from the warehouse, where it is deduplicated,
+    narrow and month-partitioned, instead of deduplicating the raw documents again.  The load
+    is repeated when the collection's files change.  A collection whose winners break a table
+    constraint has no table, and the load's ``ConstraintViolation`` is raised.
+    """
+    from docmart.sources.collections import collection_path
+    from docmart.sources.filesystem import FileSystem
+    prepare(spark)
+    spec = ROWS[collection][0]
+    at = loaded_at or DEFAULT_LOADED_AT
+    fs = FileSystem(spark)
+    key = (spark.sparkContext.applicationId, source_dir.rstrip("/"), collection,
+           fs.fingerprint(collection_path(source_dir, collection)), str(at))
+    root = _PUBLISHED.get(key)
+    if root is not None and fs.exists(f"{root}/{spec.layer}/{spec.name}"):
+        wh = Warehouse(spark, root)
+    else:
+        wh = fresh_warehouse(spark, f"loaded-{collection}")
+        load_collection(wh, source_dir, collection, at)
+        _PUBLISHED[key] = wh.root
+    return wh.read(spec)
+
+
 def _load_query(spark: SparkSession, source_dir: str, collection: str, loaded_at=None) -> DataFrame:
     wh = fresh_warehouse(spark)
     load_collection(wh, source_dir, collection, loaded_at)

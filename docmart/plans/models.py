@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docmart.functions import columns as C
-from docmart.plans.loads import table_rows, winners_of
+from docmart.plans.loads import loaded_table, winners_of
 from docmart.session import prepare
 
 SEED = 7
@@ -54,8 +54,8 @@ FEATURES = ["sessions", "active_days", "avg_duration", "avg_pages", "avg_actions
 def user_behaviour_clusters(spark: SparkSession, source_dir: str, k: int = 5) -> DataFrame:
     """Segment registered users with k-means on standardised behaviour features."""
     prepare(spark)
-    f = user_features(table_rows(spark, source_dir, "users"), table_rows(spark, source_dir, "user_sessions"),
-                      table_rows(spark, source_dir, "support_tickets"))
+    f = user_features(loaded_table(spark, source_dir, "users"), loaded_table(spark, source_dir, "user_sessions"),
+                      loaded_table(spark, source_dir, "support_tickets"))
     f = f.select("user_id", *[F.col(c).cast("double").alias(c) for c in FEATURES])
     pipe = Pipeline(stages=[
         VectorAssembler(inputCols=FEATURES, outputCol="raw"),
@@ -81,7 +81,7 @@ def predict_resolution_hours(spark: SparkSession, source_dir: str, min_group: in
     is three partial aggregates; scoring is a join with their small results.
     """
     prepare(spark)
-    t = table_rows(spark, source_dir, "support_tickets").select(
+    t = loaded_table(spark, source_dir, "support_tickets").select(
         "ticket_id", "created_at", "status", "issue_type",
         F.col("resolution_hours").cast("double").alias("label"))
     train, test = t.where(~held_out("created_at")), t.where(held_out("created_at"))
@@ -190,7 +190,7 @@ def predict_user_churn(spark: SparkSession, source_dir: str) -> DataFrame:
     ones.
     """
     prepare(spark)
-    f = churn_frame(table_rows(spark, source_dir, "users"), table_rows(spark, source_dir, "user_sessions"))
+    f = churn_frame(loaded_table(spark, source_dir, "users"), loaded_table(spark, source_dir, "user_sessions"))
     f = (f.withColumn("log_sessions", F.log1p("sessions")).withColumn("log_recent", F.log1p("recent_sessions"))
          .withColumn("label", F.col("churned").cast("double")))
     test_mask = F.substring("user_id", -1, 1).isin("0", "5")

@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from docmart.operators.dedup import dedup_first
 from docmart.plans.loads import (
     DEFAULT_LOADED_AT, SECOND_LOADED_AT, event_rows, fresh_warehouse, load_collection,
-    session_rows, table_rows, winners_of,
+    loaded_table, session_rows, winners_of,
 )
 from docmart.plans.marts import support_efficiency_daily, user_activity_daily
 from docmart.session import prepare, scratch_dir
@@ -131,8 +131,8 @@ def export_marts_to_folder(spark: SparkSession, source_dir: str, folder: str | N
     prepare(spark)
     folder = folder or scratch_dir(spark, "export")
     marts = {
-        "user_activity_daily": (user_activity_daily(table_rows(spark, source_dir, "user_sessions")), "activity_date"),
-        "support_efficiency_daily": (support_efficiency_daily(table_rows(spark, source_dir, "support_tickets")),
+        "user_activity_daily": (user_activity_daily(loaded_table(spark, source_dir, "user_sessions")), "activity_date"),
+        "support_efficiency_daily": (support_efficiency_daily(loaded_table(spark, source_dir, "support_tickets")),
                                      "report_date"),
     }
     return export_marts(marts, folder)
@@ -252,8 +252,8 @@ def inject_duplicate_documents(spark: SparkSession, source_dir: str, n: int = 1)
 def mart_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Check that marts built from the facts add up to those facts."""
     prepare(spark)
-    s = table_rows(spark, source_dir, "user_sessions")
-    t = table_rows(spark, source_dir, "support_tickets")
+    s = loaded_table(spark, source_dir, "user_sessions")
+    t = loaded_table(spark, source_dir, "support_tickets")
     m1, m2 = user_activity_daily(s), support_efficiency_daily(t)
     f1 = s.agg(F.count(F.lit(1)).alias("sessions"), F.sum("session_duration_sec").alias("duration"),
                F.sum("pages_visited_count").alias("pages"), F.sum("actions_count").alias("actions"))

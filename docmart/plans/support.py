@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 
 from docmart.functions import columns as C
 from docmart.operators.upsert import upsert
-from docmart.plans.loads import SECOND_LOADED_AT, table_rows, winners_of
+from docmart.plans.loads import SECOND_LOADED_AT, loaded_table, table_rows, winners_of
 from docmart.session import prepare
 from docmart.sources.schemas import TICKETS_TABLE
 
 
 def _tickets(spark, source_dir):
-    return table_rows(prepare(spark), source_dir, "support_tickets")
+    return loaded_table(spark, source_dir, "support_tickets")
 
 
 def tickets_by_status(spark: SparkSession, source_dir: str, status: str = "open") -> DataFrame:
@@ -86,7 +86,7 @@ def support_contact_rate(spark: SparkSession, source_dir: str) -> DataFrame:
     def week(c: str):
         return F.to_date(F.date_trunc("week", c))
 
-    a = (table_rows(spark, source_dir, "user_sessions")
+    a = (loaded_table(spark, source_dir, "user_sessions")
          .select(week("start_time").alias("week_start"), "user_id").distinct()
          .withColumn("a", F.lit(1)))
     t = (_tickets(spark, source_dir)

@@ -90,3 +90,15 @@ class FileSystem:
     def set_mtime(self, path: str, millis: int) -> None:
         fs, p = self._resolve(path)
         fs.setTimes(p, millis, -1)
+
+    def fingerprint(self, path: str) -> tuple[int, int, int]:
+        """(files, bytes, latest modification time) of a file or folder, to notice changes."""
+        fs, p = self._resolve(path)
+        if not fs.exists(p):
+            return (0, 0, 0)
+        summary = fs.getContentSummary(p)
+        latest = 0
+        it = fs.listFiles(p, True)
+        while it.hasNext():
+            latest = max(latest, it.next().getModificationTime())
+        return (int(summary.getFileCount()), int(summary.getLength()), int(latest))
