@@ -37,20 +37,18 @@ def duplicate_key_count(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def constraint_violations(df: DataFrame, required: Sequence[str], keys: Sequence[str]) -> DataFrame:
-    """Long form ``(check, violations)``: ``null:<col>`` per required column and ``duplicate_key``."""
-    checks = []
-    if required:
-        nulls = null_counts(df, required)
-        stack = ", ".join(f"'null:{c}', `null:{c}`" for c in required)
-        checks.append(nulls.selectExpr(f"stack({len(required)}, {stack}) as (check, violations)")
-                      .select("check", F.col("violations").cast("long")))
-    dup = duplicate_key_count(df, keys).select(F.lit("duplicate_key").alias("check"),
-                                                F.col("duplicate_key").alias("violations"))
-    checks.append(dup)
-    out = checks[0]
-    for c in checks[1:]:
-        out = out.unionByName(c)
-    return out
+    """Long form ``(check, violations)``: ``null:<col>`` per required column and ``duplicate_key``.
+
+    One scan and one shuffle: per key, the row count and the NULL counts (partially aggregated
+    before the exchange), then their totals.
+    """
+    nulls = [F.count_if(F.col(c).isNull()).alias(f"n{i}") for i, c in enumerate(required)]
+    per_key = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"), *nulls)
+    totals = per_key.agg(
+        *[F.coalesce(F.sum(f"n{i}"), F.lit(0)).cast("long").alias(f"n{i}") for i in range(len(required))],
+        F.coalesce(F.sum(F.col("_rows") - 1), F.lit(0)).cast("long").alias("dup"))
+    pairs = [f"'null:{c}', n{i}" for i, c in enumerate(required)] + ["'duplicate_key', dup"]
+    return totals.selectExpr(f"stack({len(pairs)}, {', '.join(pairs)}) as (check, violations)")
 
 
 def assert_constraints(df: DataFrame, table: str, required: Sequence[str], keys: Sequence[str]) -> None:
