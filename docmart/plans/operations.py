@@ -338,3 +338,18 @@ e AS (SELECT e.*, i.inc FROM event_logs e JOIN i USING (_ord)),
 k AS (SELECT *, row_number() OVER (PARTITION BY event_id, "timestamp" ORDER BY inc DESC, _ord) AS rn FROM e)
 SELECT event_id, "timestamp" AS event_ts, coalesce(event_type, 'unknown') AS event_type, details.page AS page_url,
   CAST(inc AS INTEGER) AS last_increment FROM k WHERE rn = 1"""
+
+INIT_WAREHOUSE_CATALOG_SQL = """
+SELECT * FROM (VALUES
+  ('dds', 'users', 'user_id,name,email,created_at', 'user_id', NULL),
+  ('dds', 'products', 'product_id,name,category,price,created_at', 'product_id', NULL),
+  ('dds', 'user_sessions', 'session_id,user_id,start_time,end_time,session_duration_sec,pages_visited_count,'
+   || 'actions_count,device_type,pages_visited,actions,source_loaded_at', 'session_id,start_time', 'part_month'),
+  ('dds', 'event_logs', 'event_id,event_ts,event_type,page_url,source_loaded_at', 'event_id,event_ts', 'part_month'),
+  ('dds', 'support_tickets', 'ticket_id,user_id,status,issue_type,messages_count,created_at,updated_at,'
+   || 'resolution_hours,source_loaded_at', 'ticket_id,created_at', 'part_month'),
+  ('mart', 'user_activity_daily', 'activity_date,user_id,sessions_cnt,total_session_duration_sec,'
+   || 'avg_session_duration_sec,pages_visited_total,actions_total', 'activity_date,user_id', NULL),
+  ('mart', 'support_efficiency_daily', 'report_date,issue_type,status,tickets_cnt,avg_resolution_hours,'
+   || 'open_tickets_cnt', 'report_date,issue_type,status', NULL)
+) AS t(layer, table_name, columns, key_columns, partition_column)"""

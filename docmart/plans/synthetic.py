@@ -246,3 +246,10 @@ def seed_sources_if_empty(spark: SparkSession, source_dir: str, users_cnt: int =
         out = out.unionByName(p)
     return out
 
+
+
+# ------------------------------------------------------------------ reference SQL (DuckDB)
+# On collections whose sessions are not empty nothing is written: the counts are the current ones.
+SEED_SOURCES_IF_EMPTY_SQL = " UNION ALL ".join(
+    f"SELECT '{n}' AS collection, count(*) AS row_count FROM {n}"
+    for n in ("users", "products", "user_sessions", "event_logs", "support_tickets"))

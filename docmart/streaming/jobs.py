@@ -371,3 +371,20 @@ def stream_user_activity_mart(spark: SparkSession, source_dir: str, chunks: int
 
     _two_phase(replay, [run])
     return wh.read(USER_ACTIVITY_TABLE)
+
+
+# ------------------------------------------------------------------ reference SQL (DuckDB)
+# Once the whole stream is processed, each streaming job equals a batch result.
+def _batch_sql(name: str) -> str:
+    from docmart.plans import activity, loads, marts
+    return {"winners": loads.winners_sql("event_logs"), "visits": activity.SESSIONIZE_EVENT_LOGS_SQL,
+            "activity": marts.USER_ACTIVITY_DAILY_SQL}[name]
+
+
+STREAM_DEDUP_EVENTS_SQL = _batch_sql("winners")
+STREAM_EVENT_COUNTS_WINDOWED_SQL = (
+    "SELECT time_bucket(INTERVAL 10 MINUTE, \"timestamp\") AS window_start, "
+    "coalesce(event_type, 'unknown') AS event_type, count(*) AS events FROM ("
+    + _batch_sql("winners") + ") GROUP BY 1, 2")
+STREAM_SESSIONIZE_EVENTS_SQL = _batch_sql("visits")
+STREAM_USER_ACTIVITY_MART_SQL = _batch_sql("activity")

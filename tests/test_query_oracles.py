@@ -3,7 +3,7 @@
 import pytest
 
 from compare import assert_same
-from docmart.plans import activity, catalog, operations, pipeline, quality, support
+from docmart.plans import activity, catalog, operations, pipeline, quality, support, synthetic
 
 CASES = [
     (quality.check_table_constraints, quality.CHECK_TABLE_CONSTRAINTS_SQL),
@@ -56,6 +56,10 @@ CASES = [
     (operations.inject_duplicate_documents, operations.INJECT_DUPLICATE_DOCUMENTS_SQL),
     (operations.incremental_event_load, operations.INCREMENTAL_EVENT_LOAD_SQL),
     (pipeline.run_daily_refresh, operations.RUN_DAILY_REFRESH_SQL),
+    (pipeline.rerun_daily_refresh, pipeline.RERUN_DAILY_REFRESH_SQL),
+    (pipeline.resume_interrupted_load, pipeline.RESUME_INTERRUPTED_LOAD_SQL),
+    (operations.init_warehouse_catalog, operations.INIT_WAREHOUSE_CATALOG_SQL),
+    (synthetic.seed_sources_if_empty, synthetic.SEED_SOURCES_IF_EMPTY_SQL),
 ]
 
 

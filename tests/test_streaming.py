@@ -3,29 +3,26 @@
 import pandas as pd
 
 from compare import assert_same, duckdb_rows
-from docmart.plans import activity, loads, marts
+from docmart.plans import loads
 from docmart.plans.operations import increment_bounds
 from docmart.sources.collections import append_documents, scan_collection
 from docmart.streaming import jobs
 
 
 def test_stream_dedup_emits_exactly_the_winners(spark, sf001):
-    assert_same(jobs.stream_dedup_events(spark, sf001), sf001, loads.winners_sql("event_logs"))
+    assert_same(jobs.stream_dedup_events(spark, sf001), sf001, jobs.STREAM_DEDUP_EVENTS_SQL)
 
 
 def test_stream_windowed_counts_equal_batch_counts(spark, sf001):
-    sql = ("SELECT time_bucket(INTERVAL 10 MINUTE, \"timestamp\") AS window_start, "
-           "coalesce(event_type, 'unknown') AS event_type, count(*) AS events FROM ("
-           + loads.winners_sql("event_logs") + ") GROUP BY 1, 2")
-    assert_same(jobs.stream_event_counts_windowed(spark, sf001), sf001, sql)
+    assert_same(jobs.stream_event_counts_windowed(spark, sf001), sf001, jobs.STREAM_EVENT_COUNTS_WINDOWED_SQL)
 
 
 def test_stream_visits_equal_batch_visits(spark, sf001):
-    assert_same(jobs.stream_sessionize_events(spark, sf001), sf001, activity.SESSIONIZE_EVENT_LOGS_SQL)
+    assert_same(jobs.stream_sessionize_events(spark, sf001), sf001, jobs.STREAM_SESSIONIZE_EVENTS_SQL)
 
 
 def test_stream_activity_mart_equals_the_batch_mart(spark, sf001):
-    assert_same(jobs.stream_user_activity_mart(spark, sf001), sf001, marts.USER_ACTIVITY_DAILY_SQL)
+    assert_same(jobs.stream_user_activity_mart(spark, sf001), sf001, jobs.STREAM_USER_ACTIVITY_MART_SQL)
 
 
 def test_stream_ticket_upserts_equal_applying_each_range_in_order(spark, sf001):
