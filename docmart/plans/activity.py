@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from docmart.functions import columns as C
+from docmart.operators.heavy_hitters import heavy_hitters
 from docmart.operators.timeline import prefix_max, sessionize
 from docmart.plans.loads import loaded_table, winners_of
 from docmart.session import prepare
@@ -155,14 +156,13 @@ def approx_session_duration_quantiles(spark: SparkSession, source_dir: str,
 def approx_top_pages(spark: SparkSession, source_dir: str, support: float = 0.01) -> DataFrame:
     """Pages taking at least ``support`` of all page visits, with their visit counts.
 
-    Counting is a partial-then-final aggregate, so the counts are exact and cost one shuffle of
-    the distinct pages per map task; only the total reaches the driver.
+    Mergeable Misra-Gries summaries pick at most 1,000 candidate pages without shuffling the long
+    tail of distinct pages; the candidates are then counted exactly, so every reported count is
+    the true one and no page at or above the support is missed.
     """
     w = _session_winners(spark, source_dir)
     visits = w.select(F.explode("pages_visited").alias("page"))
-    counts = visits.groupBy("page").agg(F.count(F.lit(1)).alias("visits_estimate"))
-    total = visits.agg(F.count(F.lit(1))).first()[0] or 0
-    return counts.where(F.col("visits_estimate") >= F.lit(support * total))
+    return heavy_hitters(visits, "page", support, k=1000).select("page", F.col("count").alias("visits_estimate"))
 
 
 # ---------------------------------------------------------------- active users
