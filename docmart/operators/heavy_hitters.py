@@ -5,7 +5,7 @@ value counts of each Arrow batch), so a partition ships at most ``k`` rows howev
 of distinct values is.  Summaries merge by adding counters and keeping the ``k`` largest; every
 value with more than ``n / (k + 1)`` occurrences is guaranteed to survive (Agarwal et al.,
 "Mergeable Summaries", 2012).  The surviving candidates, at most ``k``, are then counted exactly
-in a second pass that filters the values with a broadcast of the candidate list.
+in a second pass that filters on the candidate list.
 """
 
 from __future__ import annotations
@@ -20,36 +20,40 @@ from pyspark.sql import functions as F
 def _summarise(k: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counters = pd.Series(dtype="int64")
+        seen = 0
         for batch in batches:
             counts = batch["value"].value_counts()
+            seen += int(counts.sum())
             counters = counters.add(counts, fill_value=0)
             if len(counters) > k:
                 cut = counters.nlargest(k + 1).iloc[-1]
                 counters = counters - cut
                 counters = counters[counters > 0]
-        yield pd.DataFrame({"value": counters.index.astype(object), "counter": counters.astype("int64").values})
+        yield pd.DataFrame({"value": list(counters.index.astype(object)) + [None],
+                            "counter": list(counters.astype("int64").values) + [seen]})
     return run
 
 
-def heavy_hitter_candidates(values: DataFrame, column: str, k: int = 1000) -> DataFrame:
-    """At most ``k`` values that include every value occurring more than ``n / (k + 1)`` times."""
+def heavy_hitter_candidates(values: DataFrame, column: str, k: int = 1000) -> tuple[list, int]:
+    """(candidates, n): at most ``k`` values including every value seen more than ``n / (k + 1)``
+    times, and the number ``n`` of non-null values, from one pass over the data."""
     data = values.select(F.col(column).alias("value")).where(F.col("value").isNotNull())
     summaries = data.mapInPandas(_summarise(k), "value string, counter long")
     merged = summaries.groupBy("value").agg(F.sum("counter").alias("counter"))
-    return merged.orderBy(F.col("counter").desc(), F.col("value")).limit(k).select(F.col("value").alias(column))
+    rows = merged.orderBy(F.col("value").isNotNull(), F.col("counter").desc(), F.col("value")).limit(k + 1).collect()
+    total = next((r["counter"] for r in rows if r["value"] is None), 0) or 0
+    return [r["value"] for r in rows if r["value"] is not None][:k], int(total)
 
 
 def heavy_hitters(values: DataFrame, column: str, support: float, k: int = 1000) -> DataFrame:
     """Exact counts of every value taking at least ``support`` of all non-null values.
 
     ``k`` must exceed ``1 / support`` for the candidates to cover every heavy hitter.  Only the
-    total count reaches the driver; the candidate list, at most ``k`` values, is broadcast.
+    total and at most ``k`` candidate values reach the driver; the recount filters on them.
     """
     if k + 1 <= 1.0 / support:
         raise ValueError("k must exceed 1 / support")
-    data = values.select(column).where(F.col(column).isNotNull())
-    total = data.count()
-    candidates = heavy_hitter_candidates(data, column, k)
-    counted = (data.join(F.broadcast(candidates), column, "left_semi")
+    candidates, total = heavy_hitter_candidates(values, column, k)
+    counted = (values.select(column).where(F.col(column).isin(candidates))
                .groupBy(column).agg(F.count(F.lit(1)).alias("count")))
     return counted.where(F.col("count") >= F.lit(support * total))

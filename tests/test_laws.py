@@ -143,7 +143,8 @@ def test_misra_gries_candidates_cover_every_frequent_value(spark):
     # Made-up values for this test: a few frequent ones in a long tail of unique ones.
     rows = [("hot",)] * 300 + [("warm",)] * 120 + [(f"tail{i}",) for i in range(3000)] + [(None,)] * 5
     df = spark.createDataFrame(rows, "v string").repartition(7)
-    got = {r.v for r in heavy_hitter_candidates(df, "v", k=20).collect()}
-    n = 3420
+    candidates, n = heavy_hitter_candidates(df, "v", k=20)
+    got = set(candidates)
+    assert n == 3420
     assert {"hot", "warm"} <= got and len(got) <= 20
     assert all(v in got for v, c in (("hot", 300), ("warm", 120)) if c > n / 21)
