@@ -23,19 +23,6 @@ class ConstraintViolation(Exception):
         super().__init__(f"{table}: {bad}")
 
 
-def null_counts(df: DataFrame, required: Sequence[str]) -> DataFrame:
-    """One row: for each required column, how many rows hold NULL there."""
-    if not required:
-        return df.agg(F.count(F.lit(1)).alias("_rows")).select()
-    return df.agg(*[F.count_if(F.col(c).isNull()).alias(f"null:{c}") for c in required])
-
-
-def duplicate_key_count(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row: rows minus distinct keys (partial aggregation before the shuffle)."""
-    per_key = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    return per_key.agg(F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).cast("long").alias("duplicate_key"))
-
-
 def constraint_violations(df: DataFrame, required: Sequence[str], keys: Sequence[str]) -> DataFrame:
     """Long form ``(check, violations)``: ``null:<col>`` per required column and ``duplicate_key``.
 
@@ -51,13 +38,6 @@ def constraint_violations(df: DataFrame, required: Sequence[str], keys: Sequence
     return totals.selectExpr(f"stack({len(pairs)}, {', '.join(pairs)}) as (check, violations)")
 
 
-def assert_constraints(df: DataFrame, table: str, required: Sequence[str], keys: Sequence[str]) -> None:
-    """Raise ``ConstraintViolation`` when any required column is NULL or any key repeats."""
-    counts = {r["check"]: int(r["violations"]) for r in constraint_violations(df, required, keys).collect()}
-    if any(counts.values()):
-        raise ConstraintViolation(table, counts)
-
-
 def out_of_range(df: DataFrame, ts_col: str, lo: str, hi: str) -> DataFrame:
     """Rows whose partition time lies outside ``[lo, hi)`` (UTC), with the side they fall on."""
     ts = F.col(ts_col)

@@ -12,7 +12,7 @@ from docmart.operators.timeline import prefix_max
 from docmart.operators.validate import constraint_violations, out_of_range
 from docmart.plans.loads import winners_of
 from docmart.session import prepare
-from docmart.sources.collections import scan_collection
+from docmart.sources.collections import count_documents, scan_collection
 from docmart.sources.schemas import COLLECTIONS, ORDER_COL
 
 # Required (non-key) fields of each collection's winners.
@@ -104,7 +104,7 @@ def duplicate_document_report(spark: SparkSession, source_dir: str) -> DataFrame
 def count_source_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stored documents of every source collection, repeats included."""
     prepare(spark)
-    parts = [scan_collection(spark, source_dir, name).agg(F.count(F.lit(1)).alias("documents"))
+    parts = [count_documents(scan_collection(spark, source_dir, name))
              .select(F.lit(name).alias("collection"), "documents") for name in COLLECTIONS]
     return _union(parts).withColumn("is_empty", F.col("documents") == 0)
 

@@ -94,10 +94,6 @@ class Warehouse:
         df = self.spark.read.schema(spec.schema).option("basePath", d).parquet(*paths)
         return df.select(*spec.columns)
 
-    def live_months(self, spec: TableSpec) -> list[str]:
-        prefix = f"{PARTITION_COL}="
-        return [n[len(prefix):] for n in self.fs.list_dirs(self.table_dir(spec)) if n.startswith(prefix)]
-
     # ----------------------------------------------------------------- writes
     def _write(self, df: DataFrame, spec: TableSpec, path: str) -> None:
         writer = df.select(*spec.columns).write.mode("errorifexists")
