@@ -291,7 +291,7 @@ def ticket_upsert_sink(wh: Warehouse, quarantine_dir: str):
     required = ["user_id", "status", "issue_type", "updated_at"]
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        winners = dedup_first(batch, list(TICKETS_TABLE.key[:1]) + ["created_at"]).persist()
+        winners = dedup_first(batch, ["ticket_id", "created_at"]).persist()
         try:
             bad = F.lit(False)
             for c in required:
