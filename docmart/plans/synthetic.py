@@ -16,7 +16,8 @@ from docmart.session import prepare
 from docmart.sources.collections import collection_path, scan_collection
 from docmart.sources.schemas import COLLECTIONS, ORDER_COL, without_order
 
-# Vocabularies of the generated documents, in the order the shop's generator lists them.
+# Vocabularies the generated documents draw from: devices, event types, issue types, statuses,
+# pages, actions and product categories, each in its customary order.
 DEVICES = ["mobile", "desktop", "tablet"]
 EVENT_TYPES = ["click", "view", "purchase", "login", "logout", "search"]
 ISSUE_TYPES = ["payment", "delivery", "account", "refund", "bug"]
