@@ -26,9 +26,9 @@ DEFAULT_LOADED_AT = dt.datetime(2024, 5, 2, tzinfo=dt.timezone.utc)
 SECOND_LOADED_AT = dt.datetime(2024, 5, 3, tzinfo=dt.timezone.utc)
 
 
-def winners_of(spark: SparkSession, source_dir: str, collection: str) -> DataFrame:
+def winners_of(spark: SparkSession, source_dir: str, collection: str, fmt: str = "parquet") -> DataFrame:
     """Scan a collection with its declared schema and keep the first arrival of every key."""
-    return dedup_first(scan_collection(spark, source_dir, collection), COLLECTIONS[collection][1])
+    return dedup_first(scan_collection(spark, source_dir, collection, fmt), COLLECTIONS[collection][1])
 
 
 # ------------------------------------------------------------------ row derivations
@@ -131,22 +131,26 @@ ROWS = {
 
 
 def table_rows(spark: SparkSession, source_dir: str, collection: str, loaded_at=None,
-               table_collection: str | None = None) -> DataFrame:
+               table_collection: str | None = None, fmt: str = "parquet") -> DataFrame:
     """Rows a load of ``collection`` would publish, computed lazily without storing them.
 
     ``table_collection`` names the table when a later batch (``product_updates``,
     ``ticket_updates``) is loaded into its base collection's table.
     """
     spec, per_document, checked = ROWS[table_collection or collection]
-    docs = per_document(scan_collection(spark, source_dir, collection))
+    docs = per_document(scan_collection(spark, source_dir, collection, fmt))
     return checked(dedup_first(docs, COLLECTIONS[collection][1]), loaded_at)
 
 
 def load_collection(wh: Warehouse, source_dir: str, collection: str, loaded_at=None,
-                    table_collection: str | None = None) -> dict:
-    """Load one collection (or a later batch of it) into its warehouse table by upsert."""
+                    table_collection: str | None = None, fmt: str = "parquet") -> dict:
+    """Load one collection (or a later batch of it) into its warehouse table by upsert.
+
+    ``fmt`` is the collections' file format: Parquet, or JSON lines as document stores export
+    them (read with the declared schema, failing on malformed records).
+    """
     spec = ROWS[table_collection or collection][0]
-    rows = table_rows(wh.spark, source_dir, collection, loaded_at, table_collection)
+    rows = table_rows(wh.spark, source_dir, collection, loaded_at, table_collection, fmt)
     return wh.load(spec, rows)
 
 

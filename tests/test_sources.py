@@ -36,3 +36,20 @@ def test_results_do_not_depend_on_shuffle_partitions(spark, sf001, query):
     spark.conf.set("spark.sql.shuffle.partitions", "8")
     spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert results[0] == results[1]
+
+
+def test_the_daily_job_loads_json_lines_exports_like_parquet(spark, sf001, tmp_path):
+    from docmart.plans import pipeline
+    from docmart.sources.warehouse import Warehouse
+    from docmart.sources.schemas import TABLES
+    folder = str(tmp_path / "json")
+    for name in ("users", "products", "user_sessions", "event_logs", "support_tickets"):
+        scan_collection(spark, sf001, name).write.json(f"{folder}/{name}.json")
+    from_json = Warehouse(spark, str(tmp_path / "wh-json"))
+    from_parquet = Warehouse(spark, str(tmp_path / "wh-parquet"))
+    assert set(pipeline.run_pipeline(from_json, folder, fmt="json").values()) <= {"loaded", "built"}
+    pipeline.run_pipeline(from_parquet, sf001)
+    for name in TABLES:
+        a = sorted(map(tuple, from_json.read(name).collect()), key=repr)
+        b = sorted(map(tuple, from_parquet.read(name).collect()), key=repr)
+        assert a == b, name
