@@ -93,6 +93,15 @@ def run_available(query_builder, checkpoint: str):
     return q
 
 
+def run_continuously(query_builder, checkpoint: str, every: str = "1 minute"):
+    """Start a streaming query on a processing-time trigger; returns the running query.
+
+    The same builders the replayed jobs use work on a folder that receives new files, e.g.
+    ``spark.readStream.schema(EVENT_LOGS).parquet(incoming).writeStream.foreachBatch(first)``.
+    """
+    return query_builder.option("checkpointLocation", checkpoint).trigger(processingTime=every).start()
+
+
 # ---------------------------------------------------------------- windowed counts
 COUNTS_TABLE = TableSpec(
     "mart", "event_counts_10min",
