@@ -76,3 +76,22 @@ def test_a_batch_replayed_after_a_crash_adds_nothing_twice(spark, sf001, tmp_pat
     assert crashed == [1]
     jobs.run_available(replay.read_stream(EVENT_LOGS).writeStream.foreachBatch(first), f"{root}/checkpoint")
     assert_same(first.accepted(EVENT_LOGS), sf001, loads.winners_sql("event_logs"))
+
+
+def test_a_continuous_query_accepts_arriving_files(spark, sf001, tmp_path):
+    from docmart.sources.schemas import EVENT_LOGS
+    from docmart.streaming.replay import Replay
+
+    root = str(tmp_path)
+    replay = Replay(spark, scan_collection(spark, sf001, "event_logs"), f"{root}/incoming", 3)
+    first = jobs.FirstArrivals(spark, f"{root}/state", ["event_id", "timestamp"], "timestamp")
+    replay.write_next(1)
+    query = jobs.run_continuously(replay.read_stream(EVENT_LOGS).writeStream.foreachBatch(first),
+                                  f"{root}/checkpoint", every="1 second")
+    try:
+        query.processAllAvailable()
+        replay.write_all()
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_same(first.accepted(EVENT_LOGS), sf001, loads.winners_sql("event_logs"))
