@@ -109,7 +109,7 @@ def without_repeated_lines(docs: DataFrame, min_words: int = 50) -> DataFrame:
     as they are, null ones included.
     """
     keyed = docs.withColumn("text_key", text_key())
-    found = saved(repeated_lines(docs, min_words), "repeated_lines")
+    found = saved(repeated_lines(docs, min_words), "repeated_lines").hint("merge")  # it grows with the corpus
     rest = F.array_join(F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains("repeated", i.cast("long"))), "\n")
     text = F.when(F.col("repeated").isNull(), F.col("text")).otherwise(rest)
     return (keyed.join(found, same_document(keyed, found), "left")
