@@ -7,11 +7,12 @@ aggregation before every shuffle, and no per-user window over a whole history.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from docmart.functions import columns as C
-from docmart.operators.heavy_hitters import heavy_hitters
 from docmart.operators.timeline import prefix_max, sessionize
 from docmart.plans.loads import loaded_table, winners_of
 from docmart.session import prepare
@@ -156,13 +157,15 @@ def approx_session_duration_quantiles(spark: SparkSession, source_dir: str,
 def approx_top_pages(spark: SparkSession, source_dir: str, support: float = 0.01) -> DataFrame:
     """Pages taking at least ``support`` of all page visits, with their visit counts.
 
-    Mergeable Misra-Gries summaries pick at most 1,000 candidate pages without shuffling the long
-    tail of distinct pages; the candidates are then counted exactly, so every reported count is
-    the true one and no page at or above the support is missed.
+    One pass keeps a frequency sketch of bounded size for each partition and merges them, so the
+    long tail of distinct pages is never shuffled.
     """
     w = _session_winners(spark, source_dir)
-    visits = w.select(F.explode("pages_visited").alias("page"))
-    return heavy_hitters(visits, "page", support, k=1000).select("page", F.col("count").alias("visits_estimate"))
+    visits = w.select(F.explode("pages_visited").alias("page")).where("page is not null")
+    most = math.ceil(1.2 / support)
+    top = visits.agg(F.count("*").alias("n"), F.expr(f"approx_top_k(page, {most}, {max(10_000, 10 * most)})").alias("top"))
+    return (top.select("n", F.inline("top").alias("page", "visits_estimate"))
+            .where(F.col("visits_estimate") >= F.col("n") * support).drop("n"))
 
 
 # ---------------------------------------------------------------- active users

@@ -20,13 +20,13 @@ def _normal_email(c):
 def user_by_email(spark: SparkSession, source_dir: str, emails=DEFAULT_EMAILS) -> DataFrame:
     """Loaded users whose email equals a requested address, ignoring case and outer spaces.
 
-    The requested list is a parameter of a handful of addresses, so it is broadcast.
+    The planner knows the size of the requested list and broadcasts it only while it is small.
     """
     prepare(spark)
     users = loaded_table(spark, source_dir, "users")
     req = spark.createDataFrame([(e,) for e in emails], "requested_email string")
     req = req.withColumn("_k", _normal_email(F.col("requested_email")))
-    j = users.withColumn("_k", _normal_email(F.col("email"))).join(F.broadcast(req), "_k")
+    j = users.withColumn("_k", _normal_email(F.col("email"))).join(req, "_k")
     return j.select("requested_email", "user_id", "name", "email", "created_at")
 
 
@@ -89,8 +89,8 @@ def product_price_changes(spark: SparkSession, source_dir: str) -> DataFrame:
                  ((F.col("price") - F.col("old_price")) / F.col("old_price") * 100).cast("double"))
     known = F.col("_known").isNotNull()
     return j.select("product_id", "old_price", F.col("price").alias("new_price"), pct.alias("change_pct"),
-                    F.when(known, F.col("name") != F.col("old_name")).alias("name_changed"),
-                    F.when(known, F.col("category") != F.col("old_category")).alias("category_changed"),
+                    F.when(known, ~F.col("name").eqNullSafe(F.col("old_name"))).alias("name_changed"),
+                    F.when(known, ~F.col("category").eqNullSafe(F.col("old_category"))).alias("category_changed"),
                     (~known).alias("is_new"))
 
 
@@ -136,7 +136,7 @@ n AS (SELECT product_id, name, category, CAST(CAST(price AS VARCHAR) AS DECIMAL(
 SELECT n.product_id, o.price AS old_price, n.price AS new_price,
   CASE WHEN o.price IS NOT NULL AND o.price <> 0 THEN CAST((n.price - o.price) AS DOUBLE) / CAST(o.price AS DOUBLE) * 100 END
     AS change_pct,
-  CASE WHEN o.product_id IS NOT NULL THEN n.name <> o.name END AS name_changed,
-  CASE WHEN o.product_id IS NOT NULL THEN n.category <> o.category END AS category_changed,
+  CASE WHEN o.product_id IS NOT NULL THEN n.name IS DISTINCT FROM o.name END AS name_changed,
+  CASE WHEN o.product_id IS NOT NULL THEN n.category IS DISTINCT FROM o.category END AS category_changed,
   o.product_id IS NULL AS is_new
 FROM n LEFT JOIN o ON o.product_id = n.product_id"""

@@ -58,8 +58,8 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
         ranks.unpersist()
         ranks, dangling_mass = new, stats["dm"] or 0.0
         if stats["diff"] < tol:
-            break
-    return ranks.select("page", "score")
+            return ranks.select("page", "score")
+    raise RuntimeError(f"PageRank still changed by {stats['diff']:.3g} after {max_iter} iterations")
 
 
 def page_rank(spark: SparkSession, source_dir: str) -> DataFrame:

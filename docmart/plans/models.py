@@ -72,26 +72,20 @@ def median_by(train: DataFrame, keys: list[str], label: str, accuracy: int = 100
     return train.groupBy(*keys).agg(F.percentile_approx(label, 0.5, accuracy).alias(f"median_{'_'.join(keys)}"))
 
 
-def predict_resolution_hours(spark: SparkSession, source_dir: str, min_group: int = 200) -> DataFrame:
+def predict_resolution_hours(spark: SparkSession, source_dir: str) -> DataFrame:
     """Predict a ticket's resolution hours; train on most days, score the held-out days.
 
-    The model is a conditional median, the estimate that minimises the absolute error the
-    predictions are judged by: per (status, issue type) when that group has at least
-    ``min_group`` training tickets, else per status, else over all training tickets.  Training
-    is three partial aggregates; scoring is a join with their small results.
+    The model is the median of the ticket's status, the estimate that minimises the absolute error
+    the predictions are judged by; a status without training tickets takes the overall median.
+    Training is two partial aggregates; scoring is a join with their small result.
     """
     prepare(spark)
     t = loaded_table(spark, source_dir, "support_tickets").select(
-        "ticket_id", "created_at", "status", "issue_type",
-        F.col("resolution_hours").cast("double").alias("label"))
+        "ticket_id", "created_at", "status", F.col("resolution_hours").cast("double").alias("label"))
     train, test = t.where(~held_out("created_at")), t.where(held_out("created_at"))
-    pair = (train.groupBy("status", "issue_type")
-            .agg(F.count(F.lit(1)).alias("n"), F.percentile_approx("label", 0.5, 100_000).alias("m_pair"))
-            .where(F.col("n") >= min_group).drop("n"))
-    status = median_by(train, ["status"], "label")
     overall = train.agg(F.percentile_approx("label", 0.5, 100_000)).first()[0]
-    scored = test.join(pair, ["status", "issue_type"], "left").join(status, "status", "left")
-    predicted = F.coalesce("m_pair", "median_status", F.lit(overall)).cast("double")
+    scored = test.join(median_by(train, ["status"], "label"), "status", "left")
+    predicted = F.coalesce("median_status", F.lit(overall)).cast("double")
     return scored.select("ticket_id", "created_at", F.col("label").alias("actual"), predicted.alias("predicted"))
 
 

@@ -13,10 +13,10 @@ from pyspark.sql import types as T
 
 from docmart.operators.dedup import dedup_first
 from docmart.plans.loads import (
-    DEFAULT_LOADED_AT, SECOND_LOADED_AT, event_rows, fresh_warehouse, load_collection,
-    loaded_table, session_rows, winners_of,
+    DEFAULT_LOADED_AT, SECOND_LOADED_AT, event_rows, fresh_warehouse, load_collection, loaded_table,
+    session_rows, winners_of,
 )
-from docmart.plans.marts import support_efficiency_daily, user_activity_daily
+from docmart.plans.marts import refresh_mart, support_efficiency_daily, user_activity_daily
 from docmart.session import prepare, scratch_dir
 from docmart.sources.collections import collection_path, scan_collection
 from docmart.sources.schemas import COLLECTIONS, EVENTS_TABLE, ORDER_COL, PARTITION_COL, SESSIONS_TABLE
@@ -90,9 +90,12 @@ def load_sessions_with_quarantine(wh: Warehouse, source_dir: str, loaded_at=None
     tagged.write.mode("errorifexists").parquet(staged_path)
     staged = spark.read.parquet(staged_path)
     q_path = f"{wh.root}/staging/quarantine/user_sessions"
-    (staged.where(F.col("reason").isNotNull())
-     .select("session_id", "start_time", ORDER_COL, "reason")
-     .write.mode("append").parquet(q_path))
+    rejected = staged.where(F.col("reason").isNotNull()).select("session_id", "start_time", ORDER_COL, "reason")
+    if wh.fs.has_files(q_path):  # a repeated load adds only keys that are not there yet
+        known = spark.read.parquet(q_path)
+        same = [rejected[c].eqNullSafe(known[c]) for c in ("session_id", "start_time")]
+        rejected = rejected.join(known, same, "left_anti")
+    rejected.write.mode("append").parquet(q_path)
     ok = staged.where(F.col("reason").isNull()).drop("reason")
     wh.load(SESSIONS_TABLE, session_rows(ok, loaded_at or DEFAULT_LOADED_AT))
     counts = staged.groupBy(F.col("reason").isNull().alias("loaded")).count().collect()
@@ -250,11 +253,13 @@ def inject_duplicate_documents(spark: SparkSession, source_dir: str, n: int = 1)
 
 # ---------------------------------------------------------------- reconciliation
 def mart_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Check that marts built from the facts add up to those facts."""
-    prepare(spark)
-    s = loaded_table(spark, source_dir, "user_sessions")
-    t = loaded_table(spark, source_dir, "support_tickets")
-    m1, m2 = user_activity_daily(s), support_efficiency_daily(t)
+    """Check that the stored marts of a fresh warehouse add up to its facts."""
+    wh = fresh_warehouse(spark)
+    for collection, mart in (("user_sessions", "user_activity_daily"), ("support_tickets", "support_efficiency_daily")):
+        load_collection(wh, source_dir, collection)
+        refresh_mart(wh, mart)
+    s, t = wh.read("user_sessions"), wh.read("support_tickets")
+    m1, m2 = wh.read("user_activity_daily"), wh.read("support_efficiency_daily")
     f1 = s.agg(F.count(F.lit(1)).alias("sessions"), F.sum("session_duration_sec").alias("duration"),
                F.sum("pages_visited_count").alias("pages"), F.sum("actions_count").alias("actions"))
     f2 = t.agg(F.count(F.lit(1)).alias("tickets"), F.count_if(F.col("status") != "closed").alias("open"))

@@ -24,8 +24,8 @@ def prepare(spark: SparkSession) -> SparkSession:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and staged tables.
 
-    Reads ``spark.checkpoint.dir`` from the session.  Only where it is unset, as in
-    single-machine runs, is a fresh local folder created and registered.
+    Reads ``spark.checkpoint.dir`` from the session.  Only where it is unset and
+    Spark runs on this machine alone is a fresh local folder created and registered.
     """
     sc = spark.sparkContext
     root = sc.getConf().get("spark.checkpoint.dir", None)
@@ -33,6 +33,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         current = sc._jsc.sc().getCheckpointDir()
         root = current.get() if current.isDefined() else None
     if not root:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="docmart-")
         sc.setCheckpointDir(root)
     elif not sc._jsc.sc().getCheckpointDir().isDefined():

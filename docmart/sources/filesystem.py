@@ -30,6 +30,8 @@ class FileSystem:
     def rename(self, src: str, dst: str) -> None:
         fs, s = self._resolve(src)
         _, d = self._resolve(dst)
+        if fs.exists(d):  # a rename onto a folder would nest the source inside it
+            raise FileExistsError(f"{dst} exists; {src} was not moved")
         fs.mkdirs(d.getParent())
         if not fs.rename(s, d):
             raise OSError(f"could not rename {src} to {dst}")

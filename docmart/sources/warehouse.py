@@ -64,7 +64,11 @@ class Warehouse:
 
     # ---------------------------------------------------------------- catalog
     def init_catalog(self) -> list[TableSpec]:
-        """Create the layers and the seven tables unless they exist; existing rows are kept."""
+        """Create the layers and the seven tables unless they exist; existing rows are kept.
+
+        Stopped publications are finished first: a folder created before would stand in their way.
+        """
+        self.recover()
         for layer in LAYERS:
             self.fs.mkdirs(f"{self.root}/{layer}")
         for spec in TABLES.values():
@@ -72,7 +76,6 @@ class Warehouse:
             if not self.fs.exists(f"{d}/_schema.json"):
                 self.fs.mkdirs(d)
                 self.fs.write_text(f"{d}/_schema.json", spec.schema.json())
-        self.recover()
         return list(TABLES.values())
 
     def read(self, spec: TableSpec | str) -> DataFrame:
@@ -184,21 +187,23 @@ class Warehouse:
             self.fs.delete(stage)
             raise ConstraintViolation(spec.qualified, counts)
         units = [f"{PARTITION_COL}={m}" for m in months]
-        self._publish(spec, run, source, units, remove_missing=True)
+        self._publish(spec, run, source, units)
         return {"units": list(months)}
 
-    def _publish(self, spec: TableSpec, run: str, source: str, units: list[str],
-                 remove_missing: bool = False) -> None:
+    def _publish(self, spec: TableSpec, run: str, source: str, units: list[str]) -> None:
+        """Swap the units in.  The marker names those with rows, so that a restart can tell a month
+        that was already moved into place from one that is to become empty."""
         stage = self._stage_dir(spec, run)
-        marker = {"source": source, "units": units, "remove_missing": remove_missing}
+        filled = [u for u in units if u == WHOLE or self.fs.exists(f"{source}/{u}")]
+        marker = {"source": source, "units": units, "filled": filled}
         self.fs.write_text(f"{stage}/_PUBLISHING", json.dumps(marker))
         self._step(spec, "marked")
-        self._swap(spec, run, source, units, remove_missing)
+        self._swap(spec, run, source, units, filled)
         self._drop_backups(spec, run)
         self.fs.delete(stage)
 
-    def _swap(self, spec: TableSpec, run: str, source: str, units: list[str],
-              remove_missing: bool = False, step_hook: bool = True) -> None:
+    def _swap(self, spec: TableSpec, run: str, source: str, units: list[str], filled: list[str],
+              step_hook: bool = True) -> None:
         """Move each live folder aside and its staged folder into place, then drop the old ones."""
         table = self.table_dir(spec)
         backup_root = f"{table}/.backup-{run}" if spec.partitioned else f"{table}.backup-{run}"
@@ -207,8 +212,8 @@ class Warehouse:
             staged = source if unit == WHOLE else f"{source}/{unit}"
             backup = backup_root if unit == WHOLE else f"{backup_root}/{unit}"
             has_staged = self.fs.exists(staged)
-            if not has_staged and not remove_missing:
-                continue
+            if not has_staged and unit in filled:
+                continue  # moved into place before the stop
             if self.fs.exists(live) and not self.fs.exists(backup):
                 self.fs.rename(live, backup)
             if step_hook:
@@ -242,6 +247,6 @@ class Warehouse:
                 if not self.fs.exists(f"{stage}/_PUBLISHING") or self.fs.exists(f"{stage}/_PUBLISHED"):
                     continue
                 marker = json.loads(self.fs.read_text(f"{stage}/_PUBLISHING"))
-                self._swap(s, run, marker["source"], marker["units"], marker["remove_missing"], step_hook=False)
+                self._swap(s, run, marker["source"], marker["units"], marker["filled"], step_hook=False)
                 done.append(f"{s.name}/{run}")
         return done

@@ -1,8 +1,8 @@
 """Replay a stored collection as an arriving stream of files, in arrival order.
 
 Backfills and tests drive the streaming jobs from history: the collection is cut into
-consecutive ``_ord`` ranges and each range is written as its own files, stamped with increasing
-modification times, so a file stream source reads the ranges in arrival order.  Writing only some
+consecutive ``_ord`` ranges and each range is written as its own files, which follow each other in
+``_ord`` and have rising modification times, so a file stream source reads them in arrival order.  Writing only some
 ranges, starting the stream, and writing the rest later is how a stream that arrives over time
 (and a restart in between) is exercised.
 """
@@ -39,6 +39,7 @@ class Replay:
         self.folder = folder.rstrip("/")
         self.bounds = arrival_ranges(docs, chunks)
         self.written = 0
+        self.clock = 1_700_000_000_000
 
     def write_next(self, n: int = 1) -> int:
         """Append the next ``n`` ranges; returns how many ranges are written in total."""
@@ -52,10 +53,11 @@ class Replay:
                 self.written += 1
                 continue
             part = f"{self.folder}/range-{self.written:05d}"
-            self.docs.where(_in_range(low, high)).write.mode("errorifexists").parquet(part)
-            stamp = 1_700_000_000_000 + self.written * 60_000
+            in_order = self.docs.where(_in_range(low, high)).repartitionByRange(ORDER_COL)
+            in_order.write.mode("errorifexists").parquet(part)
             for name in fs.list_files(part):
-                fs.set_mtime(f"{part}/{name}", stamp)
+                self.clock += 1_000
+                fs.set_mtime(f"{part}/{name}", self.clock)
             self.written += 1
         return self.written
 

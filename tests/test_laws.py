@@ -136,15 +136,3 @@ def test_late_arrival_report_matches_a_plain_window_over_arrival_order(spark, sf
     assert (m.documents == m.documents_w).all() and (m.late_documents == m.late_documents_w).all()
     assert np.allclose(m.max_delay_hours, m.max_delay_hours_w.astype(float))
     assert (m.p99_delay_hours <= m.max_delay_hours + 1e-12).all()
-
-
-def test_misra_gries_candidates_cover_every_frequent_value(spark):
-    from docmart.operators.heavy_hitters import heavy_hitter_candidates
-    # Made-up values for this test: a few frequent ones in a long tail of unique ones.
-    rows = [("hot",)] * 300 + [("warm",)] * 120 + [(f"tail{i}",) for i in range(3000)] + [(None,)] * 5
-    df = spark.createDataFrame(rows, "v string").repartition(7)
-    candidates, n = heavy_hitter_candidates(df, "v", k=20)
-    got = set(candidates)
-    assert n == 3420
-    assert {"hot", "warm"} <= got and len(got) <= 20
-    assert all(v in got for v, c in (("hot", 300), ("warm", 120)) if c > n / 21)

@@ -187,3 +187,42 @@ def test_an_empty_batch_changes_nothing(run1):
     write(spark, empty, "user_sessions", [])
     loads.load_collection(wh, empty, "user_sessions")
     assert wh.read(SESSIONS_TABLE).count() == 4
+
+
+@pytest.mark.parametrize("step", ["staged", "marked", "swapping:0"])
+def test_a_stop_loses_no_row_of_an_unpartitioned_table(run1, step):
+    spark, src, wh, _, tmp_path = run1
+    loads.load_collection(wh, src, "users")
+    more = str(tmp_path / "more")
+    write(spark, more, "users", [("user_003", "Vera", "v@example.com", T("2024-02-01 00:00:00"), 9)])
+
+    def stop(table, at):
+        if at == step:
+            raise Interrupted(at)
+
+    with pytest.raises(Interrupted):
+        loads.load_collection(Warehouse(spark, wh.root, stop_hook=stop), more, "users")
+    resumed = Warehouse(spark, wh.root)
+    resumed.init_catalog()
+    known = {r.user_id for r in resumed.read("users").collect()}
+    assert known == {"user_001", "user_002"} | (set() if step == "staged" else {"user_003"})
+    loads.load_collection(resumed, more, "users")
+    assert resumed.read("users").count() == 3
+
+
+def test_a_stop_while_replacing_months_keeps_the_months_already_moved(run1):
+    spark, src, wh, _, tmp_path = run1
+    loads.load_collection(wh, src, "user_sessions")
+    rows = wh.read(SESSIONS_TABLE)
+
+    def stop(table, at):
+        if at == "swapping:1":
+            raise Interrupted(at)
+
+    fresh = Warehouse(spark, str(tmp_path / "fresh"), stop_hook=stop)
+    fresh.init_catalog()
+    with pytest.raises(Interrupted):
+        fresh.replace_months(SESSIONS_TABLE, ["2024-01", "2024-02"], rows)
+    resumed = Warehouse(spark, fresh.root)
+    resumed.init_catalog()
+    assert resumed.read(SESSIONS_TABLE).count() == rows.count() == 4
