@@ -65,7 +65,7 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, similarity: float
         "doc_id", "text_key", "item_key", (start + F.col("shift")).alias("doc_word"),
         F.slice("item_words", start + 1, length).alias("stretch")).distinct(), "places")
     plain = docs.select("doc_id", text_key().alias("text_key"), "text")
-    hit_docs = places.select("doc_id", "text_key").distinct()
+    hit_docs = sent_if_small(saved(places.select("doc_id", "text_key").distinct(), "hit_ids"))
     words = saved(plain.join(hit_docs, same_document(plain, hit_docs), "left_semi").distinct()
                   .select("doc_id", "text_key", word_hashes("text").alias("words")), "hit_documents")
     agree = F.filter("stretch", lambda w, i: w == F.get("words", F.col("doc_word") + i))
@@ -79,7 +79,8 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, similarity: float
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8) -> DataFrame:
     """Documents without a benchmark passage; columns stay as they are."""
-    found = benchmark_overlaps(docs, benchmark, similarity).select("doc_id", "text_key").distinct()
+    found = sent_if_small(saved(
+        benchmark_overlaps(docs, benchmark, similarity).select("doc_id", "text_key").distinct(), "contaminated"))
     keyed = docs.withColumn("text_key", text_key())
     return keyed.join(found, same_document(keyed, found), "left_anti").select(docs.columns)
 
