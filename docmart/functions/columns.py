@@ -37,9 +37,7 @@ def checked_int(c, what: str = "value") -> Column:
 
 def int_div(a, b) -> Column:
     """Integral quotient truncated toward zero, exact for any long operands."""
-    a, b = _c(a).cast("long"), _c(b).cast("long")
-    exact = (a - a % b).cast("decimal(38,0)") / b.cast("decimal(38,0)")
-    return exact.cast("long")
+    return F.call_function("div", _c(a).cast("long"), _c(b).cast("long"))
 
 
 def duration_seconds(start, end) -> Column:

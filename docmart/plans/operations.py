@@ -17,7 +17,7 @@ from docmart.plans.loads import (
     session_rows, winners_of,
 )
 from docmart.plans.marts import refresh_mart, support_efficiency_daily, user_activity_daily
-from docmart.session import prepare, scratch_dir
+from docmart.session import checkpoint_root, prepare, scratch_dir
 from docmart.sources.collections import collection_path, scan_collection
 from docmart.sources.schemas import COLLECTIONS, EVENTS_TABLE, ORDER_COL, PARTITION_COL, SESSIONS_TABLE
 from docmart.sources.warehouse import Interrupted, Warehouse
@@ -122,7 +122,7 @@ def export_marts(marts: dict[str, tuple[DataFrame, str]], folder: str) -> DataFr
     for name, (df, date_col) in marts.items():
         spark = df.sparkSession
         path = f"{folder.rstrip('/')}/{name}"
-        df.write.mode("overwrite").partitionBy(date_col).parquet(path)
+        df.hint("rebalance", date_col).write.mode("overwrite").partitionBy(date_col).parquet(path)
         back = spark.read.parquet(path)
         parts.append(back.agg(F.count(F.lit(1)).alias("rows"), F.count_distinct(date_col).alias("partitions"))
                      .select(F.lit(name).alias("mart"), "rows", "partitions"))
@@ -154,64 +154,65 @@ def increment_bounds(docs: DataFrame, increments: int = 4) -> list[tuple[int | N
 
     The first ``increments - 1`` hold ``floor(n / increments)`` values each and the last the
     rest; rows sharing an ``_ord`` go together.  Returns ``(exclusive low, inclusive high)``
-    bounds.  The cut values come from a distributed sort and an exact index (only the cut values
-    reach the driver).
+    bounds.  After a distributed sort, the partitions' sizes tell where the cuts lie; only these
+    sizes and the cut values reach the driver.
     """
-    ords = docs.select(ORDER_COL).distinct()
-    n = ords.count()
-    q = n // increments
-    wanted = {k * q - 1: k for k in range(1, increments) if q > 0}
-    cuts: dict[int, int] = {}
-    if wanted:
-        indexed = ords.orderBy(ORDER_COL).rdd.map(lambda r: r[0]).zipWithIndex()
-        keys = set(wanted)
-        for value, idx in indexed.filter(lambda p: p[1] in keys).collect():
-            cuts[wanted[idx]] = value
-    bounds, low = [], None
-    for k in range(1, increments + 1):
-        high = cuts.get(k) if k < increments else None
-        if k < increments and high is None:
-            bounds.append((low, low))
-            continue
-        bounds.append((low, high))
-        low = high if high is not None else low
-    return bounds
-
-
-def _read_checkpoint(wh: Warehouse, path: str) -> int:
-    if not wh.fs.exists(path):
-        return 0
-    return int(json.loads(wh.fs.read_text(path))["increment"])
+    checkpoint_root(docs.sparkSession)
+    ranked = (docs.select(ORDER_COL).distinct().orderBy(ORDER_COL)
+              .withColumn("place", F.monotonically_increasing_id()).checkpoint())
+    starts = (ranked.groupBy(F.shiftright("place", 33).alias("part"))  # the id's upper bits number the partition
+              .agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("n")).orderBy("part").collect())
+    size = sum(r.n for r in starts) // increments
+    if size == 0:
+        return [(None, None)] * increments
+    places, before = [], 0
+    for r in starts:
+        places += [r["first"] + k * size - 1 - before for k in range(1, increments)
+                   if before < k * size <= before + r.n]
+        before += r.n
+    cuts = sorted(r[0] for r in ranked.where(F.col("place").isin(places)).select(ORDER_COL).collect())
+    return list(zip([None, *cuts], [*cuts, None]))
+
+
+def _planned_increments(wh: Warehouse, path: str, docs: DataFrame, increments: int) -> dict:
+    """The saved position and cuts of an incremental load, with a further increment for later arrivals."""
+    newest = docs.agg(F.max(ORDER_COL)).first()[0]
+    if wh.fs.exists(path):
+        state = json.loads(wh.fs.read_text(path))
+    else:
+        cuts = [high for _, high in increment_bounds(docs, increments)]
+        state = {"increment": 0, "last_ord": None, "cuts": [*cuts[:-1], newest]}
+    if newest is not None and (state["cuts"][-1] is None or newest > state["cuts"][-1]):
+        state["cuts"].append(newest)
+    wh.fs.write_text(path, json.dumps(state))
+    return state
 
 
 def load_events_incrementally(wh: Warehouse, source_dir: str, increments: int = 4,
                               stop_after: int | None = None, loaded_at=None) -> int:
     """Load event documents increment by increment, resuming after the last completed one.
 
-    After each increment the checkpoint records it and its last ``_ord``; a restart continues
-    with the next increment, so none is skipped or loaded twice.  Returns the last increment.
+    The cuts are saved before the first increment, and the last loaded ``_ord`` after each.  A
+    restart goes on above it with the same cuts; documents that arrived since the cuts were made
+    form a further increment.  So none is skipped or loaded twice.  Returns the last increment.
     """
-    spark = wh.spark
-    docs = scan_collection(spark, source_dir, "event_logs")
-    bounds = increment_bounds(docs, increments)
+    docs = scan_collection(wh.spark, source_dir, "event_logs")
     ckpt = f"{wh.root}/staging/{INCREMENTAL_EVENTS_TABLE.name}.checkpoint.json"
-    done = _read_checkpoint(wh, ckpt)
-    for i in range(done + 1, increments + 1):
-        low, high = bounds[i - 1]
-        cond = F.lit(True)
-        if low is not None:
-            cond = cond & (F.col(ORDER_COL) > F.lit(low))
+    state = _planned_increments(wh, ckpt, docs, increments)
+    for i in range(state["increment"] + 1, len(state["cuts"]) + 1):
+        low, high = state["last_ord"], state["cuts"][i - 1]
         if high is not None:
-            cond = cond & (F.col(ORDER_COL) <= F.lit(high))
-        if i < increments and high is None:
-            cond = F.lit(False)
-        batch = dedup_first(docs.where(cond), COLLECTIONS["event_logs"][1])
-        rows = event_rows(batch, loaded_at or DEFAULT_LOADED_AT).withColumn("last_increment", F.lit(i))
-        wh.load(INCREMENTAL_EVENTS_TABLE, rows)
-        wh.fs.write_text(ckpt, json.dumps({"increment": i, "last_ord": high}))
+            arrived = F.col(ORDER_COL) <= high
+            arrived = arrived if low is None else arrived & (F.col(ORDER_COL) > low)
+            batch = dedup_first(docs.where(arrived), COLLECTIONS["event_logs"][1])
+            rows = event_rows(batch, loaded_at or DEFAULT_LOADED_AT).withColumn("last_increment", F.lit(i))
+            wh.load(INCREMENTAL_EVENTS_TABLE, rows)
+            state["last_ord"] = high
+        state["increment"] = i
+        wh.fs.write_text(ckpt, json.dumps(state))
         if stop_after == i:
             raise Interrupted(f"stopped after increment {i}")
-    return increments
+    return state["increment"]
 
 
 def incremental_event_load(spark: SparkSession, source_dir: str, increments: int = 4,

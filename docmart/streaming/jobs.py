@@ -1,9 +1,7 @@
 """Structured Streaming jobs over arriving documents.
 
-* ``first_arrival_state`` with ``NewWinnersSink`` passes on each key's first arrival using
-  Spark's state store: a ``min_by`` per key in update mode, each key emitted once.
-* ``FirstArrivals`` does the same inside a ``foreachBatch`` sink, for jobs that continue with
-  the new rows in the same micro-batch.  Within a micro-batch the smallest
+* ``FirstArrivals`` passes on each key's first arrival in a ``foreachBatch`` sink, so that jobs can
+  continue with the new rows in the same micro-batch.  Within a micro-batch the smallest
   ``_ord`` per key wins; keys accepted in earlier micro-batches live in a state table under the
   checkpoint folder, partitioned by batch and month, so each micro-batch reads only the months it
   touches.  Output for a micro-batch is written under its batch id, so a replayed batch after a
@@ -87,57 +85,6 @@ class FirstArrivals:
                 .select(*[f.name for f in schema.fields]))
 
 
-def first_arrival_state(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per key, the smallest-``_ord`` document seen so far, kept in Spark's state store.
-
-    Each winner carries ``_arrived``, the timestamp of the micro-batch it arrived in (fixed per
-    micro-batch and reused when a batch is replayed), so an update-mode sink can tell keys
-    won in this micro-batch from keys that were only seen again.
-    """
-    stamped = stream.withColumn("_arrived", F.current_timestamp())
-    doc = F.struct(*[F.col(c) for c in stamped.columns])
-    return stamped.groupBy(*keys).agg(F.min_by(doc, F.col(ORDER_COL)).alias("_w")).select("_w.*")
-
-
-class NewWinnersSink:
-    """``foreachBatch`` sink for ``first_arrival_state`` in update mode: emits each key once.
-
-    A marker records the last committed micro-batch and its arrival time; a replayed batch at
-    or before the marker is skipped, so restarts emit no key twice.
-    """
-
-    def __init__(self, spark: SparkSession, out_dir: str):
-        self.spark = spark
-        self.out_dir = out_dir.rstrip("/")
-        self.fs = FileSystem(spark)
-
-    def _marker(self) -> tuple[int, int]:
-        path = f"{self.out_dir}/_last_batch"
-        if not self.fs.exists(path):
-            return -1, -1
-        batch_id, arrived = self.fs.read_text(path).split()
-        return int(batch_id), int(arrived)
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        last_batch, last_arrived = self._marker()
-        if batch_id <= last_batch:
-            return
-        batch.persist()
-        try:
-            fresh = batch.where(F.unix_micros("_arrived") > F.lit(last_arrived)).drop("_arrived")
-            fresh.write.mode("overwrite").parquet(f"{self.out_dir}/batch_id={batch_id}")
-            newest = batch.agg(F.max(F.unix_micros("_arrived"))).first()[0]
-            arrived = max(last_arrived, newest if newest is not None else -1)
-            self.fs.write_text(f"{self.out_dir}/_last_batch", f"{batch_id} {arrived}")
-        finally:
-            batch.unpersist()
-
-    def emitted(self, schema: T.StructType) -> DataFrame:
-        if not self.fs.has_files(self.out_dir):
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.parquet(self.out_dir).select(*[f.name for f in schema.fields])
-
-
 def run_available(query_builder, checkpoint: str):
     """Run a streaming query over everything available now, then stop (resumable)."""
     q = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
@@ -199,8 +146,8 @@ def update_visits(wh: Warehouse, fresh: DataFrame, events_store: DataFrame) -> N
     Per touched user, stored visits within 30 minutes of the new events (before or after) are
     replaced by visits recomputed from all stored events in the range they and the new events
     span.  Visits outside that range are more than 30 minutes away, so they cannot change.  Only
-    month partitions holding replaced or new visits are rewritten; visits are assumed to last
-    less than a calendar month when looking for the ones a late event can extend.
+    month partitions holding replaced or new visits are rewritten.  Visits may last any time: those
+    that a late event can extend are found by their end, which the files' statistics narrow down.
     """
     from docmart.plans.activity import visits_of
     ev = (fresh.where(F.col("details.user_id").isNotNull())
@@ -212,14 +159,9 @@ def update_visits(wh: Warehouse, fresh: DataFrame, events_store: DataFrame) -> N
         if bounds[0] is None:
             return
         gap = F.expr("INTERVAL 30 MINUTES")
-        lo_all = bounds[0]
-        hi_all = bounds[1]
-        first_month = lo_all.replace(day=1)
-        first_month = (first_month.replace(year=first_month.year - 1, month=12) if first_month.month == 1
-                       else first_month.replace(month=first_month.month - 1))
-        months = _months_between(first_month, hi_all)
-        existing = wh.read_months(VISITS_TABLE, months)
-        near = (existing.join(rng, "user_id")
+        visits = wh.read(VISITS_TABLE).where((F.col("visit_end") >= F.lit(bounds[0]) - gap)
+                                             & (F.col("visit_start") <= F.lit(bounds[1]) + gap))
+        near = (visits.join(rng, "user_id")
                 .where((F.col("visit_end") >= F.col("lo") - gap) & (F.col("visit_start") <= F.col("hi") + gap))
                 .select("user_id", "visit_start", "visit_end", PARTITION_COL))
         region = (near.select("user_id", F.col("visit_start").alias("lo"), F.col("visit_end").alias("hi"))
@@ -235,7 +177,7 @@ def update_visits(wh: Warehouse, fresh: DataFrame, events_store: DataFrame) -> N
         rebuilt = visits_of(in_region).withColumn(PARTITION_COL, C.month_of("visit_start")).persist()
         touched = sorted({r[0] for r in near.select(PARTITION_COL).unionByName(rebuilt.select(PARTITION_COL))
                           .distinct().collect()})
-        kept = (existing.where(F.col(PARTITION_COL).isin(touched))
+        kept = (wh.read_months(VISITS_TABLE, touched)
                 .join(near.select("user_id", "visit_start"), ["user_id", "visit_start"], "left_anti"))
         wh.replace_months(VISITS_TABLE, touched, kept.unionByName(rebuilt.select(*VISITS_TABLE.columns)))
         rebuilt.unpersist()
@@ -299,24 +241,12 @@ def _dedup_stage(spark: SparkSession, root: str, source_dir: str, chunks: int):
 
 
 def stream_dedup_events(spark: SparkSession, source_dir: str, chunks: int = 4) -> DataFrame:
-    """Stream event documents in arrival order and pass on each key's first arrival only.
-
-    The seen keys and their winners live in Spark's state store (checkpointed), so a
-    micro-batch costs lookups for its own keys rather than a scan of everything seen before.
-    """
-    from docmart.sources.collections import scan_collection
+    """Stream event documents in arrival order and pass on each key's first arrival only."""
     from docmart.sources.schemas import EVENT_LOGS
-    from docmart.streaming.replay import Replay
     root = _prepared(spark, "stream-dedup")
-    replay = Replay(spark, scan_collection(spark, source_dir, "event_logs"), f"{root}/incoming", chunks)
-    sink = NewWinnersSink(spark, f"{root}/emitted")
-
-    def run():
-        winners = first_arrival_state(replay.read_stream(EVENT_LOGS), ["event_id", "timestamp"])
-        run_available(winners.writeStream.outputMode("update").foreachBatch(sink), f"{root}/checkpoint/dedup")
-
+    replay, first, run = _dedup_stage(spark, root, source_dir, chunks)
     _two_phase(replay, [run])
-    return sink.emitted(EVENT_LOGS)
+    return first.accepted(EVENT_LOGS)
 
 
 def stream_event_counts_windowed(spark: SparkSession, source_dir: str, chunks: int = 4) -> DataFrame:

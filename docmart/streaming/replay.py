@@ -49,7 +49,7 @@ class Replay:
             if self.written >= len(self.bounds):
                 break
             low, high = self.bounds[self.written]
-            if self.written < len(self.bounds) - 1 and low == high:
+            if self.written < len(self.bounds) - 1 and high is None:
                 self.written += 1
                 continue
             part = f"{self.folder}/range-{self.written:05d}"

@@ -1,11 +1,14 @@
 """Streaming jobs reach exactly the batch results, across a restart in the middle of the stream."""
 
 import pandas as pd
+import pytest
+from pyspark.sql import functions as F
 
 from compare import assert_same, duckdb_rows
 from docmart.plans import loads
 from docmart.plans.operations import increment_bounds
 from docmart.sources.collections import append_documents, scan_collection
+from docmart.sources.warehouse import Warehouse
 from docmart.streaming import jobs
 
 
@@ -41,8 +44,6 @@ def test_stream_ticket_upserts_equal_applying_each_range_in_order(spark, sf001):
     table = {}
     for lo, hi in bounds:
         part = allrows[((allrows._ord > lo) if lo is not None else True) & ((allrows._ord <= hi) if hi is not None else True)]
-        if hi is not None and lo == hi:
-            continue
         for _, r in part.sort_values("_ord").drop_duplicates(["ticket_id", "created_at"]).iterrows():
             if r[["user_id", "status", "issue_type", "updated_at"]].isna().any():
                 continue
@@ -95,3 +96,27 @@ def test_a_continuous_query_accepts_arriving_files(spark, sf001, tmp_path):
     finally:
         query.stop()
     assert_same(first.accepted(EVENT_LOGS), sf001, loads.winners_sql("event_logs"))
+
+
+@pytest.mark.parametrize("stream, sql", [
+    (jobs.stream_dedup_events, jobs.STREAM_DEDUP_EVENTS_SQL),
+    (jobs.stream_event_counts_windowed, jobs.STREAM_EVENT_COUNTS_WINDOWED_SQL),
+])
+def test_files_that_mix_arrival_order_do_not_change_the_winners(spark, sf001, tmp_path, stream, sql):
+    docs = scan_collection(spark, sf001, "event_logs")
+    docs.repartition(5, F.hash("_ord", "event_type")).write.parquet(f"{tmp_path}/event_logs.parquet")
+    assert_same(stream(spark, str(tmp_path)), sf001, sql)
+
+
+def test_a_late_event_extends_a_visit_of_more_than_two_months(spark, tmp_path):
+    # Made-up events: one every 20 minutes for 80 days, so that they are a single visit.
+    n = 80 * 72
+    events = spark.range(n + 1).select(
+        F.format_string("e%d", "id").alias("event_id"), F.col("id").alias("_ord"),
+        F.timestamp_seconds(F.lit(1_704_100_000) + F.col("id") * 1200).alias("timestamp"),
+        F.struct(F.lit("/home").alias("page"), F.lit("u1").alias("user_id")).alias("details"))
+    events = events.withColumn("part_month", F.date_format("timestamp", "yyyy-MM"))
+    wh = Warehouse(spark, str(tmp_path))
+    jobs.update_visits(wh, events.where(F.col("_ord") < n), events.where(F.col("_ord") < n))
+    jobs.update_visits(wh, events.where(F.col("_ord") == n), events)
+    assert [r.events for r in wh.read(jobs.VISITS_TABLE).collect()] == [n + 1]

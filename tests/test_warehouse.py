@@ -11,6 +11,8 @@ import pytest
 
 from docmart.operators.validate import ConstraintViolation
 from docmart.plans import loads, marts, pipeline
+from docmart.plans.operations import INCREMENTAL_EVENTS_TABLE, load_events_incrementally
+from docmart.sources.collections import scan_collection
 from docmart.sources.schemas import COLLECTIONS, SESSIONS_TABLE, SUPPORT_EFFICIENCY_TABLE, TICKETS_TABLE
 from docmart.sources.warehouse import Interrupted, Warehouse
 
@@ -226,3 +228,19 @@ def test_a_stop_while_replacing_months_keeps_the_months_already_moved(run1):
     resumed = Warehouse(spark, fresh.root)
     resumed.init_catalog()
     assert resumed.read(SESSIONS_TABLE).count() == rows.count() == 4
+
+
+def test_events_that_arrive_during_a_stop_are_loaded_once(spark, sf001, tmp_path):
+    docs = scan_collection(spark, sf001, "event_logs").where("_ord <= 400").cache()
+    source = f"{tmp_path}/source"
+    docs.where("_ord <= 200").write.parquet(f"{source}/event_logs.parquet")
+    wh = Warehouse(spark, f"{tmp_path}/warehouse")
+    wh.init_catalog()
+    with pytest.raises(Interrupted):
+        load_events_incrementally(wh, source, 4, stop_after=2)
+    docs.where("_ord > 200").write.mode("append").parquet(f"{source}/event_logs.parquet")
+    assert load_events_incrementally(Warehouse(spark, wh.root), source, 4) == 5
+    assert load_events_incrementally(Warehouse(spark, wh.root), source, 4) == 5
+    rows = wh.read(INCREMENTAL_EVENTS_TABLE)
+    assert rows.count() == docs.select("event_id", "timestamp").distinct().count()
+    assert rows.where("last_increment = 5").count() == docs.where("_ord > 200").select("event_id", "timestamp").distinct().count()
