@@ -23,11 +23,13 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Delete later copies of passages of 50 words or more, and documents of which no word is left."""
-    cleaned = without_repeated_lines(docs).where("repeated is null or text rlike '[^\\\\s]'")
-    if "n_chars" in docs.columns:
-        cleaned = cleaned.withColumn("n_chars", F.when(F.col("repeated").isNull(), F.col("n_chars"))
-                                     .otherwise(F.length("text")).cast(docs.schema["n_chars"].dataType))
-    return cleaned.select(docs.columns)
+    others = F.struct(*(c for c in docs.columns if c != "text")).alias("others")  # of any name
+    cleaned = without_repeated_lines(docs.select("doc_id", "text", others))
+    columns = {c: F.col("text") if c == "text" else F.col("others")[c] for c in docs.columns}
+    if "n_chars" in columns:
+        columns["n_chars"] = F.when(F.col("repeated").isNull(), columns["n_chars"]).otherwise(
+            F.length("text")).cast(docs.schema["n_chars"].dataType)
+    return cleaned.where("repeated is null or text rlike '[^\\\\s]'").select(*(x.alias(c) for c, x in columns.items()))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -40,6 +40,11 @@ def text_key() -> Column:
     return F.xxhash64("text")
 
 
+def keyed(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``text_key`` and the whole row as ``row``, so that columns of any name stay as they are."""
+    return docs.select("doc_id", text_key().alias("text_key"), F.struct("*").alias("row"))
+
+
 def same_document(left: DataFrame, right: DataFrame) -> Column:
     return left["doc_id"].eqNullSafe(right["doc_id"]) & (left["text_key"] == right["text_key"])
 

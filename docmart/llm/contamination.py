@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docmart.llm.common import same_document, saved, sent_if_small, table, text_key, word_hashes
+from docmart.llm.common import keyed, same_document, saved, sent_if_small, table, text_key, word_hashes
 
 #: Masks over 8 words; 1 selects a word.  One weight, so that no mask hits by chance more than others.
 SEEDS = ("11101100", "11011010", "11110001")
@@ -53,8 +53,8 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, similarity: float
     items = benchmark.select("item_id", F.filter(word_hashes("text"), lambda w: w != F.xxhash64(F.lit(""))).alias("words")).distinct()
     items = saved(items.withColumn("item_key", F.xxhash64("words")), "items")
     seeds = saved(_hits(items.dropDuplicates(["item_key"]), ["item_key"], 1, "item_word").distinct(), "benchmark_seeds")
-    keyed = docs.select("doc_id", text_key().alias("text_key"), word_hashes("text").alias("words"))
-    hits = _hits(keyed, ["doc_id", "text_key"], STEP, "doc_word").join(sent_if_small(seeds), "seed")
+    texts = docs.select("doc_id", text_key().alias("text_key"), word_hashes("text").alias("words"))
+    hits = _hits(texts, ["doc_id", "text_key"], STEP, "doc_word").join(sent_if_small(seeds), "seed")
 
     hits = saved(hits.select("doc_id", "text_key", "item_key", "item_word",
                              (F.col("doc_word") - F.col("item_word")).alias("shift")).distinct(), "hits")
@@ -81,8 +81,8 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, similarity: float =
     """Documents without a benchmark passage; columns stay as they are."""
     found = sent_if_small(saved(
         benchmark_overlaps(docs, benchmark, similarity).select("doc_id", "text_key").distinct(), "contaminated"))
-    keyed = docs.withColumn("text_key", text_key())
-    return keyed.join(found, same_document(keyed, found), "left_anti").select(docs.columns)
+    rows = keyed(docs)
+    return rows.join(found, same_document(rows, found), "left_anti").select("row.*")
 
 
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:

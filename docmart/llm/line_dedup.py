@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docmart.llm.common import same_document, saved, table, text_key
+from docmart.llm.common import keyed, same_document, saved, table, text_key
 
 DOC = ["doc_id", "text_key"]
 
@@ -106,14 +106,14 @@ def without_repeated_lines(docs: DataFrame, min_words: int = 50) -> DataFrame:
     """Delete later copies of repeated passages; adds ``repeated``, the deleted lines' numbers (or null).
 
     A document of which nothing is left has an empty text.  Texts without a repeated passage stay
-    as they are, null ones included.
+    as they are, null ones included.  A column ``repeated`` in ``docs`` is replaced.
     """
-    keyed = docs.withColumn("text_key", text_key())
+    rows = keyed(docs.drop("repeated"))
     found = saved(repeated_lines(docs, min_words), "repeated_lines").hint("merge")  # it grows with the corpus
-    rest = F.array_join(F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains("repeated", i.cast("long"))), "\n")
-    text = F.when(F.col("repeated").isNull(), F.col("text")).otherwise(rest)
-    return (keyed.join(found, same_document(keyed, found), "left")
-            .select(*(text.alias(c) if c == "text" else keyed[c] for c in docs.columns), "repeated"))
+    rest = F.array_join(F.filter(F.split("row.text", "\n"), lambda _, i: ~F.array_contains("repeated", i.cast("long"))), "\n")
+    text = F.when(F.col("repeated").isNull(), F.col("row.text")).otherwise(rest)
+    return (rows.join(found, same_document(rows, found), "left")
+            .select(F.col("row").withField("text", text).alias("row"), "repeated").select("row.*", "repeated"))
 
 
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:

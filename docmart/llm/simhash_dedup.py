@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docmart.llm.common import connected_components, same_document, saved, table, text_key
+from docmart.llm.common import connected_components, keyed, same_document, saved, table, text_key
 
 #: Fingerprints compared in one piece; an anchor with more is cut into blocks that meet in pairs.
 BLOCK = 4096
@@ -158,9 +158,9 @@ def drop_near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 3) -
     groups = near_duplicate_groups(docs, shingle, distance)
     kept = groups.where(F.col("doc_id").eqNullSafe(F.col("first.doc_id"))
                         & (F.col("text_key") == F.col("first.text_key"))).select("doc_id", "text_key").distinct()
-    keyed = docs.withColumn("text_key", text_key())
-    return (keyed.join(kept, same_document(keyed, kept), "left_semi")
-            .dropDuplicates(["doc_id", "text_key"]).select(docs.columns))
+    rows = keyed(docs)
+    return (rows.join(kept, same_document(rows, kept), "left_semi")
+            .dropDuplicates(["doc_id", "text_key"]).select("row.*"))
 
 
 def simhash_components(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,7 +13,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from docmart.llm.common import WORD, same_document, saved, table, text_key
+from docmart.llm.common import WORD, keyed, same_document, saved, table, text_key
 
 #: Weights of the sources in the order of their names, repeating.
 WEIGHTS = (5, 2, 1)
@@ -115,11 +115,14 @@ def mixed(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, seed: int = 7) ->
 
 
 def mix_documents(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS) -> DataFrame:
-    """The documents of the mix with ``passes``, the number of times each is to be read."""
+    """The documents of the mix with ``passes``, the number of times each is to be read.
+
+    A column of that name in ``docs`` is replaced.
+    """
     taken = (mixed(docs, weights).groupBy("doc_id", "text_key").agg(F.max("passes").alias("passes"))
              .where("passes > 0"))
-    keyed = docs.withColumn("text_key", text_key())
-    return keyed.join(taken, same_document(keyed, taken)).select(*(keyed[c] for c in docs.columns if c != "passes"), "passes")
+    rows = keyed(docs.drop("passes"))
+    return rows.join(taken, same_document(rows, taken)).select("row.*", "passes")
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:

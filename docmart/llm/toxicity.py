@@ -46,7 +46,8 @@ def _count_terms(known: set[str] | None):
         for batch in batches:
             for text in batch["text"]:
                 counts.update(terms(text) if known is None else terms(text) & known)
-        yield pd.DataFrame({"term": list(counts), "n": list(counts.values())}).astype({"n": "int64"})
+        if counts:  # columns made of empty lists have no text type
+            yield pd.DataFrame({"term": list(counts), "n": list(counts.values())})
 
     return run
 
@@ -153,7 +154,7 @@ def train(docs: DataFrame, labels: DataFrame) -> tuple[list[str], DataFrame | No
     return found, held, model.coefficients.toArray(), float(model.intercept)
 
 
-def _score(column: str, weights: np.ndarray, intercept: float) -> Column:
+def _score(column: str | Column, weights: np.ndarray, intercept: float) -> Column:
     known = F.array(*(F.lit(float(x)) for x in weights)) if len(weights) else F.array(F.lit(0.0))
     total = F.aggregate(column, F.lit(intercept), lambda sum_, i: sum_ + F.get(known, i))
     return 1 / (1 + F.exp(-total))
@@ -162,8 +163,7 @@ def _score(column: str, weights: np.ndarray, intercept: float) -> Column:
 def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Documents with a score below 0.5; columns stay as they are.  Null and empty texts stay."""
     found, _, weights, intercept = train(docs, labels)
-    scored = docs.select("*", matches(found)("text").alias("matched_terms"))
-    return scored.where(_score("matched_terms", weights, intercept) < 0.5).select(docs.columns)
+    return docs.where(_score(matches(found)("text"), weights, intercept) < 0.5)
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -166,7 +166,7 @@ def read_archive(directory: DataFrame, folder: str, urls: DataFrame | None = Non
                 keys = {sort_key(x) for x in batch["url"]}
                 places = [(i, k) for k in keys for i in range(bisect_left(last, k), bisect_left(first, k + "\0"))]
                 rows = files.iloc[[i for i, _ in places]]
-                yield rows.assign(key=[k for _, k in places])
+                yield rows.assign(key=[k for _, k in places]).astype({"key": object})
 
         blocks = urls.select("url").distinct().mapInPandas(search, blocks.schema).distinct()
     blocks = blocks.repartition(max(1, directory.sparkSession.sparkContext.defaultParallelism * 2))

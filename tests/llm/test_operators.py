@@ -7,13 +7,16 @@ import base64
 import random
 
 import numpy as np
+from pyspark.sql import functions as F
 
+import corpus_pipeline
 from docmart.llm.contamination import benchmark_overlaps, drop_contaminated
 from docmart.llm.embedding_dedup import near_duplicate_vectors
 from docmart.llm.license_scan import license_notices
 from docmart.llm.line_dedup import without_repeated_lines
 from docmart.llm.page_text import blocks, content
-from docmart.llm.source_mix import budgets, counts_for, mixed
+from docmart.llm.simhash_dedup import drop_near_duplicates
+from docmart.llm.source_mix import budgets, counts_for, mix_documents, mixed
 from docmart.llm.url_filter import RULES, url_verdicts
 from docmart.llm.web_archive import read_archive, write_archive
 
@@ -110,3 +113,16 @@ def test_archive_round_trip_and_lookup(spark, tmp_path):
     assert got[1].html == "same\r\n\r\n" and got[4].html == "own ü" and got[2].html == ""
     urls = spark.createDataFrame([("http://a.org/é",), ("http://none.org/",)], "url string")
     assert {r.page_id for r in read_archive(directory, folder, urls).collect()} == {3, 4}
+
+
+def test_columns_with_clashing_names_stay_as_they_are(documents):
+    own = {"text_key": "a", "repeated": "b", "passes": "c", "print": "d", "row": "e", "words": "f"}
+    docs = documents([(1, prose(60)), (2, prose(70)), (3, None)], **own)
+    bench = docs.limit(0).select(F.col("doc_id").alias("item_id"), "text")
+    lines = corpus_pipeline.remove_repeated_lines(docs.sparkSession, docs, "")
+    for kept in (lines, drop_near_duplicates(docs), drop_contaminated(docs, bench)):
+        assert kept.columns == docs.columns
+        assert sorted(map(tuple, kept.collect())) == sorted(map(tuple, docs.collect()))
+    mix = mix_documents(docs)
+    assert mix.columns == [c for c in docs.columns if c != "passes"] + ["passes"]
+    assert {r.text_key for r in mix.collect()} == {"a"}
