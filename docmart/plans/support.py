@@ -2,16 +2,12 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from docmart.functions import columns as C
-from docmart.operators.upsert import upsert
 from docmart.plans.loads import SECOND_LOADED_AT, loaded_table, table_rows, winners_of
 from docmart.session import prepare
-from docmart.sources.schemas import TICKETS_TABLE
 
 
 def _tickets(spark, source_dir):
@@ -102,24 +98,18 @@ def support_contact_rate(spark: SparkSession, source_dir: str) -> DataFrame:
                       rate.cast("double").alias("contact_rate"))
 
 
-def merged_tickets(spark: SparkSession, source_dir: str, loaded_at_2: dt.datetime | None = None):
-    """(before, after): tickets after the first load, and after merging ``ticket_updates``."""
-    before = _tickets(spark, source_dir)
-    batch = table_rows(spark, source_dir, "ticket_updates", loaded_at_2 or SECOND_LOADED_AT,
-                       table_collection="support_tickets")
-    return before, upsert(before, batch, TICKETS_TABLE.key)
-
-
 def ticket_status_changes(spark: SparkSession, source_dir: str) -> DataFrame:
-    """How statuses moved between the first load and the merge of the later ticket batch."""
-    before, after = merged_tickets(spark, source_dir)
-    b = before.select("ticket_id", "created_at", F.col("status").alias("from_status"),
-                      F.col("updated_at").alias("u0"))
-    a = after.select("ticket_id", "created_at", F.col("status").alias("to_status"),
-                     F.col("updated_at").alias("u1"))
-    j = b.join(a, ["ticket_id", "created_at"])
-    return j.groupBy("from_status", "to_status").agg(
-        F.count(F.lit(1)).alias("tickets"), F.count_if(F.col("u1") < F.col("u0")).alias("older_update"))
+    """How statuses moved between the first load and the merge of the later ticket batch.
+
+    A ticket that the batch does not hold keeps its status.
+    """
+    before = _tickets(spark, source_dir).select("ticket_id", "created_at", "status", "updated_at")
+    batch = table_rows(spark, source_dir, "ticket_updates", SECOND_LOADED_AT, table_collection="support_tickets")
+    newer = batch.select("ticket_id", "created_at", F.struct("status", "updated_at").alias("new"))
+    merged = before.join(newer, ["ticket_id", "created_at"], "left")
+    after = F.coalesce("new", F.struct("status", "updated_at"))
+    return merged.groupBy(F.col("status").alias("from_status"), after["status"].alias("to_status")).agg(
+        F.count(F.lit(1)).alias("tickets"), F.count_if(after["updated_at"] < F.col("updated_at")).alias("older_update"))
 
 
 # ------------------------------------------------------------------ reference SQL (DuckDB)

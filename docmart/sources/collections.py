@@ -19,13 +19,16 @@ def collection_path(source_dir: str, name: str, fmt: str = "parquet") -> str:
 
 
 def scan_collection(spark: SparkSession, source_dir: str, name: str, fmt: str = "parquet",
-                    schema=None) -> DataFrame:
-    """Full, unfiltered read of a collection with its declared schema and arrival order."""
+                    schema=None, **options) -> DataFrame:
+    """Full, unfiltered read of a collection with its declared schema and arrival order.
+
+    ``options`` go to the reader, such as the address and credentials of a connector.
+    """
     schema = schema or COLLECTIONS[name][0]
     reader = spark.read.schema(schema).format(fmt)
     if fmt == "json":
         reader = reader.option("mode", "FAILFAST")
-    return reader.load(collection_path(source_dir, name, fmt))
+    return reader.options(**options).load(collection_path(source_dir, name, fmt))
 
 
 def scan_user_sessions(spark: SparkSession, source_dir: str) -> DataFrame:

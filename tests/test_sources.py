@@ -53,3 +53,9 @@ def test_the_daily_job_loads_json_lines_exports_like_parquet(spark, sf001, tmp_p
         a = sorted(map(tuple, from_json.read(name).collect()), key=repr)
         b = sorted(map(tuple, from_parquet.read(name).collect()), key=repr)
         assert a == b, name
+
+
+def test_reader_options_reach_the_format(spark, tmp_path):
+    (tmp_path / "users.json").write_text('{"user_id": "u1", /* made up for this test */ "name": "Ann"}\n')
+    read = scan_collection(spark, str(tmp_path), "users", "json", allowComments="true")
+    assert [r.user_id for r in read.collect()] == ["u1"]
