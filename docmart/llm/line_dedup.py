@@ -2,10 +2,11 @@
 
 Each document is a sequence of line ids.  Prefix doubling sorts all suffixes of these sequences by
 their first 1, 2, 4, ... lines.  Suffixes that agree so far share a rank: together they are an
-interval of common prefix in the suffix array.  The shortest run of enough words that starts at a
-line is covered by two overlapping blocks whose ranks are known, and these two ranks tell which runs
-are equal.  The first of equal runs stays and the lines of the others go.  Overlapping runs add up
-to the maximal repeated run.
+interval of common prefix in the suffix array.  The shortest runs of enough words that start or end
+at a line are each covered by two overlapping blocks whose ranks are known, and these two ranks tell
+which runs are equal.  The first of equal runs stays and the lines of the others go.  The runs that
+start in a maximal repeated run cover it up to the last start with enough words after it, and the
+run that ends with it covers the rest.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from docmart.llm.common import keyed, same_document, saved, table, text_key
@@ -24,11 +25,16 @@ from docmart.llm.common import keyed, same_document, saved, table, text_key
 DOC = ["doc_id", "text_key"]
 
 
-def run_lengths(words: np.ndarray, min_words: int) -> np.ndarray:
-    """For each line, how many lines from there hold ``min_words`` words; 0 if the text ends before."""
-    upto = np.cumsum(words)
+def run_lengths(words: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each line, the least and the most lines of the runs from there; 0 if the text ends before ``min_words`` words.
+
+    The first is the shortest run from this line.  The longer ones are the shortest that end at their
+    last line: from the next line on, too few words would be left.
+    """
+    upto, lines = np.cumsum(words), np.arange(len(words))
     end = np.searchsorted(upto, upto - words + min_words)
-    return np.where(end < len(words), end - np.arange(len(words)) + 1, 0)
+    most = np.maximum(end + 1, np.append(end[1:], len(words)))
+    return np.where(end < len(words), end + 1 - lines, 0), np.where(end < len(words), most - lines, 0)
 
 
 def _lines(min_words: int):
@@ -39,11 +45,12 @@ def _lines(min_words: int):
             rows = np.repeat(np.arange(len(texts)), sizes)
             counts = [np.fromiter((len(x.split()) for x in lines), np.int64, len(lines)) for lines in texts]
             ids = np.fromiter((xxhash.xxh64_intdigest(x.strip()) for lines in texts for x in lines), np.uint64)
+            least, most = zip(*(run_lengths(x, min_words) for x in counts))
             yield pa.RecordBatch.from_arrays([
                 batch.column(0).take(pa.array(rows)), batch.column(1).take(pa.array(rows)),
                 pa.array(np.concatenate([np.arange(n) for n in sizes])), pa.array(ids.view(np.int64)),
-                pa.array(np.concatenate([run_lengths(x, min_words) for x in counts])),
-            ], ["doc_id", "text_key", "line", "id", "length"])
+                pa.array(np.concatenate(least)), pa.array(np.concatenate(most)),
+            ], ["doc_id", "text_key", "line", "id", "least", "most"])
 
     return run
 
@@ -62,26 +69,28 @@ def _with_rank_at(rows: DataFrame, ranks: DataFrame, name: str) -> DataFrame:
 
 
 def equal_runs(docs: DataFrame, min_words: int = 50) -> DataFrame:
-    """For each line the shortest run from there with ``min_words`` words, if its blocks occur elsewhere.
+    """The shortest runs with ``min_words`` words that start or end at a line, if their blocks occur elsewhere.
 
     Returns ``doc_id``, ``text_key``, ``line``, ``length`` (in lines), ``first`` and ``last``.  Runs
     are equal where the last three are.  Rows that repeat both id and text count as one document.
     """
     lines = (docs.select("doc_id", text_key().alias("text_key"), "text")
-             .mapInArrow(_lines(min_words), "doc_id long, text_key long, line long, id long, length long"))
+             .mapInArrow(_lines(min_words), "doc_id long, text_key long, line long, id long, least long, most long"))
     lines = saved(lines.dropDuplicates([*DOC, "line"]), "lines")
-    ranks = saved(lines.join(_ranked(lines, ["id"]), "id").select(*DOC, "line", "length", "rank"), "suffixes")
+    ranks = saved(lines.join(_ranked(lines, ["id"]), "id").select(*DOC, "line", "least", "most", "rank"), "suffixes")
     size, runs = 1, []
     while True:
-        own = ranks.where(F.col("length").between(size, 2 * size - 1)).withColumn(
-            "at", F.col("line") + F.col("length") - size)
-        runs.append(saved(_with_rank_at(own.withColumnRenamed("rank", "first"), ranks, "last").drop("at"), "runs"))
-        if ranks.where(F.col("length") >= 2 * size).isEmpty():
+        lengths = F.sequence(F.greatest("least", F.lit(size)), F.least("most", F.lit(2 * size - 1)))
+        own = ranks.where((F.col("least") < 2 * size) & (F.col("most") >= size)).select(
+            *DOC, "line", F.explode(lengths).alias("length"), F.col("rank").alias("first"))
+        own = own.withColumn("at", F.col("line") + F.col("length") - size)
+        runs.append(saved(_with_rank_at(own, ranks, "last").drop("at"), "runs"))
+        if ranks.where(F.col("most") >= 2 * size).isEmpty():
             return reduce(DataFrame.union, runs)
         pairs = _with_rank_at(ranks.withColumn("at", F.col("line") + size).withColumnRenamed("rank", "head"), ranks, "tail")
         pairs = saved(pairs.drop("at"), "pairs")
         ranks = saved(pairs.join(_ranked(pairs, ["head", "tail"]), ["head", "tail"])
-                      .select(*DOC, "line", "length", "rank"), "suffixes")
+                      .select(*DOC, "line", "least", "most", "rank"), "suffixes")
         size *= 2
 
 
@@ -98,8 +107,12 @@ def repeated_lines(docs: DataFrame, min_words: int = 50) -> DataFrame:
     overlaps = (F.col("doc_id").eqNullSafe(F.col("origin.doc_id")) & (F.col("text_key") == F.col("origin.text_key"))
                 & (F.col("line") < F.col("origin.line") + F.col("length")))
     copies = runs.join(origins, content).where(~overlaps)
-    return (copies.select(*DOC, F.explode(F.sequence("line", F.col("line") + F.col("length") - 1)).alias("line"))
-            .groupBy(DOC).agg(F.collect_set("line").alias("repeated")))
+    # Runs overlap: each adds only the lines after the end of those that start before it.
+    ends = copies.groupBy(*DOC, "line").agg(F.max(F.col("line") + F.col("length")).alias("end"))
+    before = F.max("end").over(Window.partitionBy(DOC).orderBy("line").rowsBetween(Window.unboundedPreceding, -1))
+    new = ends.withColumn("line", F.greatest("line", before)).where("line < end")
+    return (new.select(*DOC, F.explode(F.sequence("line", F.col("end") - 1)).alias("line"))
+            .groupBy(DOC).agg(F.collect_list("line").alias("repeated")))
 
 
 def without_repeated_lines(docs: DataFrame, min_words: int = 50) -> DataFrame:

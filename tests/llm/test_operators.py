@@ -48,6 +48,13 @@ def test_later_copies_of_long_passages_are_deleted(documents):
     assert got == {1: f"first\n{passage}\nend", 2: f"{short}\n{short}", 3: short, 4: None, 5: "", 6: "", 7: f"{short}\nown"}
 
 
+def test_the_short_last_lines_of_a_repeated_passage_are_deleted(documents):
+    passage = "\n".join(prose(n) for n in (10, 60, 20, 20, 1))
+    docs = documents([(1, f"{passage}\none"), (2, passage), (3, f"two\n{passage}\nthree")])
+    got = {r.doc_id: r.text for r in without_repeated_lines(docs).collect()}
+    assert got == {1: f"{passage}\none", 2: "", 3: "two\nthree"}
+
+
 def test_budgets_are_met_to_the_word(documents):
     assert budgets({"a": 10, "b": 90, None: 100}) == {"a": 30.0, "b": 170 * 2 / 3, None: 170 / 3}
     sizes, counts = np.arange(1, 60), np.full(59, 4)
