@@ -1,10 +1,13 @@
 """Find licence notices in documents by MinHash over overlapping text windows.
 
-The words of a text give shingles of five words.  Windows of ``2 * STEP`` shingles start every ``STEP``
-shingles, so every stretch of up to ``STEP`` shingles lies whole in one of them.  Only shingles that
-some notice has can be shared, and only these are hashed.  Each of the 64 MinHash values of a window
-is a band of its own: a notice that makes up the share s of its window is retrieved with probability
-1 - (1 - s)^64, above 0.998 from a tenth on.  Retrieved notices are then checked by exact containment.
+The words of a text give shingles of five words.  Windows of ``2 * step`` shingles start every ``step``
+shingles, so every stretch of up to ``step`` shingles lies whole in one of them.  Short notices have
+windows of their own with a shorter step, so that other notices beside them do not outnumber them.  Only
+shingles that some notice of a window's step has can be shared, and only these are hashed.  Each of the
+64 MinHash values of a window is a band of its own: a notice that makes up the share s of its window is
+retrieved with probability 1 - (1 - s)^64.  Under 16 shingles s is a fifth or more, which gives
+0.9999994; above, it is a tenth or more, which gives 0.998.  Retrieved notices are then checked by
+exact containment.
 """
 
 from __future__ import annotations
@@ -14,7 +17,9 @@ from pyspark.sql import functions as F
 
 from docmart.llm.common import saved, table, text_key, word_hashes
 
-SHINGLE, STEP, BANDS = 5, 64, 64
+SHINGLE, BANDS = 5, 64
+#: The longest step.  Notices of under a quarter as many shingles have a step of twice their length.
+STEP = 64
 
 #: Usual notices of common licences.
 NOTICES = [
@@ -48,7 +53,7 @@ def license_notices(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES, c
     """Licences whose notice a document holds: ``doc_id``, ``text_key``, ``license`` and ``share``.
 
     ``share`` is the share of the notice's distinct shingles in one window, ``containment`` at least.
-    Where notices overlap the one with the highest share counts.
+    Where notices overlap the one with the highest share counts, word by word.
     Case and punctuation do not matter.  ``notices`` is a list small enough to stand in the query, each
     of five words or more and at most 64 shingles.  Null texts have none.
     """
@@ -56,7 +61,9 @@ def license_notices(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES, c
     known = spark.createDataFrame([(i, *x) for i, x in enumerate(notices)], "notice int, license string, text string")
     known = known.withColumn("words", F.filter(word_hashes("text"), lambda w: w != F.xxhash64(F.lit(""))))
     known = saved(known.select("notice", "license", _shingles("words").alias("shingles")), "notices")
-    parts = known.select("notice", F.explode("shingles").alias("shingle")).distinct()
+    size = F.size("shingles")
+    parts = known.select("notice", F.when(size < STEP // 4, 2 * size).otherwise(STEP).alias("step"),
+                         F.explode("shingles").alias("shingle")).distinct()
     wanted = [r.shingle for r in parts.select("shingle").distinct().collect()]  # a few hundred constants
 
     texts = docs.select("doc_id", text_key().alias("text_key"), word_hashes("text").alias("words"))
@@ -65,19 +72,20 @@ def license_notices(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES, c
     texts = texts.select("doc_id", "text_key", F.filter(numbered, lambda x: x.isNotNull()).alias("held"))
     held = saved(texts.select("doc_id", "text_key", F.explode_outer("held").alias("x")).where("x is not null")
                  .select("doc_id", "text_key", "x.at", "x.shingle"), "license_shingles")
-    window = F.floor(F.col("at") / STEP)
-    windows = held.withColumn("window", F.explode(F.array(window, window - 1)))
-    key = ["doc_key", "window"]
-    windows = saved(windows.select("doc_id", "text_key", F.xxhash64("doc_id", "text_key").alias("doc_key"), "window",
-                                   "shingle").distinct(), "license_windows")
-    found = _bands(windows, key).join(F.broadcast(_bands(parts, ["notice"])), ["band", "value"]).select(*key, "notice").distinct()
-    shared = found.join(windows, key).join(F.broadcast(parts), ["notice", "shingle"])
-    place = ["doc_id", "text_key", "window"]
-    share = shared.groupBy(*place, "notice").agg(F.count("*").alias("n"), F.collect_set("shingle").alias("own")).join(
+    window = F.floor(F.col("at") / F.col("step"))
+    windows = held.join(F.broadcast(parts.select("shingle", "step").distinct()), "shingle").withColumn(
+        "window", F.explode(F.array(window, window - 1)))
+    key = ["doc_key", "step", "window"]
+    windows = saved(windows.select("doc_id", "text_key", F.xxhash64("doc_id", "text_key").alias("doc_key"), "step", "window",
+                                   "at", "shingle").distinct(), "license_windows")
+    found = _bands(windows, key).join(F.broadcast(_bands(parts, ["notice", "step"])), ["step", "band", "value"]).select(*key, "notice").distinct()
+    shared = found.join(windows, key).join(F.broadcast(parts), ["notice", "step", "shingle"])
+    share = shared.groupBy("doc_id", "text_key", "window", "notice").agg(
+        F.count_distinct("shingle").alias("n"), F.collect_set("at").alias("own")).join(
         F.broadcast(known.select("notice", "license", F.size(F.array_distinct("shingles")).alias("size"))), "notice")
     share = share.withColumn("share", F.col("n") / F.col("size")).where(F.col("share") >= containment)
-    # Notices differ in a word or two: each shingle counts for the notice that fits best.
-    best = share.withColumn("shingle", F.explode("own")).groupBy(*place, "shingle").agg(
+    # Notices differ in a word or two: each place counts for the notice that fits best there.
+    best = share.withColumn("at", F.explode("own")).groupBy("doc_id", "text_key", "at").agg(
         F.max(F.struct("share", "n", "license")).alias("best"))
     return best.groupBy("doc_id", "text_key", F.col("best.license").alias("license")).agg(F.max("best.share").alias("share"))
 
