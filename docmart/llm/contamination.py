@@ -14,31 +14,30 @@ from pyspark.sql import functions as F
 from docmart.llm.common import keyed, same_document, saved, sent_if_small, table, text_key, word_hashes
 
 #: Masks over 8 words; 1 selects a word.  One weight, so that no mask hits by chance more than others.
-SEEDS = ("11101100", "11011010", "11110001")
+#: Wherever up to a fifth of 8 to 25 words are replaced, one of the masks fits between them at some word.
+SEEDS = ("11100110", "01011011", "10011101", "11100011")
 SPAN = len(SEEDS[0])
-#: Documents are hashed from every second word on, the benchmark from every word on.
-STEP = 2
 #: Longest stretch, in words, that is compared around a hit.
 STRETCH = 25
 
 
-def _seed_hashes(words: str, step: int) -> Column:
-    """All masks' hashes from every ``step``-th word on: those of the first mask, then of the next."""
+def _seed_hashes(words: str) -> Column:
+    """All masks' hashes from every word on: those of the first mask, then of the next."""
     def masked(number: int):
         chosen = [k for k, bit in enumerate(SEEDS[number]) if bit == "1"]
         return lambda i: F.xxhash64(F.lit(number), *(F.get(words, i + k) for k in chosen))
 
-    starts = F.sequence(F.lit(0), F.size(words) - SPAN, F.lit(step))
+    starts = F.sequence(F.lit(0), F.size(words) - SPAN)
     return F.when(F.size(words) >= SPAN, F.concat(*(F.transform(starts, masked(n)) for n in range(len(SEEDS)))))
 
 
-def _hits(df: DataFrame, keys: list[str], step: int, name: str) -> DataFrame:
+def _hits(df: DataFrame, keys: list[str], name: str) -> DataFrame:
     """One row for each hash: ``seed`` and the word where it starts."""
-    per_mask = F.ceil((F.size("words") - SPAN + 1) / step)
-    found = df.select(*keys, per_mask.alias("per_mask"), _seed_hashes("words", step).alias("seeds"))
+    per_mask = F.size("words") - SPAN + 1
+    found = df.select(*keys, per_mask.alias("per_mask"), _seed_hashes("words").alias("seeds"))
     # The outer form: for the inner one the planner would hash every text twice, to skip empty arrays.
     return (found.select(*keys, "per_mask", F.posexplode_outer("seeds").alias("i", "seed"))
-            .select(*keys, "seed", (F.col("i") % F.col("per_mask") * step).alias(name)))
+            .select(*keys, "seed", (F.col("i") % F.col("per_mask")).alias(name)))
 
 
 def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8) -> DataFrame:
@@ -48,13 +47,13 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, similarity: float
     share ``similarity`` of its words must stand in the document at the same places.  Case and
     punctuation do not matter.  Returns ``doc_id``, ``text_key``, ``item_id``, ``doc_word`` (where the stretch
     begins) and ``share``, the best for each document and item.  Null texts and items of under 8
-    words overlap with nothing.
+    words overlap with nothing.  From a ``similarity`` of 0.8 on, no copy of an item of 8 to 25 words is missed.
     """
     items = benchmark.select("item_id", F.filter(word_hashes("text"), lambda w: w != F.xxhash64(F.lit(""))).alias("words")).distinct()
     items = saved(items.withColumn("item_key", F.xxhash64("words")), "items")
-    seeds = saved(_hits(items.dropDuplicates(["item_key"]), ["item_key"], 1, "item_word").distinct(), "benchmark_seeds")
+    seeds = saved(_hits(items.dropDuplicates(["item_key"]), ["item_key"], "item_word").distinct(), "benchmark_seeds")
     texts = docs.select("doc_id", text_key().alias("text_key"), word_hashes("text").alias("words"))
-    hits = _hits(texts, ["doc_id", "text_key"], STEP, "doc_word").join(sent_if_small(seeds), "seed")
+    hits = _hits(texts, ["doc_id", "text_key"], "doc_word").join(sent_if_small(seeds), "seed")
 
     hits = saved(hits.select("doc_id", "text_key", "item_key", "item_word",
                              (F.col("doc_word") - F.col("item_word")).alias("shift")).distinct(), "hits")
