@@ -3,7 +3,8 @@
 Each block of text has a path of tags from the root.  Text length and punctuation are added up for
 each path, both are smoothed over neighbouring paths and fused into one score, and paths above a
 threshold are content.  The smallest element around all content paths is the article.  Its blocks
-are the text, without parts that are marked as navigation, adverts, comments and the like.
+are the text, without parts that are marked as navigation, adverts, comments and the like.  A name such
+as ``has-sidebar`` does not mark off the element that holds most of the page's sentences.
 """
 
 from __future__ import annotations
@@ -32,22 +33,46 @@ ASIDE_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|banner|promo\w*|nav\w*|menu|breadcrumbs?|header|footer|side-?bar|widget|comments?|"
     r"disqus|respond|replies|reply|notice|cookies?|consent|gdpr|alert|popup|modal|newsletter|subscribe|related|share|sharing|"
     r"social|login|search)(?:$|[\s_-])", re.I)
+#: Parts that often outweigh the article.
+REPLIES = re.compile(r"(?:^|[\s_-])(?:comments?|disqus|respond|replies|reply)(?:$|[\s_-])", re.I)
+#: Elements that no name marks off.
+KEPT_TAGS = set("html body main article".split())
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 MARKS = re.compile(r"[.,;:!?。，、！？]")
 
 
+def _without_marked(found: list[tuple[tuple[str, ...], str, dict[str, bool]]]) -> list[tuple[tuple[str, ...], str]]:
+    """Leave out blocks in elements marked off by name: numbered names, and whether they are replies.
+
+    The name does not count for an element with most of the page's sentences, if no article or main
+    element stands outside it.  For replies it has to hold them all.
+    """
+    size = [len(text) if MARKS.search(text) else 0 for _, text, _ in found]
+    total, held = sum(size), {}
+    for n, (_, _, marks) in zip(size, found):
+        for mark in marks:
+            held[mark] = held.get(mark, 0) + n
+    kept: set[str] = set()
+    for mark, replies in {k: v for _, _, marks in found for k, v in marks.items()}.items():  # outer ones first
+        if held[mark] * 2 > total and (not replies or held[mark] == total) and not any(
+                n and mark not in marks and kept.issuperset(marks) and any(x.startswith(("article.", "main.")) for x in elements)
+                for n, (elements, _, marks) in zip(size, found)):
+            kept.add(mark)
+    return [(elements, text) for elements, text, marks in found if kept.issuperset(marks)]
+
+
 def blocks(page: str) -> list[tuple[tuple[str, ...], str]]:
     """The page's blocks of text in order, each with its elements from the root; marked-off parts are left out.
 
     Elements are numbered, so that two of a kind stay apart.
     """
-    open_: list[tuple[str, str, bool]] = []  # tag, numbered name, marked off
+    open_: list[tuple[str, str, bool, bool | None]] = []  # tag, numbered name, marked off by tag; by name: if as replies
     found, words, n = [], [], 0
 
     def close_block() -> None:
         text = " ".join(html.unescape("".join(words)).split())
         if text and not any(x[2] for x in open_):
-            found.append((tuple(x[1] for x in open_), text))
+            found.append((tuple(x[1] for x in open_), text, {x[1]: x[3] for x in open_ if x[3] is not None}))
         words.clear()
 
     for piece in PIECE.finditer(page):
@@ -57,7 +82,8 @@ def blocks(page: str) -> list[tuple[tuple[str, ...], str]]:
         if tag == "br":
             words.append(" ")
         names = [x for m in NAMES.finditer(piece["attributes"] or "") for x in m.groups() if x] if tag else []
-        off = tag in ASIDE_TAGS or any(map(ASIDE_NAMES.search, names))
+        named = any(map(REPLIES.search, names)) if tag not in KEPT_TAGS and any(map(ASIDE_NAMES.search, names)) else None
+        off = tag in ASIDE_TAGS or named is not None
         if not tag or tag in INLINE and not (off and not piece["end"]) and not (piece["end"] and any(x[0] == tag for x in open_)):
             continue
         close_block()
@@ -66,13 +92,16 @@ def blocks(page: str) -> list[tuple[tuple[str, ...], str]]:
             del open_[last:]
         if not piece["end"] and tag not in EMPTY:
             n += 1
-            open_.append((tag, f"{tag}.{n}", off))
+            open_.append((tag, f"{tag}.{n}", tag in ASIDE_TAGS, named))
     close_block()
-    return found
+    return _without_marked(found)
 
 
 def content(found: list[tuple[tuple[str, ...], str]]) -> list[str]:
-    """Blocks of the smallest element that holds every path with a high fused ratio."""
+    """Blocks of the smallest element that holds every path with a high fused ratio.
+
+    Without an article or main element, headings just before it belong to it.
+    """
     paths: dict[tuple[str, ...], list[int]] = {}
     for i, (elements, _) in enumerate(found):
         paths.setdefault(tuple(x.partition(".")[0] for x in elements), []).append(i)
@@ -88,7 +117,11 @@ def content(found: list[tuple[tuple[str, ...], str]]) -> list[str]:
     around = inside[0][:common]
     main = next((k for k, x in enumerate(around) if x.startswith(("article.", "main."))), None)
     around = around if main is None else around[:main + 1]
-    return [text for elements, text in found if elements[:len(around)] == around]
+    inner = [i for i, (elements, _) in enumerate(found) if elements[:len(around)] == around]
+    first = inner[0]
+    while main is None and first and re.match(r"h[1-6]\.", "".join(found[first - 1][0][-1:])):
+        first -= 1
+    return [found[i][1] for i in [*range(first, inner[0]), *inner]]
 
 
 def main_text(pages: DataFrame, column: str = "html") -> DataFrame:
