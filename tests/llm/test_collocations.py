@@ -52,10 +52,9 @@ def rows():
     return [(*r, "own", 7) for r in rows]
 
 
-def test_texts_are_taken_apart_in_small_pieces(monkeypatch):
-    monkeypatch.setattr(words, "PIECE", 10)
+def test_texts_are_taken_apart_in_small_pieces():
     batch = pa.RecordBatch.from_pydict({"text": ["abc", None, "é" * 30, "", "abcd", "abcd", "x"]})
-    parts = list(words.small_batches(iter([batch, batch.slice(0, 0)]), 0))
+    parts = list(words.small_batches(iter([batch, batch.slice(0, 0)]), 0, 10))
     assert len(parts) > 2 and [x for p in parts for x in p.column(0).to_pylist()] == batch.column(0).to_pylist()
 
 
