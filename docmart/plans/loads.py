@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docmart.functions import columns as C
@@ -73,11 +73,17 @@ def session_rows(winners: DataFrame, loaded_at=None) -> DataFrame:
     return _session_checked(_session_docs(winners), loaded_at)
 
 
-def _event_docs(docs: DataFrame) -> DataFrame:
+def _event_docs(docs: DataFrame, *more: Column) -> DataFrame:
     return docs.select(
         "event_id", "timestamp",
         F.coalesce(F.col("event_type"), F.lit("unknown")).alias("event_type"),
-        F.col("details.page").alias("page_url"), ORDER_COL)
+        F.col("details.page").alias("page_url"), ORDER_COL, *more)
+
+
+def event_rows_without_erased(wh: Warehouse, docs: DataFrame, loaded_at=None) -> DataFrame:
+    """Event table rows from all event documents, without those whose winner belongs to an erased user."""
+    winners = dedup_first(_event_docs(docs, F.col("details.user_id").alias("_user")), COLLECTIONS["event_logs"][1])
+    return _event_checked(wh.without_erased(winners, F.col("_user")), loaded_at)
 
 
 def _event_checked(rows: DataFrame, loaded_at=None) -> DataFrame:
@@ -143,15 +149,18 @@ def table_rows(spark: SparkSession, source_dir: str, collection: str, loaded_at=
 
 
 def load_collection(wh: Warehouse, source_dir: str, collection: str, loaded_at=None,
-                    table_collection: str | None = None, fmt: str = "parquet") -> dict:
+                    table_collection: str | None = None, fmt: str = "parquet", keep: bool = False) -> dict:
     """Load one collection (or a later batch of it) into its warehouse table by upsert.
 
-    ``fmt`` is the collections' file format: Parquet, or JSON lines as document stores export
+    ``keep`` keeps what the load replaces, so that it can be undone.  Erased users stay out.  ``fmt`` is the collections' file format: Parquet, or JSON lines as document stores export
     them (read with the declared schema, failing on malformed records).
     """
     spec = ROWS[table_collection or collection][0]
-    rows = table_rows(wh.spark, source_dir, collection, loaded_at, table_collection, fmt)
-    return wh.load(spec, rows)
+    if spec is EVENTS_TABLE and wh.fs.exists(f"{wh.root}/erased_users"):
+        rows = event_rows_without_erased(wh, scan_collection(wh.spark, source_dir, collection, fmt), loaded_at)
+    else:
+        rows = table_rows(wh.spark, source_dir, collection, loaded_at, table_collection, fmt)
+    return wh.load(spec, rows, keep=keep)
 
 
 def fresh_warehouse(spark: SparkSession, name: str = "warehouse") -> Warehouse:

@@ -62,17 +62,17 @@ def support_efficiency_daily(tickets: DataFrame) -> DataFrame:
     )
 
 
-def refresh_mart(wh: Warehouse, mart: str, mode: str = "upsert") -> dict:
+def refresh_mart(wh: Warehouse, mart: str, mode: str = "upsert", keep: bool = False) -> dict:
     """Recompute a mart from the warehouse's fact table and store it.
 
     ``upsert`` overwrites recomputed groups and keeps groups that no longer exist, as the daily
-    job always has; ``replace`` stores only current groups.
+    job always has; ``replace`` stores only current groups.  ``keep`` allows the refresh to be undone.
     """
     if mart == USER_ACTIVITY_TABLE.name:
         fresh, spec = user_activity_daily(wh.read(SESSIONS_TABLE)), USER_ACTIVITY_TABLE
     else:
         fresh, spec = support_efficiency_daily(wh.read(TICKETS_TABLE)), SUPPORT_EFFICIENCY_TABLE
-    return wh.load(spec, fresh, mode=mode)
+    return wh.load(spec, fresh, mode=mode, keep=keep)
 
 
 def build_user_activity_daily(spark: SparkSession, source_dir: str) -> DataFrame:

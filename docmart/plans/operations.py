@@ -27,7 +27,7 @@ WAREHOUSE_BOUNDS = ("2024-01-01", "2024-05-01")
 
 # ---------------------------------------------------------------- catalog
 def init_warehouse_catalog(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
-    """Declare the layers and seven tables (twice, to show it is safe to repeat) and list them.
+    """Declare the layers and seven tables by name (twice, to show it is safe to repeat) and list them.
 
     The source collections' column types are read from their file footers (no rows) and must
     match the declared document schemas the loads read them with.
@@ -40,8 +40,12 @@ def init_warehouse_catalog(spark: SparkSession, source_dir: str, root: str | Non
         missing = [c for c in declared if c not in have]
         if missing:
             raise ValueError(f"{name}: missing columns {missing}")
+        wrong = {c: have[c].simpleString() for c, t in declared.items() if have[c].simpleString() != t.simpleString()}
+        if wrong:
+            raise ValueError(f"{name}: columns of other types than declared: {wrong}")
     wh = Warehouse(spark, root or scratch_dir(spark, "warehouse"))
-    wh.init_catalog()
+    wh.declare_tables()
+    wh.declare_tables()
     specs = wh.init_catalog()
     rows = [(s.layer, s.name, ",".join(s.data_columns), ",".join(s.key),
              PARTITION_COL if s.partitioned else None) for s in specs]

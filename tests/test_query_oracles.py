@@ -3,7 +3,7 @@
 import pytest
 
 from compare import assert_same
-from docmart.plans import activity, catalog, operations, pipeline, quality, support, synthetic
+from docmart.plans import activity, business, catalog, history, loads, operations, pipeline, quality, support, synthetic
 
 CASES = [
     (quality.check_table_constraints, quality.CHECK_TABLE_CONSTRAINTS_SQL),
@@ -60,6 +60,10 @@ CASES = [
     (pipeline.resume_interrupted_load, pipeline.RESUME_INTERRUPTED_LOAD_SQL),
     (operations.init_warehouse_catalog, operations.INIT_WAREHOUSE_CATALOG_SQL),
     (synthetic.seed_sources_if_empty, synthetic.SEED_SOURCES_IF_EMPTY_SQL),
+    (business.daily_business_report, business.DAILY_BUSINESS_REPORT_SQL),
+    (business.revenue_by_landing_page, business.REVENUE_BY_LANDING_PAGE_SQL),
+    (history.build_product_history, history.PRODUCT_HISTORY_SQL),
+    (history.undo_last_load, loads.TICKETS_TABLE_SQL),
 ]
 
 
@@ -97,6 +101,7 @@ ODD_SAFE = [
     (catalog.product_price_changes, catalog.PRODUCT_PRICE_CHANGES_SQL),
     (operations.inject_duplicate_documents, operations.INJECT_DUPLICATE_DOCUMENTS_SQL),
     (operations.incremental_event_load, operations.INCREMENTAL_EVENT_LOAD_SQL),
+    (business.revenue_by_landing_page, business.REVENUE_BY_LANDING_PAGE_SQL),
 ]
 
 
