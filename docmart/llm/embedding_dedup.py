@@ -12,12 +12,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from docmart.llm.common import connected_components, saved, table
 
-#: Vectors for one pivot, and the most pivots.  More pivots than that would make finding the home dear.
+#: Vectors of a label for one pivot, and the most pivots.  More pivots than that would make finding the home dear.
 PER_PIVOT, MOST_PIVOTS = 5_000, 4_096
 #: Vectors compared in one piece; a larger cell is cut into blocks that meet in pairs.
 BLOCK = 2_048
@@ -31,15 +31,18 @@ def _unit(vectors: pd.Series) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def _assign(pivots: np.ndarray, radius: float):
+def _assign(pivots: dict[str, np.ndarray], radius: float):
+    """Place each vector in the cells of its label; a label without pivots is one cell."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            if batch.empty:
-                continue
-            distance = np.sqrt(np.maximum(2 - 2 * _unit(batch["vector"]) @ pivots.T, 0))
-            nearest = distance.argmin(axis=1)
-            row, cell = np.nonzero(distance <= distance.min(axis=1, keepdims=True) + 2 * radius + 1e-6)
-            yield batch.iloc[row].assign(cell=cell.astype("int32"), home=cell == nearest[row])
+            for label, own in batch.groupby("label"):
+                if label not in pivots:
+                    yield own.assign(cell=np.int32(0), home=True)
+                    continue
+                distance = np.sqrt(np.maximum(2 - 2 * _unit(own["vector"]) @ pivots[label].T, 0))
+                nearest = distance.argmin(axis=1)
+                row, cell = np.nonzero(distance <= distance.min(axis=1, keepdims=True) + 2 * radius + 1e-6)
+                yield own.iloc[row].assign(cell=cell.astype("int32"), home=cell == nearest[row])
 
     return run
 
@@ -77,12 +80,13 @@ def linked_classes(classes: DataFrame, cosine: float) -> DataFrame:
 
     A vector may come in several rows; its counts add up.
     """
-    total = classes.count()
-    some = classes.orderBy(F.xxhash64("class_id")).limit(min(MOST_PIVOTS, 1 + total // PER_PIVOT)).toPandas()
-    if some.empty:
-        return classes.sparkSession.createDataFrame([], "a long, b long, n long")
-    radius = float(np.sqrt(2 - 2 * cosine))
-    members = saved(classes.mapInPandas(_assign(_unit(some["vector"]), radius), _MEMBER), "cells")
+    each = max(PER_PIVOT, -(-classes.count() // MOST_PIVOTS))
+    sizes = classes.groupBy("label").agg(F.expr(f"count(*) div {each}").alias("pivots")).where("pivots > 1")
+    place = F.row_number().over(Window.partitionBy("label").orderBy(F.xxhash64("class_id")))
+    some = (classes.withColumn("place", place).where(F.col("place") <= MOST_PIVOTS).join(sizes, "label")
+            .where("place <= pivots").select("label", "vector").toPandas())  # at most MOST_PIVOTS
+    pivots = {label: _unit(own["vector"]) for label, own in some.groupby("label")}
+    members = saved(classes.mapInPandas(_assign(pivots, float(np.sqrt(2 - 2 * cosine))), _MEMBER), "cells")
     cell = ["label", "cell"]
     blocks = saved(members.groupBy(cell).agg(F.ceil(F.count("*") / BLOCK).alias("blocks")), "blocks")
     # A vector searches from its own block in every block of the cell, and is found in its own from every block.
@@ -101,18 +105,16 @@ def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.93) -> DataFram
     """Link vectors of equal label whose cosine is at least ``cosine``, and group what is linked.
 
     Adds ``n_links`` (other rows linked directly), ``component_id`` (the smallest ``vec_id`` reachable, itself
-    included) and ``kept``.  A null label, and a vector that is null, zero, of another length than most
-    or holds null or non-finite numbers, links with nothing.  Equal vectors are compared once.
+    included) and ``kept``.  A null label, and a vector that is null, zero or holds null or non-finite numbers,
+    links with nothing.  Only vectors of equal length are compared, and equal ones only once.
     """
     named = F.col("embedding").cast("array<double>")
     finite = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    rows = saved(vectors.select("vec_id", F.col("label").cast("string").alias("label"), named.alias("vector"))
-                 .withColumn("usable", F.coalesce(F.col("label").isNotNull() & (F.size("vector") > 0) & finite
+    rows = saved(vectors.select("vec_id", F.concat_ws(" ", F.size("embedding"), "label").alias("label"), named.alias("vector"),
+                                 F.col("label").isNotNull().alias("named"))
+                 .withColumn("usable", F.coalesce(F.col("named") & (F.size("vector") > 0) & finite
                                                   & F.exists("vector", lambda x: x != 0), F.lit(False))), "vectors")
-    usable = rows.where("usable")
-    length = usable.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    usable = usable.where(F.size("vector") == (length.n if length else 0))
-    classes = saved(usable.groupBy("label", "vector").agg(F.count("*").alias("copies"), F.min("vec_id").alias("first"))
+    classes = saved(rows.where("usable").groupBy("label", "vector").agg(F.count("*").alias("copies"), F.min("vec_id").alias("first"))
                     .withColumn("class_id", F.monotonically_increasing_id()), "classes")
     links = saved(linked_classes(classes.select("class_id", "label", "vector", "copies"), cosine), "vector_links")
     roots = connected_components(links.select("a", "b")).withColumnRenamed("node", "class_id")

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 
 import numpy as np
 import pandas as pd
@@ -21,7 +22,7 @@ from docmart.llm.common import table
 
 PIECE = re.compile(
     r"<!--.*?(?:-->|\Z)|<(?P<raw>script|style|noscript|template|textarea|title|svg|iframe)\b.*?(?:</(?P=raw)\s*>|\Z)"
-    r"|<(?P<end>/?)(?P<tag>[a-z][\w:-]*)(?P<attributes>(?:\"[^\"]*\"|'[^']*'|[^<>\"'])*)(?:>|\Z)|<[!?/][^>]*(?:>|\Z)|(?P<text>[^<]+|<)",
+    r"|<(?P<end>/?)(?P<tag>[a-z][\w:-]*)(?P<attributes>(?:=\s*(?:\"[^\"]*\"|'[^']*')|[^<>])*+)(?:>|\Z)|<[!?/][^>]*(?:>|\Z)|(?P<text>[^<]+|<)",
     re.I | re.S)
 INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span "
              "strike strong sub sup time tt u var wbr br".split())
@@ -29,18 +30,39 @@ EMPTY = set("area base br col embed hr img input link meta param source track wb
 #: An open one of these ends where the next one of its kind begins.
 IMPLIED = set("p li dt dd tr td th option".split())
 ASIDE_TAGS = set("nav header footer aside form menu dialog button select head".split())
+#: Names of parts that often outweigh the article, names of other parts beside it, and words about their place or form.
+REPLIES = re.compile("comments?|disqus|respond|replies|reply", re.I)
 ASIDE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|banner|promo\w*|nav\w*|menu|breadcrumbs?|header|footer|side-?bar|widget|comments?|"
-    r"disqus|respond|replies|reply|notice|cookies?|consent|gdpr|alert|popup|modal|newsletter|subscribe|related|share|sharing|"
-    r"social|login|search)(?:$|[\s_-])", re.I)
-#: Parts that often outweigh the article.
-REPLIES = re.compile(r"(?:^|[\s_-])(?:comments?|disqus|respond|replies|reply)(?:$|[\s_-])", re.I)
-#: Elements that no name marks off.
+    r"ads?|advert\w*|sponsor\w*|banner|promo\w*|nav\w*|menu|breadcrumbs?|header|footer|side|sidebar|widget|notice|cookies?|consent|gdpr|"
+    r"alert|popup|modal|newsletter|subscribe|related|share|sharing|social|login|search", re.I)
+FORM_NAMES = re.compile(
+    r"main|site|page|top|left|right|bottom|middle|inner|outer|primary|secondary|global|sticky|box|area|bar|wrap|wrapper|container|section|"
+    r"block|list|form|field|panel|row|column|item|items|links?|icons?|buttons?|posts?|articles?|stories|reader|user|thread|body|text|slot|\d*", re.I)
+#: Elements that no name marks off, unless they lie in an article.
 KEPT_TAGS = set("html body main article".split())
+HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
+#: Elements nested deeper belong to the last one above.
+DEEPEST = 200
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 MARKS = re.compile(r"[.,;:!?。，、！？]")
 
 
+def _marked(names: list[str]) -> bool | None:
+    """Whether classes and ids mark an element as replies (true) or as another part beside the article; else none.
+
+    All words of a name must fit: ``search-form`` does, ``search-engines`` does not.
+    """
+    found = None
+    for name in names:
+        words = re.split("[_-]", name)
+        if all(FORM_NAMES.fullmatch(w) or ASIDE_NAMES.fullmatch(w) or REPLIES.fullmatch(w) for w in words):
+            if any(map(REPLIES.fullmatch, words)):
+                return True
+            if any(map(ASIDE_NAMES.fullmatch, words)):
+                found = False
+    return found
+
+
 def _without_marked(found: list[tuple[tuple[str, ...], str, dict[str, bool]]]) -> list[tuple[tuple[str, ...], str]]:
     """Leave out blocks in elements marked off by name: numbered names, and whether they are replies.
 
@@ -68,10 +90,17 @@ def blocks(page: str) -> list[tuple[tuple[str, ...], str]]:
     """
     open_: list[tuple[str, str, bool, bool | None]] = []  # tag, numbered name, marked off by tag; by name: if as replies
     found, words, n = [], [], 0
+    count, deeper = Counter(), Counter()  # open elements of each tag, and those that lie too deep
+
+    def off_by_tag() -> bool:
+        off = [i for i, x in enumerate(open_) if x[2]]
+        if off and open_[-1][0] in HEADINGS and all(open_[i][0] == "header" for i in off):  # an article's own headline
+            return not any(x[0] in ("article", "main") for x in open_[:off[0]])
+        return bool(off)
 
     def close_block() -> None:
-        text = " ".join(html.unescape("".join(words)).split())
-        if text and not any(x[2] for x in open_):
+        text = " ".join(html.unescape("".join(words)).split()) if words else ""
+        if text and not off_by_tag():
             found.append((tuple(x[1] for x in open_), text, {x[1]: x[3] for x in open_ if x[3] is not None}))
         words.clear()
 
@@ -81,17 +110,27 @@ def blocks(page: str) -> list[tuple[tuple[str, ...], str]]:
         tag = (piece["tag"] or "").lower()
         if tag == "br":
             words.append(" ")
-        names = [x for m in NAMES.finditer(piece["attributes"] or "") for x in m.groups() if x] if tag else []
-        named = any(map(REPLIES.search, names)) if tag not in KEPT_TAGS and any(map(ASIDE_NAMES.search, names)) else None
+        named = None
+        if tag and piece["attributes"] and tag not in HEADINGS and (tag not in KEPT_TAGS or count["article"]):
+            named = _marked([x for m in NAMES.finditer(piece["attributes"]) for value in m.groups() if value for x in value.split()])
         off = tag in ASIDE_TAGS or named is not None
-        if not tag or tag in INLINE and not (off and not piece["end"]) and not (piece["end"] and any(x[0] == tag for x in open_)):
+        if not tag or tag in INLINE and not (off and not piece["end"]) and not (piece["end"] and count[tag]):
             continue
         close_block()
-        last = next((i for i in range(len(open_) - 1, -1, -1) if open_[i][0] == tag), None)
+        if piece["end"] and deeper[tag]:
+            deeper[tag] -= 1
+            continue
+        last = next(i for i in range(len(open_) - 1, -1, -1) if open_[i][0] == tag) if count[tag] else None
         if last is not None and (piece["end"] or tag in IMPLIED and not any(x[0] in ("ul", "ol", "dl", "table") for x in open_[last + 1:])):
+            count.subtract(x[0] for x in open_[last:])
             del open_[last:]
+            deeper.clear()
         if not piece["end"] and tag not in EMPTY:
+            if len(open_) == DEEPEST:
+                deeper[tag] += 1
+                continue
             n += 1
+            count[tag] += 1
             open_.append((tag, f"{tag}.{n}", tag in ASIDE_TAGS, named))
     close_block()
     return _without_marked(found)

@@ -45,23 +45,47 @@ def alias_links(pages: DataFrame) -> DataFrame:
     link, refresh = tag("link", r"rel\s*=\s*[\"']?canonical"), tag("meta", r"http-equiv\s*=\s*[\"']?refresh")
     others = F.array(F.regexp_extract(link, r"(?i)\bhref\s*=\s*[\"']?\s*([^\"'\s>]+)", 1),
                      F.regexp_extract(refresh, r"(?i)\burl\s*=\s*[\"']?\s*([^\"'\s>]+)", 1))
-    found = pages.select("url", F.explode_outer(others).alias("other")).where("url is not null and other <> ''")
-    root = F.concat(F.regexp_extract("url", r"(?s)^(.*?://[^/?#]*)", 1), "other")
-    other = F.when(F.col("other").startswith("//"), F.concat(F.regexp_extract("url", r"(?s)^(.*?:)//", 1), "other")).when(
-        F.col("other").startswith("/"), root).otherwise(F.col("other"))
-    return found.select("url", F.regexp_replace(other, "&amp;", "&").alias("other"))
+    found = pages.select("url", F.explode_outer(others).alias("other")).where("url like '%://%' and other <> ''")
+    return found.select("url", resolved(F.regexp_replace("other", "&amp;", "&"), F.col("url")).alias("other"))
+
+
+def resolved(link: Column, base: Column) -> Column:
+    """The full address that a link on the page ``base`` leads to."""
+    part = lambda pattern: F.regexp_extract(base, f"(?s)^({pattern})", 1)
+    site = part(r".*?://[^/?#]*")
+    place = F.when(link.startswith("/"), link).otherwise(F.concat(
+        F.coalesce(F.nullif(F.regexp_extract(base, r"(?s)^.*?://[^/?#]*(/(?:[^?#]*/)?)", 1), F.lit("")), F.lit("/")), link))
+    steps = F.aggregate(  # "." stays and ".." goes up
+        F.split(F.regexp_extract(place, r"(?s)^([^?#]*)", 1), "/"), F.array().cast("array<string>"),
+        lambda way, step: F.when(step == "..", F.slice(way, 1, F.greatest(F.size(way) - 1, F.lit(1)))).when(step == ".", way)
+        .otherwise(F.array_append(way, step)))
+    rest = F.regexp_extract(place, r"(?s)^[^?#]*(.*)", 1)
+    return (F.when(link.rlike("^[A-Za-z][A-Za-z0-9+.-]*:"), link)
+            .when(link.startswith("//"), F.concat(part(".*?:(?=//)"), link))
+            .when(link.startswith("?"), F.concat(part("[^?#]*"), link))
+            .when(link.startswith("#"), base)
+            .otherwise(F.concat(site, F.array_join(steps, "/"), rest)))
+
+
+def same_address(url: str) -> Column:
+    """An address without its fragment, its scheme and host in lower case, and with a path."""
+    whole = F.substring_index(url, "#", 1)
+    site = F.regexp_extract(whole, r"(?s)^(.*?://[^/?#]*)", 1)
+    rest = F.substring(whole, F.length(site) + 1, F.length(whole))
+    return F.concat(F.translate(site, string.ascii_uppercase, string.ascii_lowercase),
+                    F.when((site != "") & ~rest.startswith("/"), F.lit("/")).otherwise(F.lit("")), rest)
 
 
 def url_verdicts(pages: DataFrame, rules: list[tuple[str, str, str]], more_links: DataFrame | None = None) -> DataFrame:
     """Add ``host``, ``path``, ``rule`` and ``verdict`` to the columns ``page_id`` and ``url`` of every page.
 
-    Redirects seen by a crawler can be passed as ``more_links`` with columns ``url`` and ``other``.  A
-    fragment does not tell addresses apart.  Pages without a rule or a linked address that has one are
+    Redirects seen by a crawler can be passed as ``more_links`` with columns ``url`` and ``other``.  Neither a
+    fragment nor the letter case of a host tells addresses apart.  Every row is judged, repeated ones too.  Pages without a rule or a linked address that has one are
     allowed, and so are null addresses.
     """
     links = alias_links(pages)
     links = links if more_links is None else links.unionByName(more_links.select("url", "other"))
-    node = lambda c: F.xxhash64(F.substring_index(c, "#", 1))
+    node = lambda c: F.xxhash64(same_address(c))
     links = saved(links.select("url", "other", node("url").alias("a"), node("other").alias("b")), "aliases")
     roots = saved(connected_components(links.select("a", "b")), "alias_components")
     ends = links.select("url", F.col("a").alias("node")).union(links.select("other", "b")).distinct()
