@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from docmart.functions import columns as C
 from docmart.operators.dedup import dedup_first
 from docmart.session import prepare, scratch_dir
-from docmart.sources.collections import scan_collection
+from docmart.sources.collections import scan_collection, scan_export
 from docmart.sources.schemas import (
     COLLECTIONS, EVENTS_TABLE, ORDER_COL, PARTITION_COL, PRODUCTS_TABLE, SESSIONS_TABLE, TICKETS_TABLE,
     USERS_TABLE,
@@ -143,9 +143,21 @@ def table_rows(spark: SparkSession, source_dir: str, collection: str, loaded_at=
     ``table_collection`` names the table when a later batch (``product_updates``,
     ``ticket_updates``) is loaded into its base collection's table.
     """
-    spec, per_document, checked = ROWS[table_collection or collection]
-    docs = per_document(scan_collection(spark, source_dir, collection, fmt))
-    return checked(dedup_first(docs, COLLECTIONS[collection][1]), loaded_at)
+    return rows_of_documents(scan_collection(spark, source_dir, collection, fmt), table_collection or collection, loaded_at)
+
+
+def rows_of_documents(docs: DataFrame, collection: str, loaded_at=None) -> DataFrame:
+    """Rows of the collection's table from all its documents."""
+    _, per_document, checked = ROWS[collection]
+    return checked(dedup_first(per_document(docs), COLLECTIONS[collection][1]), loaded_at)
+
+
+def load_export(wh: Warehouse, location: str, collection: str, loaded_at=None, fmt: str = "json", **options) -> dict:
+    """Load a collection from its database's own export files; ``fmt`` and ``options`` go to the reader."""
+    docs = scan_export(wh.spark, location, collection, fmt, **options)
+    rows = (event_rows_without_erased(wh, docs, loaded_at) if collection == "event_logs" and wh.fs.exists(f"{wh.root}/erased_users")
+            else rows_of_documents(docs, collection, loaded_at))
+    return wh.load(ROWS[collection][0], rows)
 
 
 def load_collection(wh: Warehouse, source_dir: str, collection: str, loaded_at=None,

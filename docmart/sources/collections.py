@@ -7,8 +7,9 @@ than turning into a row of NULLs, and ``_ord`` carries arrival order.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from docmart.sources.schemas import COLLECTIONS, ORDER_COL
 
@@ -31,6 +32,41 @@ def scan_collection(spark: SparkSession, source_dir: str, name: str, fmt: str =
     return reader.options(**options).load(collection_path(source_dir, name, fmt))
 
 
+def _wrapped(kind: T.DataType) -> T.DataType:
+    """A type as a document store exports it: times are objects with the single field ``$date``."""
+    if isinstance(kind, T.TimestampType):
+        return T.StructType([T.StructField("$date", T.StringType())])
+    if isinstance(kind, T.ArrayType):
+        return T.ArrayType(_wrapped(kind.elementType))
+    if isinstance(kind, T.StructType):
+        return T.StructType([T.StructField(f.name, _wrapped(f.dataType)) for f in kind])
+    return kind
+
+
+def _unwrapped(value: Column, kind: T.DataType) -> Column:
+    if isinstance(kind, T.TimestampType):
+        text = value["$date"]
+        wrong = F.raise_error(F.concat(F.lit("not a time: "), F.to_json(F.struct(value)))).cast("timestamp")
+        return F.when(value.isNotNull(), F.coalesce(text.try_cast("timestamp"), wrong))
+    if isinstance(kind, T.ArrayType):
+        return F.transform(value, lambda x: _unwrapped(x, kind.elementType))
+    if isinstance(kind, T.StructType):
+        fields = F.struct(*(_unwrapped(value[f.name], f.dataType).alias(f.name) for f in kind))
+        return F.when(value.isNotNull(), fields)
+    return value
+
+
+def scan_export(spark: SparkSession, location: str, name: str, fmt: str = "json", **options) -> DataFrame:
+    """A collection from its database's export files, one document a line, with times as ``{"$date": "..."}``.
+
+    ``location``, ``fmt`` and ``options`` are the reader's.  Fields are read as declared, further ones such as
+    ``_id`` are left out.  A line that is no valid document, or a time that is none, fails the job.
+    """
+    schema = COLLECTIONS[name][0]
+    docs = spark.read.schema(_wrapped(schema)).format(fmt).options(**{"mode": "FAILFAST", **options}).load(location)
+    return docs.select(*(_unwrapped(F.col(f.name), f.dataType).alias(f.name) for f in schema))
+
+
 def scan_user_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
     """The raw session documents, nothing dropped or defaulted."""
     return scan_collection(spark, source_dir, "user_sessions")
