@@ -2,7 +2,8 @@
 
 The words of a text give shingles of five words.  Windows of ``2 * step`` shingles start every ``step``
 shingles, so every stretch of up to ``step`` shingles lies whole in one of them.  Short notices have
-windows of their own with a shorter step, so that other notices beside them do not outnumber them.  Only
+windows of their own with a shorter step, so that other notices beside them do not outnumber them, and
+whole licence texts have longer ones.  Only
 shingles that some notice of a window's step has can be shared, and only these are hashed.  Each of the
 64 MinHash values of a window is a band of its own: a notice that makes up the share s of its window is
 retrieved with probability 1 - (1 - s)^64.  Under 16 shingles s is a fifth or more, which gives
@@ -18,10 +19,38 @@ from pyspark.sql import functions as F
 from docmart.llm.common import saved, table, text_key, word_hashes
 
 SHINGLE, BANDS = 5, 64
-#: The longest step.  Notices of under a quarter as many shingles have a step of twice their length.
+#: The usual step.  Notices of under a quarter as many shingles have a step of twice their length, and those with
+#: more shingles one of the next power of two.
 STEP = 64
 
-#: Usual notices of common licences.
+_AS_IS = """THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED
+TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR
+COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE,
+ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."""
+#: Whole texts of short licences, without the copyright line.
+MIT = f"""Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation
+files (the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy,
+modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software
+is furnished to do so, subject to the following conditions: The above copyright notice and this permission notice shall be
+included in all copies or substantial portions of the Software. {_AS_IS}"""
+ISC = """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted,
+provided that the above copyright notice and this permission notice appear in all copies. THE SOFTWARE IS PROVIDED "AS IS" AND
+THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND
+FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES
+WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION,
+ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE."""
+BSD = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following
+conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list of conditions and the
+following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the
+following disclaimer in the documentation and/or other materials provided with the distribution. THIS SOFTWARE IS PROVIDED BY THE
+COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED
+WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR
+CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT
+LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED
+AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY
+WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
+
+#: Usual notices of common licences, and whole texts.
 NOTICES = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("MIT", "Released under the MIT License."),
@@ -34,6 +63,7 @@ NOTICES = [
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC-BY-ND-4.0", "Licensed under CC BY-ND 4.0."),
+    ("MIT", MIT), ("ISC", ISC), ("BSD", BSD),
 ]
 
 
@@ -55,14 +85,15 @@ def license_notices(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES, c
     ``share`` is the share of the notice's distinct shingles in one window, ``containment`` at least.
     Where notices overlap the one with the highest share counts, word by word.
     Case and punctuation do not matter.  ``notices`` is a list small enough to stand in the query, each
-    of five words or more and at most 64 shingles.  Null texts have none.
+    of five words or more.  Null and empty texts have none, and rows that repeat both id and text count as one.
     """
     spark = docs.sparkSession
     known = spark.createDataFrame([(i, *x) for i, x in enumerate(notices)], "notice int, license string, text string")
     known = known.withColumn("words", F.filter(word_hashes("text"), lambda w: w != F.xxhash64(F.lit(""))))
     known = saved(known.select("notice", "license", _shingles("words").alias("shingles")), "notices")
     size = F.size("shingles")
-    parts = known.select("notice", F.when(size < STEP // 4, 2 * size).otherwise(STEP).alias("step"),
+    parts = known.select("notice", F.when(size < STEP // 4, 2 * size).when(size <= STEP, STEP)
+                         .otherwise(F.pow(F.lit(2), F.ceil(F.log2(size))).cast("int")).alias("step"),
                          F.explode("shingles").alias("shingle")).distinct()
     wanted = [r.shingle for r in parts.select("shingle").distinct().collect()]  # a few hundred constants
 
