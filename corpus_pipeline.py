@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docmart.llm.common import saved, table
+from docmart.llm.common import SPACES, saved, table
 from docmart.llm.contamination import drop_contaminated
 from docmart.llm.line_dedup import without_repeated_lines
 from docmart.llm.simhash_dedup import drop_near_duplicates
@@ -22,14 +22,21 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Delete later copies of passages of 50 words or more, and documents of which no word is left."""
+    """Delete later copies of passages of 50 words or more, and documents that mostly consisted of them.
+
+    A document that loses more than half of its words is a changed copy of earlier ones.  What is left of it
+    would no longer resemble them, so the stage after this one could not tell.
+    """
     others = F.struct(*(c for c in docs.columns if c != "text")).alias("others")  # of any name
-    cleaned = without_repeated_lines(docs.select("doc_id", "text", others))
+    words = lambda text: F.size(F.array_remove(F.split(text, SPACES), ""))
+    size = words("text").alias("size")
+    cleaned = without_repeated_lines(docs.select("doc_id", "text", size, others))
     columns = {c: F.col("text") if c == "text" else F.col("others")[c] for c in docs.columns}
     if "n_chars" in columns:
         columns["n_chars"] = F.when(F.col("repeated").isNull(), columns["n_chars"]).otherwise(
             F.length("text")).cast(docs.schema["n_chars"].dataType)
-    return cleaned.where("repeated is null or text rlike '[^\\\\s]'").select(*(x.alias(c) for c, x in columns.items()))
+    kept = F.col("repeated").isNull() | (2 * words("text") >= F.greatest("size", F.lit(1)))
+    return cleaned.where(kept).select(*(x.alias(c) for c, x in columns.items()))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
