@@ -67,7 +67,8 @@ def backfill_session_month(spark: SparkSession, source_dir: str, month: str = "2
     wh = fresh_warehouse(spark)
     load_collection(wh, source_dir, "user_sessions", loaded_at_1 or DEFAULT_LOADED_AT)
     rows = session_rows(winners_of(spark, source_dir, "user_sessions"), loaded_at_2 or SECOND_LOADED_AT)
-    wh.load(SESSIONS_TABLE, rows.where(F.col(PARTITION_COL) == month))
+    first = F.lit(f"{month}-01").cast("timestamp")  # a range of the key, which reaches the scan
+    wh.load(SESSIONS_TABLE, rows.where((F.col("start_time") >= first) & (F.col("start_time") < F.add_months(first, 1).cast("timestamp"))))
     return wh.read(SESSIONS_TABLE)
 
 

@@ -39,6 +39,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from docmart.operators.upsert import upsert
 from docmart.operators.validate import ConstraintViolation, constraint_violations
 from docmart.sources.filesystem import FileSystem
 from docmart.sources.schemas import LAYERS, PARTITION_COL, TABLES, TableSpec
@@ -234,8 +235,7 @@ class Warehouse:
                 merged_dir = f"{stage}/merged"
                 current = self.read_months(spec, overlap)
                 new_rows = staged.where(F.col(PARTITION_COL).isin(overlap))
-                kept = current.join(new_rows.select(*spec.key), list(spec.key), "left_anti")
-                self._write(kept.unionByName(new_rows), spec, merged_dir)
+                self._write(upsert(current, new_rows, spec.key), spec, merged_dir)
                 for m in months:
                     if m not in overlap:
                         self.fs.rename(f"{batch_dir}/{PARTITION_COL}={m}", f"{merged_dir}/{PARTITION_COL}={m}")
@@ -246,9 +246,7 @@ class Warehouse:
         else:
             if mode == "upsert" and self.fs.has_files(table):
                 merged_dir = f"{stage}/merged"
-                current = self.read(spec)
-                kept = current.join(staged.select(*spec.key), list(spec.key), "left_anti")
-                self._write(kept.unionByName(staged), spec, merged_dir)
+                self._write(upsert(self.read(spec), staged, spec.key), spec, merged_dir)
                 source = merged_dir
             else:
                 source = batch_dir
