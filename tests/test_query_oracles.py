@@ -3,7 +3,9 @@
 import pytest
 
 from compare import assert_same
-from docmart.plans import activity, business, catalog, history, loads, operations, pipeline, quality, support, synthetic
+from docmart.plans import (
+    activity, business, capacity, catalog, customers, history, loads, operations, pipeline, quality, support, synthetic,
+)
 
 CASES = [
     (quality.check_table_constraints, quality.CHECK_TABLE_CONSTRAINTS_SQL),
@@ -64,6 +66,10 @@ CASES = [
     (business.revenue_by_landing_page, business.REVENUE_BY_LANDING_PAGE_SQL),
     (history.build_product_history, history.PRODUCT_HISTORY_SQL),
     (history.undo_last_load, loads.TICKETS_TABLE_SQL),
+    (customers.products_bought_together, customers.PRODUCTS_BOUGHT_TOGETHER_SQL),
+    (customers.abandoned_cart_reminders, customers.ABANDONED_CART_REMINDERS_SQL),
+    (customers.tickets_after_purchase, customers.TICKETS_AFTER_PURCHASE_SQL),
+    (capacity.concurrent_sessions_hourly, capacity.CONCURRENT_SESSIONS_HOURLY_SQL),
 ]
 
 
@@ -102,6 +108,10 @@ ODD_SAFE = [
     (operations.inject_duplicate_documents, operations.INJECT_DUPLICATE_DOCUMENTS_SQL),
     (operations.incremental_event_load, operations.INCREMENTAL_EVENT_LOAD_SQL),
     (business.revenue_by_landing_page, business.REVENUE_BY_LANDING_PAGE_SQL),
+    (customers.products_bought_together, customers.PRODUCTS_BOUGHT_TOGETHER_SQL),
+    (customers.abandoned_cart_reminders, customers.ABANDONED_CART_REMINDERS_SQL),
+    (customers.tickets_after_purchase, customers.TICKETS_AFTER_PURCHASE_SQL),
+    (capacity.concurrent_sessions_hourly, capacity.CONCURRENT_SESSIONS_HOURLY_SQL),
 ]
 
 
