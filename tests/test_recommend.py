@@ -52,7 +52,7 @@ def test_recommendations_find_as_much_as_the_most_popular_products(spark, sf01):
         SELECT u, p AS product_id FROM (SELECT DISTINCT u FROM links WHERE learned), n WHERE (u, p) NOT IN (SELECT (u, p) FROM links WHERE learned)
         QUALIFY row_number() OVER (PARTITION BY u ORDER BY n DESC, p) <= 10""")
     hits = lambda table, user: con.execute(
-        f"SELECT count(DISTINCT u) FROM links JOIN {table} r ON r.{user} = u AND r.product_id = p WHERE NOT learned").fetchone()[0]
+        f"SELECT count(DISTINCT l.u) FROM links l JOIN {table} r ON r.{user} = l.u AND r.product_id = p WHERE NOT learned").fetchone()[0]
     assert hits("got", "user_id") >= 0.95 * hits("popular", "u") > 0
     assert len(got) == con.execute("SELECT count(*) FROM popular").fetchone()[0]
     assert not got.duplicated(["user_id", "rank"]).any() and not got.duplicated(["user_id", "product_id"]).any()
