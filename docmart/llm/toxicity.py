@@ -25,6 +25,10 @@ from docmart.llm.common import saved, table
 #: Labelled documents used at most; they are chosen by a hash of their id.
 LABELLED = 20_000
 VOTERS, FEATURES = 64, 512
+#: A term is considered if this many of the sampled toxic documents hold it, and one in so many of them.
+LEAST_COUNT, LEAST_ONE_IN = 3, 200
+#: Terms considered at most, the most frequent ones in sampled toxic documents.
+CONSIDERED = 40 * FEATURES
 BEGINNINGS = (4, 5, 6)
 WORDS = re.compile(r"[^\W\d_]+")
 
@@ -58,9 +62,9 @@ def find_terms(sample: DataFrame) -> tuple[list[str], list[int]]:
     toxic, clean = of.get(1, 0), of.get(0, 0)
     count = lambda rows, known: rows.select("text").mapInPandas(_count_terms(known), "term string, n long").groupBy("term").agg(
         F.sum("n").alias("n"))
-    least = max(3, toxic // 200)
+    least = max(LEAST_COUNT, toxic // LEAST_ONE_IN)
     often = {r.term: r.n for r in count(sample.where("toxic = 1"), None).where(F.col("n") >= least)
-             .orderBy(F.desc("n"), "term").limit(40 * FEATURES).collect()}
+             .orderBy(F.desc("n"), "term").limit(CONSIDERED).collect()}
     other = {r.term: r.n for r in count(sample.where("toxic = 0"), set(often)).collect()}
     lift = {t: n / max(toxic, 1) / ((other.get(t, 0) + 0.5) / (clean + 1)) for t, n in often.items()}
     found = sorted((t for t in often if lift[t] >= 3), key=lambda t: (-often[t] * np.log(lift[t]), t.endswith("*"), -len(t), t))

@@ -1,10 +1,10 @@
 """Write pages to WARC archives and read them back through a two-level index.
 
 The lower level holds one line for each capture, sorted by the address with its host reversed, in
-compressed blocks.  The upper level is a sparse directory with each block's first key.  A reader
-searches the directory, reads the one range of the index that a block takes, searches the block and
-reads the range of the archive that a record takes.  Pages with a payload that another page has
-are written as revisits without it.
+compressed blocks.  The upper level is a sparse directory with each block's first and last key.  A
+reader searches the directory, reads the one range of the index that a block takes, searches the block and
+reads the range of the archive that a record takes.  The directory is searched in tasks, one for each index file.
+Pages with a payload that another page has are written as revisits without it.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ import hashlib
 import json
 import re
 import uuid
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 
 import pandas as pd
@@ -28,7 +28,7 @@ from docmart.session import scratch_dir
 
 #: Captures in a block of the index.
 BLOCK = 1_000
-#: What a page without an address or id has in the archive.
+#: What a page without an id has in the archive.
 NONE = "none"
 
 
@@ -43,9 +43,10 @@ def _record(page_id, url, payload: bytes, refers_to, is_copy: bool) -> bytes:
     head = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     fields = {
         "WARC-Type": "revisit" if is_copy else "response", "WARC-Record-ID": f"<urn:page:{page_id}>",
-        "WARC-Target-URI": json.dumps(url)[1:-1] if url is not None else NONE, "WARC-Date": "1970-01-01T00:00:00Z",
-        "WARC-Payload-Digest": f"sha1:{digest}",
+        "WARC-Date": "1970-01-01T00:00:00Z", "WARC-Payload-Digest": f"sha1:{digest}",
     }
+    if url is not None:
+        fields["WARC-Target-URI"] = json.dumps(url)[1:-1]
     if is_copy:
         fields |= {"WARC-Refers-To": f"<urn:page:{refers_to}>",
                    "WARC-Profile": "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"}
@@ -124,22 +125,48 @@ def _parse(record: bytes) -> tuple:
     fields = dict(x.split(": ", 1) for x in head.decode().split("\r\n")[1:])
     http, _, payload = rest[:int(fields["Content-Length"])].partition(b"\r\n\r\n")
     number = lambda name: None if NONE in fields.get(name, NONE) else int(fields[name][10:-1])
-    kind, url = fields["WARC-Type"], fields["WARC-Target-URI"]
+    kind, url = fields["WARC-Type"], fields.get("WARC-Target-URI")
     size = int(re.search(rb"Content-Length: (\d+)", http)[1])
     page = payload.decode() if kind == "response" else None
-    return (number("WARC-Record-ID"), None if url == NONE else json.loads(f'"{url}"'), kind, number("WARC-Refers-To"),
+    return (number("WARC-Record-ID"), None if url is None else json.loads(f'"{url}"'), kind, number("WARC-Refers-To"),
             fields["WARC-Payload-Digest"][5:], size, page)
 
 
+def _places(first: list[str], last: list[str], key: str) -> range:
+    """Which of several sorted ranges of keys may hold ``key``: one, or more where it fills whole ranges."""
+    return range(bisect_left(last, key), bisect_right(first, key))
+
+
+def _search_files(files: list[tuple[str, str, str]]):
+    first, last, names = zip(*files) if files else ((), (), ())
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            keys = {sort_key(url) for url in batch["url"]}
+            yield pd.DataFrame([(names[i], key) for key in keys for i in _places(first, last, key)], columns=["file", "key"], dtype=object)
+
+    return run
+
+
+def _search_directory(keys: pd.DataFrame, blocks: pd.DataFrame) -> pd.DataFrame:
+    """The blocks of one index file that may hold a key, each with its keys."""
+    blocks = blocks.sort_values(["first_key", "last_key"])
+    first, last, wanted = blocks["first_key"].tolist(), blocks["last_key"].tolist(), [[] for _ in range(len(blocks))]
+    for key in sorted(set(keys["key"])):
+        for i in _places(first, last, key):
+            wanted[i].append(key)
+    return blocks.assign(keys=wanted)[[bool(x) for x in wanted]][["file", "start", "length", "keys"]]
+
+
 def _read_blocks(folder: str):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         files: dict = {}
         for batch in batches:
-            for name, start, length, key in batch[["file", "start", "length", "key"]].itertuples(index=False, name=None):
+            for name, start, length, keys in batch[["file", "start", "length", "keys"]].itertuples(index=False, name=None):
                 lines = [json.loads(x) for x in _read_range(files, folder, name, start, length).split(b"\n")]
-                if key is not None:
-                    low = bisect_left(lines, key, key=lambda x: x[0])
-                    lines = lines[low:bisect_left(lines, key + "\0", key=lambda x: x[0])]
+                if keys is not None:
+                    own = [x[0] for x in lines]
+                    lines = [line for key in keys for line in lines[bisect_left(own, key):bisect_right(own, key)]]
                 found = [_parse(_read_range(files, folder, *place)) for _, *place in sorted(lines, key=lambda x: x[1:])]
                 out = pd.DataFrame(found, columns=["page_id", "url", "record_type", "refers_to", "payload_digest", "payload_bytes", "html"])
                 yield out.astype({"page_id": "Int64", "refers_to": "Int64"})
@@ -152,30 +179,26 @@ _CAPTURE = ("page_id long, url string, record_type string, refers_to long, paylo
 
 
 def read_archive(directory: DataFrame, folder: str, urls: DataFrame | None = None) -> DataFrame:
-    """Captures of an archive: all, or those of the column ``url`` of ``urls``.
+    """Captures of an archive: all, or those of the column ``url`` of ``urls``, each once.
 
-    A revisit has no ``html``; its digest and size are those of the payload it refers to.
+    Addresses are looked up whatever their scheme and the case of their host.  A revisit has no ``html``; its
+    digest and size are those of the payload it refers to.
     """
-    blocks = directory.withColumn("key", F.lit(None).cast("string"))
+    blocks = directory.select("file", "start", "length", F.lit(None).cast("array<string>").alias("keys"))
     if urls is not None:
-        files = directory.orderBy("first_key", "last_key").toPandas()  # sparse: one row for a thousand captures
-
-        def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            first, last = files["first_key"].tolist(), files["last_key"].tolist()
-            for batch in batches:
-                keys = {sort_key(x) for x in batch["url"]}
-                places = [(i, k) for k in keys for i in range(bisect_left(last, k), bisect_left(first, k + "\0"))]
-                rows = files.iloc[[i for i, _ in places]]
-                yield rows.assign(key=[k for _, k in places]).astype({"key": object})
-
-        blocks = urls.select("url").distinct().mapInPandas(search, blocks.schema).distinct()
+        # One row for each index file, so at most as many as the sort by key had partitions.
+        files = directory.groupBy("file").agg(F.min("first_key").alias("first"), F.max("last_key").alias("last"))
+        edges = sorted((r[0], r[1], r[2]) for r in files.select("first", "last", "file").collect())
+        keys = urls.select("url").distinct().mapInPandas(_search_files(edges), "file string, key string")
+        blocks = saved(keys.groupBy("file").cogroup(directory.groupBy("file")).applyInPandas(_search_directory, blocks.schema), "found_blocks")
     blocks = blocks.repartition(max(1, directory.sparkSession.sparkContext.defaultParallelism * 2))
     return blocks.mapInPandas(_read_blocks(folder), _CAPTURE)
 
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
-    """Archive every page and read its record back."""
+    """Archive every page and look its record up by its address."""
     archive = scratch_dir(spark, "archive")
     archive = archive if "://" in archive or archive.startswith("file:") else f"file://{archive}"
-    directory = write_archive(table(spark, folder, "pages"), archive)
-    return read_archive(directory, archive).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+    pages = table(spark, folder, "pages")
+    directory = write_archive(pages, archive)
+    return read_archive(directory, archive, pages).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
