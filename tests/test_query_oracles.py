@@ -4,7 +4,7 @@ import pytest
 
 from compare import assert_same
 from docmart.plans import (
-    activity, business, capacity, catalog, customers, history, loads, operations, pipeline, quality, support, synthetic,
+    activity, business, capacity, catalog, copies, customers, history, loads, operations, pipeline, quality, support, synthetic,
 )
 
 CASES = [
@@ -66,6 +66,8 @@ CASES = [
     (business.revenue_by_landing_page, business.REVENUE_BY_LANDING_PAGE_SQL),
     (history.build_product_history, history.PRODUCT_HISTORY_SQL),
     (history.undo_last_load, loads.TICKETS_TABLE_SQL),
+    (copies.pseudonymise_warehouse, copies.PSEUDONYMISED_USERS_SQL),
+    (copies.compare_warehouses, copies.CHANGES_BY_LATER_BATCHES_SQL),
     (customers.products_bought_together, customers.PRODUCTS_BOUGHT_TOGETHER_SQL),
     (customers.abandoned_cart_reminders, customers.ABANDONED_CART_REMINDERS_SQL),
     (customers.tickets_after_purchase, customers.TICKETS_AFTER_PURCHASE_SQL),
