@@ -15,7 +15,7 @@ from docmart.llm.common import connected_components, saved, table
 
 #: Host, beginning of the path, decision.  A rule fits the host and its subdomains.
 RULES = [
-    ("org", "/", "allow"), ("example.org", "/es/", "block"), ("example.org", "/en/1", "allow"),
+    ("org", "/", "allow"), ("example.org", "/es/", "block"), ("example.org", "/en/1", "block"),
     ("com", "/fr/", "allow"), ("com", "/de/", "block"),
 ]
 ADDRESS = r"(?s)^.*?://([^/?#]*)([^?#]*)"

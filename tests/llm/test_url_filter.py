@@ -62,3 +62,11 @@ def test_relative_links_of_different_sites_are_no_aliases(spark):
     link = '<link rel="canonical" href="index.html">'
     pages = spark.createDataFrame([(1, "http://a.com/de/x", link), (2, "http://b.net/y", link)], "page_id long, url string, html string")
     assert {r.page_id: r.verdict for r in url_verdicts(pages, RULES).collect()} == {1: "block", 2: "allow"}
+
+
+def test_each_rule_gives_its_own_verdict(spark):
+    urls = {"http://a.org/x": ("org/", "allow"), "http://www.example.org/es/1": ("example.org/es/", "block"),
+            "http://example.org/en/12": ("example.org/en/1", "block"), "http://example.org/en/2": ("org/", "allow"),
+            "http://a.com/fr/": ("com/fr/", "allow"), "http://a.com/de/x": ("com/de/", "block")}
+    pages = spark.createDataFrame([(i, url, None) for i, url in enumerate(urls)], "page_id long, url string, html string")
+    assert {r.url: (r.rule, r.verdict) for r in url_verdicts(pages, RULES).collect()} == urls
