@@ -40,5 +40,15 @@ def test_links_equal_comparing_all(spark, monkeypatch, rows, per_pivot, block):
     assert got == expected and max(n for n, _ in got.values()) > 40
 
 
+def test_stored_vectors_do_not_grow_with_cells_and_blocks(spark, monkeypatch, rows):
+    monkeypatch.setattr(embedding_dedup, "PER_PIVOT", 25)
+    monkeypatch.setattr(embedding_dedup, "BLOCK", 30)
+    stored, save = {}, embedding_dedup.saved
+    monkeypatch.setattr(embedding_dedup, "saved", lambda df, name: stored.setdefault(name, save(df, name)))
+    near_duplicate_vectors(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert stored["cells"].count() == stored["classes"].count()
+    assert stored["blocks"].selectExpr("sum(length(ids) / 8)").first()[0] == stored["classes"].count()
+
+
 def test_empty_table(spark, rows):
     assert near_duplicate_vectors(spark.createDataFrame(rows[:1], SCHEMA).limit(0)).count() == 0
