@@ -25,6 +25,7 @@ from docmart.functions import columns as C
 from docmart.operators.dedup import dedup_first
 from docmart.plans.loads import session_rows, ticket_rows
 from docmart.plans.marts import user_activity_daily
+from docmart.session import prepare, scratch_dir
 from docmart.sources.filesystem import FileSystem
 from docmart.sources.schemas import (
     ORDER_COL, PARTITION_COL, SESSIONS_TABLE, TICKETS_TABLE, USER_ACTIVITY_TABLE, TableSpec,
@@ -32,6 +33,16 @@ from docmart.sources.schemas import (
 from docmart.sources.warehouse import Warehouse
 
 
+def through_files(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` to ``path`` and read it back.
+
+    Results that a micro-batch uses several times go through files: a cached one keeps every shuffle partition,
+    however small, and each later step then runs that many tasks.
+    """
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 class FirstArrivals:
     """``foreachBatch`` handler that keeps only the first arrival of every key."""
 
@@ -153,17 +164,18 @@ def update_visits(wh: Warehouse, fresh: DataFrame, events_store: DataFrame) -> N
     ev = (fresh.where(F.col("details.user_id").isNotNull())
           .select(F.col("details.user_id").alias("user_id"), "timestamp", "event_id", ORDER_COL,
                   F.col("details.page").alias("page")))
-    rng = ev.groupBy("user_id").agg(F.min("timestamp").alias("lo"), F.max("timestamp").alias("hi")).persist()
+    scratch = scratch_dir(wh.spark, "visits-update")
     try:
+        rng = through_files(ev.groupBy("user_id").agg(F.min("timestamp").alias("lo"), F.max("timestamp").alias("hi")), f"{scratch}/ranges")
         bounds = rng.agg(F.min("lo"), F.max("hi")).first()
         if bounds[0] is None:
             return
         gap = F.expr("INTERVAL 30 MINUTES")
         visits = wh.read(VISITS_TABLE).where((F.col("visit_end") >= F.lit(bounds[0]) - gap)
                                              & (F.col("visit_start") <= F.lit(bounds[1]) + gap))
-        near = (visits.join(rng, "user_id")
-                .where((F.col("visit_end") >= F.col("lo") - gap) & (F.col("visit_start") <= F.col("hi") + gap))
-                .select("user_id", "visit_start", "visit_end", PARTITION_COL))
+        near = through_files(visits.join(rng, "user_id")
+                             .where((F.col("visit_end") >= F.col("lo") - gap) & (F.col("visit_start") <= F.col("hi") + gap))
+                             .select("user_id", "visit_start", "visit_end", PARTITION_COL), f"{scratch}/near")
         region = (near.select("user_id", F.col("visit_start").alias("lo"), F.col("visit_end").alias("hi"))
                   .unionByName(rng).groupBy("user_id").agg(F.min("lo").alias("r_lo"), F.max("hi").alias("r_hi")))
         r_bounds = region.agg(F.min("r_lo"), F.max("r_hi")).first()
@@ -174,15 +186,14 @@ def update_visits(wh: Warehouse, fresh: DataFrame, events_store: DataFrame) -> N
         in_region = (stored.join(region, "user_id")
                      .where((F.col("timestamp") >= F.col("r_lo")) & (F.col("timestamp") <= F.col("r_hi")))
                      .drop("r_lo", "r_hi"))
-        rebuilt = visits_of(in_region).withColumn(PARTITION_COL, C.month_of("visit_start")).persist()
+        rebuilt = through_files(visits_of(in_region).withColumn(PARTITION_COL, C.month_of("visit_start")), f"{scratch}/rebuilt")
         touched = sorted({r[0] for r in near.select(PARTITION_COL).unionByName(rebuilt.select(PARTITION_COL))
                           .distinct().collect()})
         kept = (wh.read_months(VISITS_TABLE, touched)
                 .join(near.select("user_id", "visit_start"), ["user_id", "visit_start"], "left_anti"))
         wh.replace_months(VISITS_TABLE, touched, kept.unionByName(rebuilt.select(*VISITS_TABLE.columns)))
-        rebuilt.unpersist()
     finally:
-        rng.unpersist()
+        wh.fs.delete(scratch)
 
 
 def _months_between(lo, hi) -> list[str]:
@@ -213,19 +224,20 @@ def visits_sink(wh: Warehouse, first: FirstArrivals):
 
 # ---------------------------------------------------------------- queries
 def _prepared(spark: SparkSession, name: str):
-    from docmart.session import prepare, scratch_dir
     prepare(spark)
     return scratch_dir(spark, name)
 
 
-def _two_phase(replay, runs, first_ranges: int = 2) -> None:
-    """Deliver the first ranges, run every query, then the rest and run them again (a restart)."""
-    replay.write_next(first_ranges)
-    for run in runs:
-        run()
-    replay.write_all()
-    for run in runs:
-        run()
+def _range_by_range(replay, runs) -> None:
+    """Deliver one range, run every query over it until it stops, and restart them for the next.
+
+    Each range is one micro-batch, however many files it has, so the number of micro-batches does not grow with
+    the collection.
+    """
+    while replay.written < len(replay.bounds):
+        replay.write_next()
+        for run in runs:
+            run()
 
 
 def _dedup_stage(spark: SparkSession, root: str, source_dir: str, chunks: int):
@@ -245,7 +257,7 @@ def stream_dedup_events(spark: SparkSession, source_dir: str, chunks: int = 4) -
     from docmart.sources.schemas import EVENT_LOGS
     root = _prepared(spark, "stream-dedup")
     replay, first, run = _dedup_stage(spark, root, source_dir, chunks)
-    _two_phase(replay, [run])
+    _range_by_range(replay, [run])
     return first.accepted(EVENT_LOGS)
 
 
@@ -261,7 +273,7 @@ def stream_event_counts_windowed(spark: SparkSession, source_dir: str, chunks: i
              .foreachBatch(upsert_sink(wh, COUNTS_TABLE)))
         run_available(q, f"{root}/checkpoint/counts")
 
-    _two_phase(replay, [run_dedup, run_counts])
+    _range_by_range(replay, [run_dedup, run_counts])
     return wh.read(COUNTS_TABLE)
 
 
@@ -276,10 +288,10 @@ def stream_sessionize_events(spark: SparkSession, source_dir: str, chunks: int =
     wh = Warehouse(spark, f"{root}/warehouse")
 
     def run():
-        q = replay.read_stream(EVENT_LOGS).writeStream.foreachBatch(visits_sink(wh, first))
+        q = replay.read_stream(EVENT_LOGS, files_per_trigger=None).writeStream.foreachBatch(visits_sink(wh, first))
         run_available(q, f"{root}/checkpoint/visits")
 
-    _two_phase(replay, [run])
+    _range_by_range(replay, [run])
     return wh.read(VISITS_TABLE).select("user_id", "visit_start", "visit_end", "events", "pages")
 
 
@@ -326,7 +338,7 @@ def stream_ticket_upserts(spark: SparkSession, source_dir: str, chunks: int = 6)
             ticket_upsert_sink(wh, f"{root}/quarantine"))
         run_available(q, f"{root}/checkpoint/tickets")
 
-    _two_phase(replay, [run], first_ranges=3)
+    _range_by_range(replay, [run])
     return wh.read(TICKETS_TABLE)
 
 
@@ -374,7 +386,7 @@ def stream_user_activity_mart(spark: SparkSession, source_dir: str, chunks: int
         q = replay.read_stream(USER_SESSIONS).writeStream.foreachBatch(activity_mart_sink(wh, first))
         run_available(q, f"{root}/checkpoint/activity")
 
-    _two_phase(replay, [run])
+    _range_by_range(replay, [run])
     return wh.read(USER_ACTIVITY_TABLE)
 
 

@@ -64,7 +64,9 @@ class Replay:
     def write_all(self) -> int:
         return self.write_next(len(self.bounds))
 
-    def read_stream(self, schema, files_per_trigger: int = 1) -> DataFrame:
-        """The replayed files as a stream, a few files per micro-batch, oldest first."""
-        return (self.spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
-                .parquet(f"{self.folder}/*"))
+    def read_stream(self, schema, files_per_trigger: int | None = 1) -> DataFrame:
+        """The replayed files as a stream, oldest first: a few files per micro-batch, or with None all that are there."""
+        reader = self.spark.readStream.schema(schema)
+        if files_per_trigger is not None:
+            reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+        return reader.parquet(f"{self.folder}/*")

@@ -1,5 +1,7 @@
 """Streaming jobs reach exactly the batch results, across a restart in the middle of the stream."""
 
+from pathlib import Path
+
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
@@ -7,6 +9,7 @@ from pyspark.sql import functions as F
 from compare import assert_same, duckdb_rows
 from docmart.plans import loads
 from docmart.plans.operations import increment_bounds
+from docmart.session import checkpoint_root
 from docmart.sources.collections import append_documents, scan_collection
 from docmart.sources.warehouse import Warehouse
 from docmart.streaming import jobs
@@ -120,3 +123,19 @@ def test_a_late_event_extends_a_visit_of_more_than_two_months(spark, tmp_path):
     jobs.update_visits(wh, events.where(F.col("_ord") < n), events.where(F.col("_ord") < n))
     jobs.update_visits(wh, events.where(F.col("_ord") == n), events)
     assert [r.events for r in wh.read(jobs.VISITS_TABLE).collect()] == [n + 1]
+
+
+@pytest.mark.parametrize("stream, checkpoint, batches", [
+    (jobs.stream_sessionize_events, "stream-visits-*/checkpoint/visits", 4),
+])
+def test_more_files_make_no_more_micro_batches(spark, sf001, stream, checkpoint, batches):
+    root = Path(checkpoint_root(spark))
+    before = set(root.glob(checkpoint))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # so that each range has several files
+    try:
+        stream(spark, sf001)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    (new,) = set(root.glob(checkpoint)) - before
+    assert len(list(new.glob("commits/[0-9]*"))) == batches
+    assert len(list(new.parent.parent.glob("incoming/*/part-*"))) > batches
