@@ -308,8 +308,9 @@ def ticket_upsert_sink(wh: Warehouse, quarantine_dir: str):
     required = ["user_id", "status", "issue_type", "updated_at"]
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        winners = dedup_first(batch, ["ticket_id", "created_at"]).persist()
+        scratch = scratch_dir(wh.spark, "ticket-winners")
         try:
+            winners = through_files(dedup_first(batch, ["ticket_id", "created_at"]), scratch)
             bad = F.lit(False)
             for c in required:
                 bad = bad | F.col(c).isNull()
@@ -317,7 +318,7 @@ def ticket_upsert_sink(wh: Warehouse, quarantine_dir: str):
              .write.mode("overwrite").parquet(f"{quarantine_dir}/batch_id={batch_id}"))
             wh.load(TICKETS_TABLE, ticket_rows(winners.where(~bad)))
         finally:
-            winners.unpersist()
+            wh.fs.delete(scratch)
     return sink
 
 
@@ -334,7 +335,7 @@ def stream_ticket_upserts(spark: SparkSession, source_dir: str, chunks: int = 6)
     wh.init_catalog()
 
     def run():
-        q = replay.read_stream(SUPPORT_TICKETS).writeStream.foreachBatch(
+        q = replay.read_stream(SUPPORT_TICKETS, files_per_trigger=None).writeStream.foreachBatch(
             ticket_upsert_sink(wh, f"{root}/quarantine"))
         run_available(q, f"{root}/checkpoint/tickets")
 
