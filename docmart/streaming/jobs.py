@@ -384,7 +384,7 @@ def stream_user_activity_mart(spark: SparkSession, source_dir: str, chunks: int
     wh.init_catalog()
 
     def run():
-        q = replay.read_stream(USER_SESSIONS).writeStream.foreachBatch(activity_mart_sink(wh, first))
+        q = replay.read_stream(USER_SESSIONS, files_per_trigger=None).writeStream.foreachBatch(activity_mart_sink(wh, first))
         run_available(q, f"{root}/checkpoint/activity")
 
     _range_by_range(replay, [run])

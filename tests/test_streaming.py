@@ -128,6 +128,7 @@ def test_a_late_event_extends_a_visit_of_more_than_two_months(spark, tmp_path):
 @pytest.mark.parametrize("stream, checkpoint, batches", [
     (jobs.stream_sessionize_events, "stream-visits-*/checkpoint/visits", 4),
     (jobs.stream_ticket_upserts, "stream-tickets-*/checkpoint/tickets", 6),
+    (jobs.stream_user_activity_mart, "stream-activity-*/checkpoint/activity", 4),
 ])
 def test_more_files_make_no_more_micro_batches(spark, sf001, stream, checkpoint, batches):
     root = Path(checkpoint_root(spark))
