@@ -248,7 +248,7 @@ def _dedup_stage(spark: SparkSession, root: str, source_dir: str, chunks: int):
     first = FirstArrivals(spark, f"{root}/state", ["event_id", "timestamp"], "timestamp")
 
     def run():
-        run_available(replay.read_stream(EVENT_LOGS).writeStream.foreachBatch(first), f"{root}/checkpoint/dedup")
+        run_available(replay.read_stream(EVENT_LOGS, files_per_trigger=None).writeStream.foreachBatch(first), f"{root}/checkpoint/dedup")
     return replay, first, run
 
 
