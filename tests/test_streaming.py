@@ -130,6 +130,7 @@ def test_a_late_event_extends_a_visit_of_more_than_two_months(spark, tmp_path):
     (jobs.stream_ticket_upserts, "stream-tickets-*/checkpoint/tickets", 6),
     (jobs.stream_user_activity_mart, "stream-activity-*/checkpoint/activity", 4),
     (jobs.stream_dedup_events, "stream-dedup-*/checkpoint/dedup", 4),
+    (jobs.stream_event_counts_windowed, "stream-counts-*/checkpoint/dedup", 4),
 ])
 def test_more_files_make_no_more_micro_batches(spark, sf001, stream, checkpoint, batches):
     root = Path(checkpoint_root(spark))
