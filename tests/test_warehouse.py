@@ -13,7 +13,7 @@ from docmart.operators.validate import ConstraintViolation
 from docmart.plans import loads, marts, pipeline
 from docmart.plans.operations import INCREMENTAL_EVENTS_TABLE, load_events_incrementally
 from docmart.sources.collections import scan_collection
-from docmart.sources.schemas import COLLECTIONS, SESSIONS_TABLE, SUPPORT_EFFICIENCY_TABLE, TICKETS_TABLE
+from docmart.sources.schemas import COLLECTIONS, SESSIONS_TABLE, SUPPORT_EFFICIENCY_TABLE, TICKETS_TABLE, USERS_TABLE
 from docmart.sources.warehouse import Interrupted, Warehouse
 
 UTC = dt.timezone.utc
@@ -244,3 +244,13 @@ def test_events_that_arrive_during_a_stop_are_loaded_once(spark, sf001, tmp_path
     rows = wh.read(INCREMENTAL_EVENTS_TABLE)
     assert rows.count() == docs.select("event_id", "timestamp").distinct().count()
     assert rows.where("last_increment = 5").count() == docs.where("_ord > 200").select("event_id", "timestamp").distinct().count()
+
+
+def test_a_batch_that_replaces_all_rows_is_written_once(spark, tmp_path, monkeypatch):
+    wh, written, write_rows = Warehouse(spark, str(tmp_path)), [], Warehouse._write
+    monkeypatch.setattr(Warehouse, "_write", lambda self, df, spec, path, *mode: (written.append(path), write_rows(self, df, spec, path, *mode)))
+    table = lambda ids: spark.createDataFrame([(f"u{i}", "Made up", "made-up@example.com", T("2024-01-01 00:00:00")) for i in ids], USERS_TABLE.schema)
+    for ids in ([1, 2], [1, 2, 3], [3]):
+        wh.load(USERS_TABLE, table(ids))
+    assert [path.rsplit("/", 1)[1] for path in written] == ["batch", "batch", "batch", "merged"]
+    assert sorted(r.user_id for r in wh.read(USERS_TABLE).collect()) == ["u1", "u2", "u3"]
