@@ -65,22 +65,20 @@ class FirstArrivals:
                 .select(*self.keys))
 
     def new_rows(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """Winners of this micro-batch whose key was never accepted before."""
-        winners = dedup_first(batch, self.keys).withColumn(PARTITION_COL, C.month_of(self.time_col))
-        months = [r[0] for r in winners.select(PARTITION_COL).distinct().collect()]
+        """Winners of this micro-batch whose key was never accepted before.
+
+        The months are those of all its documents, so the winners are picked only once, when they are written.
+        """
+        batch = batch.withColumn(PARTITION_COL, C.month_of(self.time_col))
+        months = [r[0] for r in batch.select(PARTITION_COL).distinct().collect()]
+        winners = dedup_first(batch, self.keys)
         seen = self._seen(batch_id, months)
         return winners if seen is None else winners.join(seen, self.keys, "left_anti")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         target = f"{self.accepted_dir}/batch_id={batch_id}"
-        if self.fs.exists(f"{target}/_SUCCESS"):
-            return
-        batch.persist()
-        try:
-            fresh = self.new_rows(batch, batch_id)
-            fresh.write.mode("overwrite").partitionBy(PARTITION_COL).parquet(target)
-        finally:
-            batch.unpersist()
+        if not self.fs.exists(f"{target}/_SUCCESS"):
+            self.new_rows(batch, batch_id).write.mode("overwrite").partitionBy(PARTITION_COL).parquet(target)
 
     def accepted(self, schema: T.StructType | None = None) -> DataFrame:
         """Every accepted document (all batches), without the bookkeeping columns."""
@@ -208,17 +206,12 @@ def visits_sink(wh: Warehouse, first: FirstArrivals):
     """``foreachBatch`` sink: accept first arrivals, then fold them into the stored visits."""
     def sink(batch: DataFrame, batch_id: int) -> None:
         target = f"{first.accepted_dir}/batch_id={batch_id}"
-        batch.persist()
-        try:
-            if not first.fs.exists(f"{target}/_SUCCESS"):
-                first.new_rows(batch, batch_id).write.mode("overwrite").partitionBy(PARTITION_COL).parquet(target)
-            if not first.fs.has_files(target):
-                return
-            fresh = first.spark.read.parquet(target)
-            store = first.spark.read.parquet(first.accepted_dir).where(F.col("batch_id") <= batch_id)
-            update_visits(wh, fresh, store)
-        finally:
-            batch.unpersist()
+        first(batch, batch_id)
+        if not first.fs.has_files(target):
+            return
+        fresh = first.spark.read.parquet(target)
+        store = first.spark.read.parquet(first.accepted_dir).where(F.col("batch_id") <= batch_id)
+        update_visits(wh, fresh, store)
     return sink
 
 
@@ -240,7 +233,8 @@ def _range_by_range(replay, runs) -> None:
             run()
 
 
-def _dedup_stage(spark: SparkSession, root: str, source_dir: str, chunks: int):
+def _dedup_stage(spark: SparkSession, root: str, source_dir: str, chunks: int, schema: T.StructType):
+    """Replay event documents and keep the fields in ``schema`` of each key's first arrival."""
     from docmart.sources.collections import scan_collection
     from docmart.sources.schemas import EVENT_LOGS
     from docmart.streaming.replay import Replay
@@ -248,7 +242,8 @@ def _dedup_stage(spark: SparkSession, root: str, source_dir: str, chunks: int):
     first = FirstArrivals(spark, f"{root}/state", ["event_id", "timestamp"], "timestamp")
 
     def run():
-        run_available(replay.read_stream(EVENT_LOGS, files_per_trigger=None).writeStream.foreachBatch(first), f"{root}/checkpoint/dedup")
+        events = replay.read_stream(EVENT_LOGS, files_per_trigger=None).select(*schema.names)
+        run_available(events.writeStream.foreachBatch(first), f"{root}/checkpoint/dedup")
     return replay, first, run
 
 
@@ -256,7 +251,7 @@ def stream_dedup_events(spark: SparkSession, source_dir: str, chunks: int = 4) -
     """Stream event documents in arrival order and pass on each key's first arrival only."""
     from docmart.sources.schemas import EVENT_LOGS
     root = _prepared(spark, "stream-dedup")
-    replay, first, run = _dedup_stage(spark, root, source_dir, chunks)
+    replay, first, run = _dedup_stage(spark, root, source_dir, chunks, EVENT_LOGS)
     _range_by_range(replay, [run])
     return first.accepted(EVENT_LOGS)
 
@@ -265,11 +260,12 @@ def stream_event_counts_windowed(spark: SparkSession, source_dir: str, chunks: i
     """Streaming counts of first-arrival events per type in 10-minute event-time windows."""
     from docmart.sources.schemas import EVENT_LOGS
     root = _prepared(spark, "stream-counts")
-    replay, first, run_dedup = _dedup_stage(spark, root, source_dir, chunks)
+    counted = T.StructType([EVENT_LOGS[c] for c in ("event_id", "timestamp", "event_type", ORDER_COL)])
+    replay, first, run_dedup = _dedup_stage(spark, root, source_dir, chunks, counted)
     wh = Warehouse(spark, f"{root}/warehouse")
 
     def run_counts():
-        q = (windowed_counts(first.accepted_stream(EVENT_LOGS)).writeStream.outputMode("update")
+        q = (windowed_counts(first.accepted_stream(counted)).writeStream.outputMode("update")
              .foreachBatch(upsert_sink(wh, COUNTS_TABLE)))
         run_available(q, f"{root}/checkpoint/counts")
 
@@ -351,24 +347,19 @@ def activity_mart_sink(wh: Warehouse, first: FirstArrivals):
     """
     def sink(batch: DataFrame, batch_id: int) -> None:
         target = f"{first.accepted_dir}/batch_id={batch_id}"
-        batch.persist()
-        try:
-            if not first.fs.exists(f"{target}/_SUCCESS"):
-                first.new_rows(batch, batch_id).write.mode("overwrite").partitionBy(PARTITION_COL).parquet(target)
-            if not first.fs.has_files(target):
-                return
-            fresh = first.spark.read.parquet(target).drop("batch_id", PARTITION_COL)
-            rows = session_rows(fresh)
-            wh.load(SESSIONS_TABLE, rows)
-            touched = rows.select(C.day_of("start_time").alias("activity_date"), "user_id", PARTITION_COL).distinct()
-            months = [r[0] for r in touched.select(PARTITION_COL).distinct().collect()]
-            sessions = wh.read_months(SESSIONS_TABLE, months)
-            groups = touched.select("activity_date", "user_id")
-            affected = (sessions.withColumn("activity_date", C.day_of("start_time"))
-                        .join(groups, ["activity_date", "user_id"], "left_semi").drop("activity_date"))
-            wh.load(USER_ACTIVITY_TABLE, user_activity_daily(affected))
-        finally:
-            batch.unpersist()
+        first(batch, batch_id)
+        if not first.fs.has_files(target):
+            return
+        fresh = first.spark.read.parquet(target).drop("batch_id", PARTITION_COL)
+        rows = session_rows(fresh)
+        wh.load(SESSIONS_TABLE, rows)
+        touched = rows.select(C.day_of("start_time").alias("activity_date"), "user_id", PARTITION_COL).distinct()
+        months = [r[0] for r in touched.select(PARTITION_COL).distinct().collect()]
+        sessions = wh.read_months(SESSIONS_TABLE, months)
+        groups = touched.select("activity_date", "user_id")
+        affected = (sessions.withColumn("activity_date", C.day_of("start_time"))
+                    .join(groups, ["activity_date", "user_id"], "left_semi").drop("activity_date"))
+        wh.load(USER_ACTIVITY_TABLE, user_activity_daily(affected))
     return sink
 
 

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import assert_same, duckdb_rows
+from docmart.operators.dedup import dedup_first
 from docmart.plans import loads
 from docmart.plans.operations import increment_bounds
 from docmart.session import checkpoint_root
@@ -143,3 +144,28 @@ def test_more_files_make_no_more_micro_batches(spark, sf001, stream, checkpoint,
     (new,) = set(root.glob(checkpoint)) - before
     assert len(list(new.glob("commits/[0-9]*"))) == batches
     assert len(list(new.parent.parent.glob("incoming/*/part-*"))) > batches
+
+
+def test_counted_events_are_kept_without_the_fields_that_no_count_needs(spark, sf001):
+    root = Path(checkpoint_root(spark))
+    before = set(root.glob("stream-counts-*"))
+    jobs.stream_event_counts_windowed(spark, sf001)
+    (new,) = set(root.glob("stream-counts-*")) - before
+    kept = spark.read.parquet(f"{new}/state/accepted")
+    assert set(kept.columns) == {"event_id", "timestamp", "event_type", "_ord", "batch_id", "part_month"}
+
+
+def test_first_arrivals_are_picked_once_for_each_micro_batch(spark, sf001, tmp_path, monkeypatch):
+    first = jobs.FirstArrivals(spark, str(tmp_path), ["event_id", "timestamp"], "timestamp")
+    picked = spark.sparkContext.accumulator(0)
+
+    def counting(batch, keys):
+        def count(rows):
+            for row in rows:
+                picked.add(row.num_rows)
+                yield row
+        return dedup_first(batch, keys).mapInArrow(count, batch.schema)
+
+    monkeypatch.setattr(jobs, "dedup_first", counting)
+    first(scan_collection(spark, sf001, "event_logs"), 0)
+    assert picked.value == first.accepted().count() > 0
