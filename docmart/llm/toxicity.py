@@ -149,8 +149,9 @@ def train(docs: DataFrame, labels: DataFrame) -> tuple[list[str], DataFrame | No
 
     vector = F.udf(lambda own: SparseVector(len(found), own, [1.0] * len(own)), VectorUDT())
     posterior = F.udf(lambda own: chance([place[i] for i in own if i in place]), "double")
-    rows = sample.select(matches(found)("text").alias("terms")).select(
-        vector("terms").alias("features"), posterior("terms").alias("p"))
+    # Saved in between: two steps in Python within one task take two worker processes for each core.
+    own = saved(sample.select(matches(found)("text").alias("terms")), "labelled_terms")
+    rows = own.select(vector("terms").alias("features"), posterior("terms").alias("p"))
     both = F.array(F.struct(F.lit(1.0).alias("label"), F.col("p").alias("weight")),
                    F.struct(F.lit(0.0).alias("label"), (1 - F.col("p")).alias("weight")))
     rows = saved(rows.select("features", F.inline(both)).where("weight > 0"), "posterior_labels")

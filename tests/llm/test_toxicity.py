@@ -6,6 +6,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from docmart.llm import toxicity
 from docmart.llm.toxicity import drop_toxic, held_out
 
 # Invented words stand for insults.
@@ -42,3 +43,17 @@ def test_few_rows_over_many_tasks_and_empty_tables(spark, documents):
     assert drop_toxic(docs, labels).count() == 2
     assert drop_toxic(docs, labels.limit(0)).count() == 2
     assert drop_toxic(docs.limit(0), labels).count() == 0
+
+
+def test_no_task_needs_two_python_workers(spark, documents, monkeypatch):
+    steps, saved = {}, toxicity.saved
+
+    def noting(df, name):
+        steps[name] = df._jdf.queryExecution().sparkPlan().toString().count("EvalPython")
+        return saved(df, name)
+
+    monkeypatch.setattr(toxicity, "saved", noting)
+    rows = list(_rows(200))
+    drop_toxic(documents([r[:2] for r in rows]), spark.createDataFrame([(i, t) for i, _, t in rows], "doc_id long, toxic int"))
+    assert steps["posterior_labels"] == 1
+    assert max(steps.values()) == 1
